@@ -85,7 +85,7 @@ def pool(cols: list[str]) -> Column:
 
 def pool_mean(arr: Column) -> Column:
     n = F.size(arr)
-    return F.when(n > 0, F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / n)
+    return F.when(n > 0, F.try_divide(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x), n))
 
 
 def pool_sample_std(arr: Column, mean: Column) -> Column:
@@ -95,7 +95,7 @@ def pool_sample_std(arr: Column, mean: Column) -> Column:
     """
     n = F.size(arr)
     c2 = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.when(n >= 2, F.sqrt(c2 / (n - 1)))
+    return F.when(n >= 2, F.sqrt(F.try_divide(c2, n - 1)))
 
 
 def sample_std_of(cols: list[Column]) -> Column:
@@ -108,5 +108,6 @@ def sample_std_of(cols: list[Column]) -> Column:
     n = F.size(arr)
     total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
     # Two-pass form: sum of squared deviations from the mean.
-    dev = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - total / n) * (x - total / n))
-    return F.when(n >= 2, F.sqrt(dev / (n - 1)))
+    mean = F.try_divide(total, n)
+    dev = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.when(n >= 2, F.sqrt(F.try_divide(dev, n - 1)))

@@ -87,7 +87,7 @@ def token_set_rate(cell: Column | str, codes: list[str]) -> Column:
     c = _col(cell)
     t = tokens(c)
     hits = F.size(F.filter(t, lambda x: x.isin(*codes)))
-    return F.when(c.isNotNull() & (c != ""), hits / F.size(t))
+    return F.when(c.isNotNull() & (c != ""), F.try_divide(hits, F.size(t)))
 
 
 # ---------------------------------------------------------------------------
@@ -124,13 +124,13 @@ def slope_on_index(a: Column, n: Column) -> Column:
         F.transform(a, lambda x, i: (i.cast("double") - centre) * x), F.lit(0.0), lambda acc, v: acc + v
     )
     sxx = nd * (nd * nd - 1.0) / 12.0
-    return F.when(n >= 2, sxy / sxx)
+    return F.when(n >= 2, F.try_divide(sxy, sxx))
 
 
 def mean_of_slice(a: Column, start: Column, length: Column) -> Column:
     """Mean of ``length`` elements from 1-based ``start``; NULL when empty."""
     s = F.slice(a, start, length)
-    return F.when(length > 0, array_sum(s) / length)
+    return F.when(length > 0, F.try_divide(array_sum(s), length))
 
 
 class Moments:
@@ -156,7 +156,7 @@ class Moments:
         return self.m
 
     def std(self) -> Column:
-        return F.when(self.n >= 1, F.sqrt(self.c2 / self.n))
+        return F.when(self.n >= 1, F.sqrt(F.try_divide(self.c2, self.n)))
 
     def count(self) -> Column:
         return self.n
@@ -186,12 +186,12 @@ class Moments:
         return slope_on_index(self.a, self.n)
 
     def skew(self) -> Column:
-        m2 = self.c2 / self.n
-        return F.when((self.n >= 3) & (m2 > 0), (self.c3 / self.n) / F.pow(F.sqrt(m2), 3))
+        m2 = F.try_divide(self.c2, self.n)
+        return F.when((self.n >= 3) & (m2 > 0), F.try_divide(F.try_divide(self.c3, self.n), F.pow(F.sqrt(m2), 3)))
 
     def kurtosis(self) -> Column:
-        m2 = self.c2 / self.n
-        return F.when((self.n >= 4) & (m2 > 0), (self.c4 / self.n) / (m2 * m2) - 3.0)
+        m2 = F.try_divide(self.c2, self.n)
+        return F.when((self.n >= 4) & (m2 > 0), F.try_divide(F.try_divide(self.c4, self.n), m2 * m2) - 3.0)
 
     def change_rate(self) -> Column:
         first = F.get(self.a, 0)
@@ -213,7 +213,7 @@ class Moments:
     def outlier_count(self, threshold: float = 2.0) -> Column:
         sd = self.std()
         m = self.m
-        over = F.size(F.filter(self.a, lambda x: F.abs((x - m) / sd) > threshold))
+        over = F.size(F.filter(self.a, lambda x: F.abs(F.try_divide(x - m, sd)) > threshold))
         return (
             F.when(self.n.isNull() | (self.n == 0), F.lit(None).cast("bigint"))
             .when((self.n < 3) | (sd == 0), F.lit(0).cast("bigint"))
@@ -255,7 +255,7 @@ def masked_values(cond: Column, val: Column, codes: list[float]) -> Column:
 def masked_mean(cond: Column, val: Column, codes: list[float]) -> Column:
     """Masked sum over matching positions; NULL with no hit."""
     hits = masked_hits(cond, codes)
-    return F.when(hits > 0, masked_sum(cond, val, codes) / hits)
+    return F.when(hits > 0, F.try_divide(masked_sum(cond, val, codes), hits))
 
 
 def masked_std(cond: Column, val: Column, codes: list[float]) -> Column:
@@ -263,9 +263,9 @@ def masked_std(cond: Column, val: Column, codes: list[float]) -> Column:
     hits = masked_hits(cond, codes)
     vals = masked_values(cond, val, codes)
     n = F.size(vals)
-    m = array_sum(vals) / n
+    m = F.try_divide(array_sum(vals), n)
     c2 = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))
-    return F.when((hits >= 2) & (n >= 1), F.sqrt(c2 / n))
+    return F.when((hits >= 2) & (n >= 1), F.sqrt(F.try_divide(c2, n)))
 
 
 def masked_min(cond: Column, val: Column, codes: list[float]) -> Column:

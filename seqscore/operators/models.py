@@ -161,22 +161,6 @@ def tree_arrays(model: GBTClassificationModel) -> list[tuple[np.ndarray, ...]]:
     return out
 
 
-def _tree_outputs(x: np.ndarray, arrays) -> np.ndarray:
-    feat, thr, left, right, value = arrays
-    n = x.shape[0]
-    node = np.zeros(n, dtype=np.int64)
-    rows = np.arange(n)
-    while True:
-        f = feat[node]
-        inner = f >= 0
-        if not inner.any():
-            break
-        xv = x[rows, np.where(inner, f, 0)]
-        nxt = np.where(xv <= thr[node], left[node], right[node])
-        node = np.where(inner, nxt, node)
-    return value[node]
-
-
 def staged_margins(model: GBTClassificationModel, df: DataFrame, keep: list[str], features: str = "features") -> DataFrame:
     """One row per input row and round: ``round`` (from 1) and ``margin`` after that many trees.
 
@@ -191,13 +175,27 @@ def staged_margins(model: GBTClassificationModel, df: DataFrame, keep: list[str]
     src = df.select(*keep, vector_to_array(F.col(features)).alias("__x"))
 
     def run(batches):
+        # Self-contained so that Python workers need nothing from this package.
+        import numpy as np
         import pandas as pd
 
+        def tree_output(x, tree):
+            feat, thr, left, right, value = tree
+            node = np.zeros(x.shape[0], dtype=np.int64)
+            rows = np.arange(x.shape[0])
+            while True:
+                f = feat[node]
+                inner = f >= 0
+                if not inner.any():
+                    return value[node]
+                xv = x[rows, np.where(inner, f, 0)]
+                node = np.where(inner, np.where(xv <= thr[node], left[node], right[node]), node)
+
         for b in batches:
             if len(b) == 0:
                 continue
             x = np.vstack(b["__x"].to_numpy())
-            per_tree = np.column_stack([_tree_outputs(x, a) for a in arrays]) * weights
+            per_tree = np.column_stack([tree_output(x, a) for a in arrays]) * weights
             margins = np.cumsum(per_tree, axis=1)
             n = len(b)
             out = {c: np.repeat(b[c].to_numpy(), rounds) for c in keep}

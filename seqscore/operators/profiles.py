@@ -301,7 +301,7 @@ def profile(df: DataFrame, spec: Spec, keep: list[str] | None = None) -> DataFra
         a = F.col(f"{n}__a")
         cnt = F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
         l3_extra += [a.alias(f"{n}__a"), cnt.alias(f"{n}__n")]
-        l3_extra.append(F.when(cnt > 0, Q.array_sum(a) / cnt).alias(f"{n}__m"))
+        l3_extra.append(F.when(cnt > 0, F.try_divide(Q.array_sum(a), cnt)).alias(f"{n}__m"))
         if q.needs_sorted:
             l3_extra.append(F.array_sort(a).alias(f"{n}__o"))
     l3 = l2.select(*[F.col(c) for c in base + mcols], *l3_extra)

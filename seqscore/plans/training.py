@@ -19,6 +19,7 @@ driver, only models, per-round AUCs and metric rows do.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -48,6 +49,7 @@ class TrainingConfig:
     ensemble: bool = True
     calibrate: bool = True
     calibrate_on: str = "ensemble"
+    parallelism: int = 5
     params: dict = field(default_factory=lambda: dict(models.PRESETS))
 
 
@@ -117,15 +119,22 @@ def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: Tra
         selection.stratified_folds(project(matrix, all_names, selected), label="label", key="Test_id", k=config.folds, seed=config.seed)
     )
 
+    def fit_fold(k: int) -> models.StoppedFit:
+        train = data.filter(F.col("fold") != k)
+        val = data.filter(F.col("fold") == k)
+        return models.fit_with_early_stopping(train, val, params)
+
+    # Folds are independent fits over the same stored matrix; running them from
+    # several driver threads keeps the cluster busy between the small per-tree jobs.
+    with ThreadPoolExecutor(max_workers=max(1, config.parallelism)) as pool:
+        fits = list(pool.map(fit_fold, range(config.folds)))
     fold_models = {}
     histories = {}
     oof_parts = []
-    for k in range(config.folds):
-        train = data.filter(F.col("fold") != k)
-        val = data.filter(F.col("fold") == k)
-        fit = models.fit_with_early_stopping(train, val, params)
+    for k, fit in enumerate(fits):
         fold_models[k + 1] = fit.model
         histories[k + 1] = fit
+        val = data.filter(F.col("fold") == k)
         scored = models.positive_probability(fit.model, val, "score").select(
             "__rid", "Test_id", (F.col("fold") + 1).alias("fold"), "label", "score"
         )
@@ -200,12 +209,17 @@ def training_job(
 ) -> TrainingResult:
     """Train every cohort, write bundles and importances, return per-stage metrics."""
     config = config or TrainingConfig()
-    results = {}
-    for cohort, details in details_by_cohort.items():
+
+    def run(item):
+        cohort, details = item
         feats = labelled_features(roster, details, cohort)
         res = train_cohort(spark, feats, cohort, config)
         save_bundle(spark, res.bundle, f"{out_dir}/bundle_{cohort}")
-        results[cohort] = res
+        return cohort, res
+
+    # Cohorts share nothing but the roster, so they train side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(details_by_cohort))) as pool:
+        results = dict(pool.map(run, details_by_cohort.items()))
     imps = None
     stage = None
     for res in results.values():
