@@ -183,19 +183,29 @@ def label_balance(roster: DataFrame, cohorts: tuple[str, ...] = ("A", "B"), labe
     """Rows, positives and positive rate per cohort and for all rows.
 
     One grouped aggregate by cohort; the ``all`` row sums every cohort value,
-    off-domain and NULL ones included, so nothing is scanned twice.
+    off-domain and NULL ones included, so nothing is scanned twice. Every
+    named cohort gets a row, with zero rows and a NULL rate when it is absent.
     """
     per = roster.groupBy(F.col("Test").alias("cohort")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("positives")
     )
-    named = per.filter(F.col("cohort").isin(*cohorts))
-    everything = per.agg(F.lit("all").alias("cohort"), F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
+    spark = roster.sparkSession
+    names = spark.createDataFrame([(c,) for c in cohorts], "cohort string")
+    # The cohort list is a handful of literals, so the join is a broadcast of a tiny table.
+    named = F.broadcast(names).join(per, "cohort", "left").select(
+        "cohort", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("positives", F.lit(0)).alias("positives")
+    )
+    everything = per.agg(
+        F.lit("all").alias("cohort"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
+    )
     out = named.unionByName(everything)
     return out.select(
         "cohort",
         F.col("rows").cast("bigint"),
         F.col("positives").cast("bigint"),
-        F.try_divide(F.col("positives").cast("double"), F.col("rows")).alias("positive_rate"),
+        F.when(F.col("rows") > 0, F.col("positives").cast("double") / F.col("rows")).alias("positive_rate"),
     )
 
 

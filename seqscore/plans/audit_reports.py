@@ -8,6 +8,9 @@ from seqscore.operators import metrics, tables
 from seqscore.operators.profiles import B_SEQUENCE_COLUMNS
 from seqscore.sources.tables import read_table
 
+# Each cohort A block's first condition column and its reaction-time column.
+ALIGNMENT_PAIRS = {"A1": ("A1_1", "A1_4"), "A2": ("A2_1", "A2_4"), "A3": ("A3_1", "A3_7"), "A4": ("A4_1", "A4_5")}
+
 
 def validate_roster(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts of the training roster against the scoring preconditions."""
@@ -42,8 +45,7 @@ def detail_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def alignment_audit(spark: SparkSession, root: str) -> DataFrame:
     """Cohort A exam sittings whose time cell and first condition cell differ in trial count."""
-    pairs = {"A1": ("A1_1", "A1_4"), "A2": ("A2_1", "A2_4"), "A3": ("A3_1", "A3_7"), "A4": ("A4_1", "A4_5")}
-    return tables.alignment_audit(read_table(spark, root, "exam_a"), pairs)
+    return tables.alignment_audit(read_table(spark, root, "exam_a"), ALIGNMENT_PAIRS)
 
 
 def sequence_cell_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +56,86 @@ def sequence_cell_audit(spark: SparkSession, root: str) -> DataFrame:
 def label_balance(spark: SparkSession, root: str) -> DataFrame:
     """Row count and positive rate of the training roster per cohort and overall."""
     return metrics.label_balance(read_table(spark, root, "train_roster"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# ---------------------------------------------------------------------------
+
+VALIDATE_ROSTER_SQL = """
+WITH c AS (
+  SELECT CAST(count(*) AS BIGINT) AS rows,
+         CAST(count_if(Test_id IS NULL) AS BIGINT) AS null_ids,
+         CAST(count_if(Test IS NULL OR Test NOT IN ('A', 'B')) AS BIGINT) AS bad_cohort
+  FROM train_roster)
+SELECT rows, null_ids, bad_cohort, null_ids = 0 AND bad_cohort = 0 AS valid FROM c
+"""
+
+ATTACH_DETAILS_SQL = """
+SELECT r.Test_id, d.PrimaryKey, d.Age, d.TestDate, d.Test_id IS NOT NULL AS matched
+FROM exam_roster r LEFT JOIN exam_a d ON r.Test_id = d.Test_id
+WHERE r.Test = 'A'
+"""
+
+LABELLED_SITTINGS_SQL = """
+SELECT r.Test_id, r.Test, r.Label, d.PrimaryKey, d.Age, d.TestDate
+FROM train_roster r LEFT JOIN train_a d ON r.Test_id = d.Test_id WHERE r.Test = 'A'
+UNION ALL
+SELECT r.Test_id, r.Test, r.Label, d.PrimaryKey, d.Age, d.TestDate
+FROM train_roster r LEFT JOIN train_b d ON r.Test_id = d.Test_id WHERE r.Test = 'B'
+"""
+
+ORPHAN_AUDIT_SQL = """
+WITH ra AS (SELECT DISTINCT Test_id FROM exam_roster WHERE Test = 'A'),
+     rb AS (SELECT DISTINCT Test_id FROM exam_roster WHERE Test = 'B'),
+     da AS (SELECT DISTINCT Test_id FROM exam_a),
+     db AS (SELECT DISTINCT Test_id FROM exam_b)
+SELECT Test_id, 'A' AS cohort, 'no_detail' AS issue FROM ra WHERE Test_id NOT IN (SELECT Test_id FROM da)
+UNION ALL SELECT Test_id, 'A', 'no_roster' FROM da WHERE Test_id NOT IN (SELECT Test_id FROM ra)
+UNION ALL SELECT Test_id, 'B', 'no_detail' FROM rb WHERE Test_id NOT IN (SELECT Test_id FROM db)
+UNION ALL SELECT Test_id, 'B', 'no_roster' FROM db WHERE Test_id NOT IN (SELECT Test_id FROM rb)
+"""
+
+DETAIL_KEY_AUDIT_SQL = """
+WITH per_row AS (SELECT COLUMNS(*), count(*) AS __n FROM train_a GROUP BY ALL)
+SELECT Test_id, CAST(sum(__n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS distinct_rows
+FROM per_row GROUP BY Test_id HAVING sum(__n) >= 2
+"""
+
+
+def _alignment_sql() -> str:
+    parts = []
+    for block, (cond, val) in ALIGNMENT_PAIRS.items():
+        parts.append(
+            f"SELECT Test_id, '{block}' AS block, CAST(len(string_split({cond}, ',')) AS BIGINT) AS cond_tokens, "
+            f"CAST(len(string_split({val}, ',')) AS BIGINT) AS value_tokens FROM exam_a "
+            f"WHERE {cond} IS NOT NULL AND {cond} <> '' AND {val} IS NOT NULL AND {val} <> '' "
+            f"AND len(string_split({cond}, ',')) <> len(string_split({val}, ','))"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _cell_audit_sql() -> str:
+    parts = []
+    for c in B_SEQUENCE_COLUMNS:
+        parts.append(
+            f"SELECT '{c}' AS column, CAST(count(*) AS BIGINT) AS cells, CAST(count_if({c} IS NULL) AS BIGINT) AS null_cells, "
+            f"CAST(count_if({c} = '') AS BIGINT) AS empty_cells, "
+            f"CAST(count_if({c} <> '' AND NOT regexp_full_match({c}, '[0-9]+(,[0-9]+)*')) AS BIGINT) AS bad_cells FROM train_b"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LABEL_BALANCE_SQL = """
+WITH c(cohort) AS (VALUES ('A'), ('B')),
+per AS (
+  SELECT c.cohort, CAST(count(r.Test) AS BIGINT) AS rows, CAST(count_if(r.Label = 1) AS BIGINT) AS positives
+  FROM c LEFT JOIN train_roster r ON r.Test = c.cohort GROUP BY c.cohort
+  UNION ALL
+  SELECT 'all', CAST(count(*) AS BIGINT), CAST(count_if(Label = 1) AS BIGINT) FROM train_roster)
+SELECT cohort, rows, positives, CASE WHEN rows > 0 THEN positives / rows END AS positive_rate FROM per
+"""
+
+
+ALIGNMENT_AUDIT_SQL = _alignment_sql()
+SEQUENCE_CELL_AUDIT_SQL = _cell_audit_sql()
