@@ -152,3 +152,22 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
     feats = build_features_a(balanced(read_table(spark, root, "exam_a")))
     return tables.align_features(feats, names)
 
+
+
+def oversample_minority(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort B labelled rows plus synthetic positives interpolated between near positive neighbours.
+
+    Vector per row: mean B1_2 and B3_2 reaction times and the raw-token
+    task-2 rate of B1_3.
+    """
+    from seqscore.operators import profiles as P
+    from seqscore.operators.sampling import oversample_minority as smote
+
+    roster = read_table(spark, root, "train_roster")
+    details = balanced(read_table(spark, root, "train_b")).select("Test_id", "B1_2", "B1_3", "B3_2")
+    joined = tables.split_cohort(roster, "B").select("Test_id", "Label").join(details, "Test_id", "left")
+    spec = P.Spec(
+        outputs=[("f1", P.Plain("B1_2", "mean")), ("f2", P.Plain("B3_2", "mean")), ("f3", P.Rate("B1_3"))], decode_keys=False
+    )
+    feats = P.profile(joined, spec, keep=["Test_id", "Label"])
+    return smote(feats, ["f1", "f2", "f3"], label="Label", key="Test_id").select("Test_id", "synthetic", "f1", "f2", "f3", "Label")
