@@ -280,12 +280,15 @@ def weighted_risk(name: str, parts: list[tuple[str, float, bool]]) -> Derived:
 
 def component_risks() -> list[Derived]:
     """Sequential-decline, attention and task-switch risks of cohort B."""
-    z = F.lit(0.0)
+
+    def z():
+        return F.lit(0.0)
+
     return [
         feature(
             "Sequential_decline_risk",
             ["B123_acc_total_change", "B345_acc_decline"],
-            lambda a, b: (F.coalesce(a, z) + F.coalesce(b, z)) / 2.0,
+            lambda a, b: (F.coalesce(a, z()) + F.coalesce(b, z())) / 2.0,
         ),
         feature(
             "Attention_risk",
@@ -295,7 +298,7 @@ def component_risks() -> list[Derived]:
         feature(
             "Task_switch_risk",
             ["B1_task_switch_cost", "B2_task_switch_cost"],
-            lambda a, b: (F.coalesce(a, z) + F.coalesce(b, z)) / 2.0,
+            lambda a, b: (F.coalesce(a, z()) + F.coalesce(b, z())) / 2.0,
         ),
     ]
 
