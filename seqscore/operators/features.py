@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seqscore.functions import scalars as S
 from seqscore.operators.derive import Derived, derive, feature
-from seqscore.operators.profiles import profile_a, profile_b
+from seqscore.operators.profiles import PROFILE_A, PROFILE_B, Spec, profile
 
 EPS = S.EPS
 
@@ -572,6 +572,8 @@ def _features_b() -> list[Derived]:
 
 FEATURES_A = _features_a()
 FEATURES_B = _features_b()
+FEATURES = {"A": FEATURES_A, "B": FEATURES_B}
+PROFILE_SPECS = {"A": PROFILE_A, "B": PROFILE_B}
 
 
 def derive_a(profiled: DataFrame) -> DataFrame:
@@ -584,14 +586,40 @@ def derive_b(profiled: DataFrame) -> DataFrame:
     return derive(profiled, FEATURES_B)
 
 
+def needed_features(features: list[Derived], wanted: set[str]) -> set[str]:
+    """Names of ``wanted`` and every column they are derived from, transitively."""
+    need = set(wanted)
+    for f in reversed(features):
+        if f.name in need:
+            need.update(f.inputs)
+    return need
+
+
+def feature_table(details: DataFrame, cohort: str, wanted: list[str] | None = None) -> DataFrame:
+    """A cohort's feature table; with ``wanted``, only those features and what they need.
+
+    Restricting the build keeps the plan small for reports that read a few
+    columns: statistics and derived features nobody reads are never added.
+    """
+    spec = PROFILE_SPECS[cohort]
+    derived = FEATURES[cohort]
+    if wanted is None:
+        return derive(profile(details, spec), derived)
+    need = needed_features(derived, set(wanted))
+    sub = Spec(outputs=[(n, st) for n, st in spec.outputs if n in need], sequence_columns=spec.sequence_columns)
+    out = derive(profile(details, sub), [f for f in derived if f.name in need])
+    keys = [c for c in details.columns if c not in set(spec.sequence_columns)]
+    return out.select(*keys, *wanted)
+
+
 def features_a(details: DataFrame) -> DataFrame:
     """The cohort A feature table: input keys plus 139 feature columns."""
-    return derive_a(profile_a(details))
+    return feature_table(details, "A")
 
 
 def features_b(details: DataFrame) -> DataFrame:
     """The cohort B feature table: input keys plus 197 feature columns."""
-    return derive_b(profile_b(details))
+    return feature_table(details, "B")
 
 
 FEATURE_BUILDERS = {"A": features_a, "B": features_b}

@@ -25,7 +25,9 @@ def _features(spark: SparkSession, root: str, cohort: str) -> DataFrame:
 
 
 def _pick(spark: SparkSession, root: str, cohort: str, cols: list[str]) -> DataFrame:
-    return _features(spark, root, cohort).select("Test_id", *cols)
+    table = {"A": "exam_a", "B": "exam_b"}[cohort]
+    details = balanced(read_table(spark, root, table))
+    return FT.feature_table(details, cohort, cols).select("Test_id", *cols)
 
 
 def features_a(spark: SparkSession, root: str) -> DataFrame:
