@@ -576,6 +576,26 @@ FEATURES = {"A": FEATURES_A, "B": FEATURES_B}
 PROFILE_SPECS = {"A": PROFILE_A, "B": PROFILE_B}
 
 
+def _feature_columns(cohort: str) -> list[str]:
+    """The names :func:`derive` emits for a full profile, following its skip rules."""
+    names = ["Age_num", "Year", "Month"] + [n for n, _ in PROFILE_SPECS[cohort].outputs]
+    available = set(names)
+    for f in FEATURES[cohort]:
+        if f.name in available:
+            continue
+        present = [c for c in f.inputs if c in available]
+        if (f.optional and not present) or (not f.optional and len(present) != len(f.inputs)):
+            continue
+        available.add(f.name)
+        if not f.internal:
+            names.append(f.name)
+    return names
+
+
+# Every feature a cohort's table can hold, in table order.
+FEATURE_COLUMNS = {c: _feature_columns(c) for c in ("A", "B")}
+
+
 def derive_a(profiled: DataFrame) -> DataFrame:
     """Cohort A derived features appended to a cohort A profile."""
     return derive(profiled, FEATURES_A)

@@ -108,18 +108,21 @@ def cohort_table(roster: DataFrame, details: DataFrame, cohort: str) -> DataFram
     return r.join(details, "Test_id", "left")
 
 
-def complete_scores(roster: DataFrame, scores: DataFrame, order_col: str = "line_no") -> DataFrame:
+def complete_scores(roster: DataFrame, scores: DataFrame, order_col: str = "line_no", carry: list[str] | None = None) -> DataFrame:
     """Every roster row with its score, 0.0 where no model scored it.
 
-    ``defaulted`` marks the filled rows. The roster order column is kept so the
-    sink can sort by it; no sort happens here.
+    ``defaulted`` marks the filled rows; ``carry`` names score-table columns
+    (such as the cohort) to keep. The roster order column is kept so the sink
+    can sort by it; no sort happens here. One join: the score table is read once.
     """
-    s = scores.select("Test_id", F.col("Label").alias("__score"))
+    carry = carry or []
+    s = scores.select("Test_id", F.col("Label").alias("__score"), *carry)
     return roster.select("Test_id", order_col).join(s, "Test_id", "left").select(
         "Test_id",
         order_col,
         F.coalesce(F.col("__score"), F.lit(0.0)).alias("Label"),
         F.col("__score").isNull().alias("defaulted"),
+        *carry,
     )
 
 
@@ -168,23 +171,28 @@ def feature_vectors(df: DataFrame, feature_names: list[str], carry: list[str], o
 # ---------------------------------------------------------------------------
 
 
-def score_violations(scores: DataFrame, expected_rows: int, col: str = "Label") -> dict:
-    """Counts of bad scores: wrong row count, NaN, infinite, outside [0, 1], NULL."""
+def score_violations(scores: DataFrame, expected_rows: int, col: str = "Label", defaulted: str | None = None) -> dict:
+    """Counts of bad scores: wrong row count, NaN, infinite, outside [0, 1], NULL.
+
+    With ``defaulted`` (a boolean column) the same pass also counts the rows it marks.
+    """
     v = F.col(col)
+    extra = [F.count_if(F.col(defaulted)).alias("defaulted")] if defaulted else []
     row = scores.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.isnan(v)).alias("nan"),
         F.count_if(F.abs(v) == float("inf")).alias("infinite"),
         F.count_if(~F.isnan(v) & ((v < 0) | (v > 1))).alias("out_of_range"),
         F.count_if(v.isNull()).alias("null"),
+        *extra,
     ).first().asDict()
     row["expected_rows"] = expected_rows
     return row
 
 
-def require_valid_scores(scores: DataFrame, expected_rows: int, col: str = "Label") -> dict:
+def require_valid_scores(scores: DataFrame, expected_rows: int, col: str = "Label", defaulted: str | None = None) -> dict:
     """Raise, in this order, on a wrong count, NaN, infinity, or a value outside [0, 1]."""
-    v = score_violations(scores, expected_rows, col)
+    v = score_violations(scores, expected_rows, col, defaulted)
     if v["rows"] != expected_rows:
         raise ValidationError(f"expected {expected_rows} scores, got {v['rows']}")
     if v["nan"] or v["null"]:
@@ -217,15 +225,15 @@ def detail_key_audit(details: DataFrame) -> DataFrame:
     """Ids occurring in two or more rows: ``copies`` and ``distinct_rows``.
 
     Rows are compared on every column with NULL equal to NULL (grouping
-    semantics). The first aggregation collapses identical rows, so the second
-    shuffle carries one small row per distinct row.
+    semantics). Only ids are shuffled to find the repeated ones; the full rows
+    of those ids alone (a small share of the table) are then grouped, so the
+    wide packed cells of the other rows never cross the network.
     """
-    per_row = details.groupBy(*details.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return (
-        per_row.groupBy("Test_id")
-        .agg(F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-        .filter(F.col("copies") >= 2)
-    )
+    repeated = details.groupBy("Test_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    rows = details.join(repeated.select("Test_id"), "Test_id", "left_semi")
+    per_row = rows.groupBy(*details.columns).agg(F.count(F.lit(1)).alias("__n"))
+    distinct = per_row.groupBy("Test_id").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    return repeated.join(distinct, "Test_id").select("Test_id", F.col("copies").cast("bigint"), "distinct_rows")
 
 
 def orphan_audit(roster: DataFrame, details_by_cohort: dict[str, DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seqscore.operators import metrics, models, tables
 from seqscore.operators.calibration import apply_calibration
-from seqscore.operators.features import FEATURE_BUILDERS
+from seqscore.operators.features import FEATURE_BUILDERS, FEATURE_COLUMNS, feature_table
 from seqscore.plans.workspace import cut_lineage
 from seqscore.sources.bundle import Bundle
 from seqscore.sources.tables import write_scores
@@ -29,7 +29,12 @@ def score_cohort(details_with_roster: DataFrame, cohort: str, bundle: Bundle | N
     """``Test_id`` and ``Label`` (the score) for one cohort's joined rows; None without a bundle."""
     if bundle is None or not bundle.members:
         return None
-    feats = FEATURE_BUILDERS[cohort](details_with_roster)
+    if bundle.features is None:
+        feats = FEATURE_BUILDERS[cohort](details_with_roster)
+    else:
+        # Build only the features the bundle reads; the rest would be pruned anyway.
+        known = set(FEATURE_COLUMNS[cohort])
+        feats = feature_table(details_with_roster, cohort, [f for f in bundle.features if f in known])
     vec = tables.feature_vectors(feats, bundle.features, carry=["Test_id"])
     scored = models.ensemble_probability(bundle.members, vec, "raw")
     cal = apply_calibration(scored, bundle.calibrator, "raw", "Label")
@@ -52,8 +57,7 @@ def scoring_job(
     output: str | None = None,
 ) -> ScoringResult:
     """Score every roster row; raise :class:`~seqscore.operators.tables.ValidationError` on bad input or output."""
-    tables.require_valid_roster(roster)
-    expected = roster.count()
+    expected = tables.require_valid_roster(roster)["rows"]
     parts = []
     for cohort in tables.COHORTS:
         details = details_by_cohort.get(cohort)
@@ -70,14 +74,12 @@ def scoring_job(
             scored = scored.unionByName(p)
     else:
         scored = spark.createDataFrame([], "Test_id string, Label double, cohort string")
-    complete = tables.complete_scores(roster, scored.select("Test_id", "Label"))
-    complete = complete.join(scored.select("Test_id", "cohort"), "Test_id", "left")
-    stored = cut_lineage(complete)
-    tables.require_valid_scores(stored, expected)
+    stored = cut_lineage(tables.complete_scores(roster, scored, carry=["cohort"]))
+    checks = tables.require_valid_scores(stored, expected, defaulted="defaulted")
     per_cohort = metrics.score_summary(stored.filter(~F.col("defaulted")), "Label", ["cohort"])
     overall = metrics.score_summary(stored.withColumn("cohort", F.lit("all")), "Label", ["cohort"])
     summary = per_cohort.unionByName(overall)
-    defaulted = stored.filter(F.col("defaulted")).count()
+    defaulted = checks["defaulted"]
     if output:
         write_scores(stored, output, order_col="line_no")
     return ScoringResult(scores=stored.select("Test_id", "Label"), summary=summary, defaulted=defaulted, output=output)

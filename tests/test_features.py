@@ -71,3 +71,9 @@ def test_missing_age_is_in_no_bin(spark):
     assert r["YearMonthIndex"] is None
     # Weighted risk reads each missing input as 0: 0.3 (1 - 0) + 0.2 (1 - 0) + 0.3 (1 - 0).
     assert r["A_risk_score"] == pytest.approx(0.8)
+
+
+@pytest.mark.parametrize("cohort", ["A", "B"])
+def test_feature_column_list_matches_the_table(spark, cohort):
+    out = FT.FEATURE_BUILDERS[cohort](_empty(spark, cohort))
+    assert [c for c in out.columns if c not in ("Test_id", "PrimaryKey", "Age", "TestDate")] == FT.FEATURE_COLUMNS[cohort]
