@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from seqscore.operators import models, selection, tables
 from seqscore.operators.features import features_a as build_features_a
 from seqscore.plans import scoring, training
-from seqscore.plans.workspace import cut_lineage, work_dir
+from seqscore.plans.workspace import cut_lineage, folder_key, work_dir
 from seqscore.sources.bundle import Bundle, load_bundle, save_bundle
-from seqscore.sources.tables import balanced, read_table
+from seqscore.sources.tables import balanced, read_details, read_roster, read_table
 
 _TRAINED: dict = {}
 _HOLDOUT: dict = {}
@@ -30,9 +30,8 @@ def trained(spark: SparkSession, root: str) -> training.TrainingResult:
     """The training job's result for the tables under ``root`` (trained once per process)."""
     key = _key(spark, root)
     if key not in _TRAINED:
-        roster = read_table(spark, root, "train_roster")
-        details = {"A": balanced(read_table(spark, root, "train_a")), "B": balanced(read_table(spark, root, "train_b"))}
-        _TRAINED[key] = training.training_job(spark, roster, details, work_dir(spark, f"training/{abs(hash(root))}"))
+        roster, details = _labelled_inputs(spark, root)
+        _TRAINED[key] = training.training_job(spark, roster, details, work_dir(spark, f"training/{folder_key(root)}"))
     return _TRAINED[key]
 
 
@@ -79,9 +78,8 @@ def _holdout(spark: SparkSession, root: str):
     """Cohort A: folds 0-3 train, fold 4 validates; early-stopped fit (shared by two reports)."""
     key = _key(spark, root)
     if key not in _HOLDOUT:
-        roster = read_table(spark, root, "train_roster")
-        details = balanced(read_table(spark, root, "train_a"))
-        feats = training.labelled_features(roster, details, "A")
+        roster, details = _labelled_inputs(spark, root)
+        feats = training.labelled_features(roster, details["A"], "A")
         names = tables.numeric_feature_columns(feats)
         matrix = training.feature_matrix(feats, names)
         folded = cut_lineage(selection.stratified_folds(matrix, "label", "Test_id", k=5, seed=42))
@@ -106,9 +104,19 @@ def early_stopping(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, val_auc double, best boolean")
 
 
+def _labelled_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """The training roster and detail tables, read with their declared schemas."""
+    roster = read_roster(spark, f"{root}/train_roster.parquet", training=True)
+    details = {c: balanced(read_details(spark, f"{root}/train_{c.lower()}.parquet", c)) for c in ("A", "B")}
+    return roster, details
+
+
 def _exam(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    roster = read_table(spark, root, "exam_roster")
-    details = {"A": balanced(read_table(spark, root, "exam_a")), "B": balanced(read_table(spark, root, "exam_b"))}
+    """The exam roster and detail tables with declared schemas; an absent detail file is an empty table."""
+    roster = read_roster(spark, f"{root}/exam_roster.parquet", training=False)
+    details = {
+        c: balanced(read_details(spark, f"{root}/exam_{c.lower()}.parquet", c, required=False)) for c in ("A", "B")
+    }
     return roster, details
 
 
@@ -118,7 +126,7 @@ def scored_exam(spark: SparkSession, root: str) -> scoring.ScoringResult:
         res = trained(spark, root)
         bundles = {c: load_bundle(spark, res.bundle_path(c), c) for c in ("A", "B")}
         roster, details = _exam(spark, root)
-        out = work_dir(spark, f"scores/{abs(hash(root))}")
+        out = work_dir(spark, f"scores/{folder_key(root)}")
         _TRAINED[key] = scoring.scoring_job(spark, roster, details, bundles, output=out)
     return _TRAINED[key]
 
@@ -137,7 +145,7 @@ def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Exam A scores from the in-memory cohort A bundle and from the same bundle saved and loaded."""
     res = trained(spark, root)
     bundle: Bundle = res.cohorts["A"].bundle
-    path = work_dir(spark, f"roundtrip/{abs(hash(root))}/bundle_A")
+    path = work_dir(spark, f"roundtrip/{folder_key(root)}/bundle_A")
     save_bundle(spark, bundle, path)
     loaded = load_bundle(spark, path, "A")
     exam = balanced(read_table(spark, root, "exam_a"))

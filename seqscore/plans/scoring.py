@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from seqscore.plans.workspace import cut_lineage
 from seqscore.sources.bundle import Bundle
 from seqscore.sources.tables import write_scores
 
+log = logging.getLogger(__name__)
+
 
 def score_cohort(details_with_roster: DataFrame, cohort: str, bundle: Bundle | None) -> DataFrame | None:
     """``Test_id`` and ``Label`` (the score) for one cohort's joined rows; None without a bundle."""
@@ -82,4 +85,10 @@ def scoring_job(
     defaulted = checks["defaulted"]
     if output:
         write_scores(stored, output, order_col="line_no")
+    for row in summary.collect():
+        log.info(
+            "scores %s: rows=%s mean=%s std_pop=%s std_samp=%s min=%s max=%s",
+            row["cohort"], row["rows"], row["mean"], row["std_pop"], row["std_samp"], row["min"], row["max"],
+        )
+    log.info("ids defaulted to 0.0: %d of %d", defaulted, expected)
     return ScoringResult(scores=stored.select("Test_id", "Label"), summary=summary, defaulted=defaulted, output=output)

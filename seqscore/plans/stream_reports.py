@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqscore.plans.model_reports import trained
-from seqscore.plans.workspace import work_dir
+from seqscore.plans.workspace import folder_key, lasting_dir
 from seqscore.sources.tables import DETAIL_SCHEMAS
 from seqscore.streaming import jobs
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = work_dir(spark, f"streams/{abs(hash(root))}/{name}")
+    # The same folder in every run, so a rerun resumes from the checkpoint.
+    base = lasting_dir(spark, f"streams/{folder_key(root)}/{name}")
     return f"{base}/sink", f"{base}/checkpoint"
 
 

@@ -19,6 +19,7 @@ driver, only models, per-round AUCs and metric rows do.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -34,6 +35,8 @@ from seqscore.plans.workspace import cut_lineage
 from seqscore.sources.bundle import Bundle, save_bundle
 from seqscore.sources.tables import write_importances
 
+log = logging.getLogger(__name__)
+
 STAGES = ["fold_1", "fold_2", "fold_3", "fold_4", "fold_5", "oof", "ensemble", "calibrated"]
 
 
@@ -226,6 +229,11 @@ def training_job(
         imps = res.importances if imps is None else imps.unionByName(res.importances)
         stage = res.stage_metrics if stage is None else stage.unionByName(res.stage_metrics)
     write_importances(imps, f"{out_dir}/importances")
+    folds = None
+    for res in results.values():
+        folds = res.fold_metrics if folds is None else folds.unionByName(res.fold_metrics)
+    for row in metrics.fold_summary(folds, ["auc", "brier", "ece", "combined"], ["cohort"]).collect():
+        log.info("cohort %s %s across folds: mean=%s std=%s", row["cohort"], row["metric"], row["mean"], row["std"])
     stage_rows = stage.collect()
     metrics_df = spark.createDataFrame(
         [tuple(r) for r in stage_rows], "cohort string, stage string, auc double, brier double, ece double, combined double"

@@ -9,6 +9,7 @@ to a subfolder of it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -32,6 +33,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/seqscore-{_RUN}/{name}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder for ``name`` that stays the same across runs (stream sinks and checkpoints)."""
+    return f"{shared_root(spark)}/seqscore-lasting/{name}"
+
+
+def folder_key(path: str) -> str:
+    """A short name for a table folder that is the same in every process."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder, set from the configuration (or the shared root) if unset."""
     sc = spark.sparkContext
