@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqscore.functions import sequences as Q
+from seqscore.plans.workspace import cut_lineage
 
 # Equal-width reliability bins: the inner edges are the doubles i * 0.1.
 ECE_EDGES = [i * 0.1 for i in range(1, 10)]
@@ -39,7 +40,9 @@ def score_counts(df: DataFrame, score: str, label: str, groups: list[str]) -> Da
 def _with_negatives_below(counts: DataFrame, score: str, groups: list[str], partitions: int | None) -> DataFrame:
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, *groups, score).withColumn("__bucket", F.spark_partition_id())
+    # The ranged counts feed two branches (range totals and the in-range window);
+    # storing them once keeps the scored input from being computed twice.
+    ranged = cut_lineage(counts.repartitionByRange(n, *groups, score).withColumn("__bucket", F.spark_partition_id()))
     totals = ranged.groupBy(*groups, "__bucket").agg(F.sum("neg").alias("__bucket_neg"))
     # One row per (group, range): small and bounded by the partition count per group.
     before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)

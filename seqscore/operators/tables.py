@@ -237,17 +237,21 @@ def detail_key_audit(details: DataFrame) -> DataFrame:
 
 
 def orphan_audit(roster: DataFrame, details_by_cohort: dict[str, DataFrame]) -> DataFrame:
-    """Roster ids with no detail row (``no_detail``) and detail ids with no roster row (``no_roster``)."""
-    parts = []
+    """Roster ids with no detail row (``no_detail``) and detail ids with no roster row (``no_roster``).
+
+    One full outer join on (id, cohort) between the distinct roster ids and the
+    distinct detail ids of all cohorts, so each table is read once.
+    """
+    named = roster.filter(F.col("Test").isin(*details_by_cohort)).select("Test_id", F.col("Test").alias("cohort"))
+    named = named.distinct().withColumn("__in_roster", F.lit(True))
+    held = None
     for cohort, details in details_by_cohort.items():
-        r = split_cohort(roster, cohort).select("Test_id").distinct()
-        d = details.select("Test_id").distinct()
-        parts.append(r.join(d, "Test_id", "left_anti").select("Test_id", F.lit(cohort).alias("cohort"), F.lit("no_detail").alias("issue")))
-        parts.append(d.join(r, "Test_id", "left_anti").select("Test_id", F.lit(cohort).alias("cohort"), F.lit("no_roster").alias("issue")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ids = details.select("Test_id", F.lit(cohort).alias("cohort"))
+        held = ids if held is None else held.unionByName(ids)
+    held = held.distinct().withColumn("__in_details", F.lit(True))
+    both = named.join(held, ["Test_id", "cohort"], "full_outer")
+    issue = F.when(F.col("__in_details").isNull(), "no_detail").when(F.col("__in_roster").isNull(), "no_roster")
+    return both.select("Test_id", "cohort", issue.alias("issue")).filter(F.col("issue").isNotNull())
 
 
 def alignment_audit(details: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
