@@ -65,7 +65,13 @@ def roc_auc(
     is empty).
     """
     groups = groups or []
-    counts = score_counts(df, score, label, groups)
+    return auc_from_counts(score_counts(df, score, label, groups), score, groups, partitions)
+
+
+def auc_from_counts(counts: DataFrame, score: str, groups: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Exact ROC AUC per group from per-score ``pos`` / ``neg`` counts (a score may repeat; it is summed first)."""
+    groups = groups or []
+    counts = counts.groupBy(*groups, score).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     ranked = _with_negatives_below(counts, score, groups, partitions)
     agg = ranked.groupBy(*groups).agg(
         F.sum("pos").alias("__P"),

@@ -206,10 +206,55 @@ def staged_margins(model: GBTClassificationModel, df: DataFrame, keep: list[str]
     return src.mapInPandas(run, schema)
 
 
+def staged_counts(model: GBTClassificationModel, val: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
+    """Per round and distinct validation margin: ``pos`` and ``neg`` label counts.
+
+    Each Arrow batch is reduced before it leaves the task: margins that repeat
+    within a batch (most of them in early rounds) become one row with counts,
+    so the shuffle carries distinct (round, margin) pairs, not rows times rounds.
+    """
+    arrays = tree_arrays(model)
+    weights = np.array(model.treeWeights, dtype=float)
+    src = val.select(F.col(label).cast("double").alias("__y"), vector_to_array(F.col(features)).alias("__x"))
+
+    def run(batches):
+        # Self-contained so that Python workers need nothing from this package.
+        import numpy as np
+        import pandas as pd
+
+        def tree_output(x, tree):
+            feat, thr, left, right, value = tree
+            node = np.zeros(x.shape[0], dtype=np.int64)
+            rows = np.arange(x.shape[0])
+            while True:
+                f = feat[node]
+                inner = f >= 0
+                if not inner.any():
+                    return value[node]
+                xv = x[rows, np.where(inner, f, 0)]
+                node = np.where(inner, np.where(xv <= thr[node], left[node], right[node]), node)
+
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = np.vstack(b["__x"].to_numpy())
+            y = b["__y"].to_numpy()
+            margins = np.cumsum(np.column_stack([tree_output(x, a) for a in arrays]) * weights, axis=1)
+            parts = []
+            for r in range(margins.shape[1]):
+                m, inv = np.unique(margins[:, r], return_inverse=True)
+                pos = np.bincount(inv, weights=y, minlength=len(m))
+                tot = np.bincount(inv, minlength=len(m))
+                parts.append(pd.DataFrame({"round": np.int32(r + 1), "margin": m, "pos": pos, "neg": tot - pos}))
+            yield pd.concat(parts, ignore_index=True)
+
+    return src.mapInPandas(run, "round int, margin double, pos double, neg double")
+
+
 def staged_auc(model: GBTClassificationModel, val: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
     """Exact validation AUC after each round: ``round``, ``val_auc``."""
-    m = staged_margins(model, val, [label], features)
-    return metrics.roc_auc(m, score="margin", label=label, groups=["round"]).select("round", F.col("auc").alias("val_auc"))
+    counts = staged_counts(model, val, label, features)
+    return metrics.auc_from_counts(counts, "margin", ["round"]).select("round", F.col("auc").alias("val_auc"))
 
 
 def patience_rounds(aucs: list[tuple[int, float | None]], patience: int) -> tuple[int, int | None]:

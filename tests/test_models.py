@@ -112,3 +112,13 @@ def test_bundle_roundtrip_and_partial_bundles(spark, tmp_path):
     b2 = load_bundle(spark, bare)
     assert b2.calibrator is None and b2.features is None and len(b2.members) == 1
     assert load_bundle(spark, str(tmp_path / "absent")) is None
+
+
+def test_staged_auc_equals_auc_of_each_prefix(spark):
+    df = _planted(spark, n=400, seed=3)
+    model = models.fit_boosted_trees(df, SMALL, 5)
+    staged = {r["round"]: r["val_auc"] for r in models.staged_auc(model, df).collect()}
+    margins = models.staged_margins(model, df, ["Test_id", "label"])
+    for r in range(1, 6):
+        want = metrics.roc_auc(margins.filter(F.col("round") == r), "margin", "label").first()["auc"]
+        assert staged[r] == pytest.approx(want, abs=1e-12)
