@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqscore.functions import scalars as S
+from seqscore.operators.profiles import expression_cache
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,17 @@ def derive(df: DataFrame, features: list[Derived]) -> DataFrame:
     out = df
     base = list(df.columns)
     done: list[str] = []
+    memo = expression_cache(df.sparkSession)
     for layer in range(1, max([d for _, _, d in plan.values()], default=0) + 1):
         new = [n for n in order if plan[n][2] == layer]
         exprs = []
         for n in new:
             f, present, _ = plan[n]
-            e = f.fn(*[F.col(c) for c in present])
-            exprs.append((e if f.internal else S.finite(e)).alias(n))
+            key = ("derived", f, present)
+            if key not in memo:
+                e = f.fn(*[F.col(c) for c in present])
+                memo[key] = (e if f.internal else S.finite(e)).alias(n)
+            exprs.append(memo[key])
         out = out.select(*[F.col(c) for c in base + done], *exprs)
         done += new
     emitted = [n for n in order if not plan[n][0].internal]

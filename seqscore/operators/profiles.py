@@ -228,6 +228,20 @@ class Spec:
 # The engine
 # ---------------------------------------------------------------------------
 
+_CACHES: dict = {}
+
+
+def expression_cache(spark) -> dict:
+    """Built column expressions of this session, keyed by their definition.
+
+    Building an expression costs one JVM round trip per operator, and the
+    cohort tables hold tens of thousands of them; an unresolved expression can
+    be reused by any later plan of the same session, so each is built once.
+    """
+    key = spark.sparkContext.applicationId
+    return _CACHES.setdefault(key, {})
+
+
 
 def profile(df: DataFrame, spec: Spec, keep: list[str] | None = None) -> DataFrame:
     """Apply ``spec`` to ``df`` as a stack of narrow projections.
@@ -280,45 +294,57 @@ def profile(df: DataFrame, spec: Spec, keep: list[str] | None = None) -> DataFra
             decoded_names += ["Year", "Month"]
 
     carried = list(dict.fromkeys(keep + [r for r in raws if r not in keep]))
+    memo = expression_cache(df.sparkSession)
+
+    def cached(key, build):
+        if key not in memo:
+            memo[key] = build()
+        return memo[key]
+
     # 1. parse each numeric cell once
     l1 = df.select(
         *[F.col(c) for c in carried],
         *decode,
-        *[Q.positional_numbers(F.col(c)).alias(f"{c}__p") for c in cells],
+        *[cached(("parse", c), lambda c=c: Q.positional_numbers(F.col(c)).alias(f"{c}__p")) for c in cells],
     )
     base = carried + decoded_names
     # 2. sequences and masked aggregates
     l2 = l1.select(
         *[F.col(c) for c in base],
         *[F.col(f"{c}__p") for c in cells],
-        *[q.array().alias(f"{n}__a") for n, q in seqs.items()],
-        *[e.alias(f"__{k}") for k, e in masked.items()],
+        *[cached(("seq", q), lambda n=n, q=q: q.array().alias(f"{n}__a")) for n, q in seqs.items()],
+        *[cached(("masked", k), lambda k=k, e=e: e.alias(f"__{k}")) for k, e in masked.items()],
     )
     mcols = [f"__{k}" for k in masked]
     # 3. count, mean, sorted copy
-    l3_extra = []
-    for n, q in seqs.items():
+
+    def level3(n: str, q: Seq) -> list[Column]:
         a = F.col(f"{n}__a")
         cnt = F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
-        l3_extra += [a.alias(f"{n}__a"), cnt.alias(f"{n}__n")]
-        l3_extra.append(F.when(cnt > 0, F.try_divide(Q.array_sum(a), cnt)).alias(f"{n}__m"))
+        out = [a.alias(f"{n}__a"), cnt.alias(f"{n}__n"), F.when(cnt > 0, F.try_divide(Q.array_sum(a), cnt)).alias(f"{n}__m")]
         if q.needs_sorted:
-            l3_extra.append(F.array_sort(a).alias(f"{n}__o"))
+            out.append(F.array_sort(a).alias(f"{n}__o"))
+        return out
+
+    l3_extra = [c for n, q in seqs.items() for c in cached(("level3", q), lambda n=n, q=q: level3(n, q))]
     l3 = l2.select(*[F.col(c) for c in base + mcols], *l3_extra)
     # 4. central moment sums
-    l4_extra = []
-    for n, q in seqs.items():
+
+    def level4(n: str, q: Seq) -> list[Column]:
         m = Q.Moments(n)
-        l4_extra += [m.a.alias(f"{n}__a"), m.n.alias(f"{n}__n"), m.m.alias(f"{n}__m")]
+        out = [m.a.alias(f"{n}__a"), m.n.alias(f"{n}__n"), m.m.alias(f"{n}__m")]
         if q.needs_sorted:
-            l4_extra.append(m.o.alias(f"{n}__o"))
+            out.append(m.o.alias(f"{n}__o"))
         for p in range(2, q.max_moment + 1):
-            l4_extra.append(Q.central_moment_sum(m.a, m.m, p).alias(f"{n}__c{p}"))
+            out.append(Q.central_moment_sum(m.a, m.m, p).alias(f"{n}__c{p}"))
+        return out
+
+    l4_extra = [c for n, q in seqs.items() for c in cached(("level4", q), lambda n=n, q=q: level4(n, q))]
     l4 = l3.select(*[F.col(c) for c in base + mcols], *l4_extra)
     # 5. statistics in spec order
     return l4.select(
         *[F.col(c) for c in keep + decoded_names],
-        *[S.finite(s.expr()).alias(name) for name, s in spec.outputs],
+        *[cached(("stat", name, st), lambda name=name, st=st: S.finite(st.expr()).alias(name)) for name, st in spec.outputs],
     )
 
 
