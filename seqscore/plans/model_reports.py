@@ -8,6 +8,8 @@ training tables and applied to the exam tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,7 +147,7 @@ def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Exam A scores from the in-memory cohort A bundle and from the same bundle saved and loaded."""
     res = trained(spark, root)
     bundle: Bundle = res.cohorts["A"].bundle
-    path = work_dir(spark, f"roundtrip/{folder_key(root)}/bundle_A")
+    path = work_dir(spark, f"roundtrip/{folder_key(root)}/{uuid.uuid4().hex[:8]}/bundle_A")
     save_bundle(spark, bundle, path)
     loaded = load_bundle(spark, path, "A")
     exam = balanced(read_table(spark, root, "exam_a"))

@@ -33,20 +33,20 @@ class Bundle:
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
-    """Write a bundle to ``path`` (overwriting its parts)."""
+    """Write a bundle to ``path``; fails if a part already exists there."""
     manifest = {
         "cohort": bundle.cohort,
         "features": bundle.features,
         "members": len(bundle.members),
         "calibrated": bundle.calibrator is not None,
     }
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{path}/manifest"
     )
     for i, m in enumerate(bundle.members):
-        m.write().overwrite().save(f"{path}/member_{i}")
+        m.write().save(f"{path}/member_{i}")
     if bundle.calibrator is not None:
-        bundle.calibrator.write().overwrite().save(f"{path}/calibrator")
+        bundle.calibrator.write().save(f"{path}/calibrator")
 
 
 def load_bundle(spark: SparkSession, path: str, cohort: str | None = None) -> Bundle | None:

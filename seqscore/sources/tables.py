@@ -106,7 +106,8 @@ def write_scores(scores: DataFrame, path: str, order_col: str = "line_no", singl
     out = scores.orderBy(order_col).select("Test_id", "Label")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # An existing output is never replaced: the path belongs to the caller.
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_importances(importances: DataFrame, path: str) -> None:
@@ -115,7 +116,7 @@ def write_importances(importances: DataFrame, path: str) -> None:
         importances.select("cohort", "feature", "importance")
         .repartition("cohort")
         .sortWithinPartitions("cohort", F.desc("importance"), "feature")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("cohort")
         .option("header", True)
         .csv(path)
