@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqscore.operators import metrics, tables
 from seqscore.operators.profiles import B_SEQUENCE_COLUMNS
+from seqscore.plans import duckdb_text as D
 from seqscore.sources.tables import read_table
 
 # Each cohort A block's first condition column and its reaction-time column.
@@ -139,3 +141,66 @@ SELECT cohort, rows, positives, CASE WHEN rows > 0 THEN positives / rows END AS
 
 ALIGNMENT_AUDIT_SQL = _alignment_sql()
 SEQUENCE_CELL_AUDIT_SQL = _cell_audit_sql()
+
+
+def monthly_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort and test month: exam sittings and the mean of their block mean reaction times.
+
+    Only months 1 to 12 count. The month key has at most a few hundred values
+    and the aggregate combines per partition before the shuffle, so the peak
+    months cost no more than the others.
+    """
+    from seqscore.operators import profiles as P
+
+    parts = []
+    for cohort, table, cells in (("A", "exam_a", ["A1_4", "A4_5"]), ("B", "exam_b", ["B1_2", "B3_2"])):
+        spec = P.Spec(outputs=[(f"m{i}", P.Plain(c, "mean")) for i, c in enumerate(cells)], decode_keys=False)
+        stats = P.profile(read_table(spark, root, table).select("Test_id", "TestDate", *cells), spec, keep=["TestDate"])
+        month = F.pmod(F.col("TestDate"), F.lit(100))
+        valid = stats.filter(F.col("TestDate").isNotNull() & (month >= 1) & (month <= 12))
+        parts.append(
+            valid.groupBy(F.col("TestDate").alias("month")).agg(
+                F.count(F.lit(1)).cast("bigint").alias("sittings"),
+                F.avg("m0").alias("rt_mean_first_block"),
+                F.avg("m1").alias("rt_mean_later_block"),
+            ).select(F.lit(cohort).alias("cohort"), "*")
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def driver_sittings(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver (``PrimaryKey``) across both training detail tables: rows, distinct sittings, first and last month.
+
+    One driver id can hold a large share of all rows. The counts are combined
+    within each partition before the shuffle, and the distinct count first
+    groups by (driver, sitting), which spreads that driver over many tasks, so
+    its rows never gather in one task. A NULL driver id is a group of its own.
+    """
+    a = read_table(spark, root, "train_a").select("PrimaryKey", "Test_id", "TestDate")
+    b = read_table(spark, root, "train_b").select("PrimaryKey", "Test_id", "TestDate")
+    rows = a.unionByName(b)
+    return rows.groupBy("PrimaryKey").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.countDistinct("Test_id").cast("bigint").alias("sittings"),
+        F.min("TestDate").alias("first_month"),
+        F.max("TestDate").alias("last_month"),
+    )
+
+
+MONTHLY_DRIFT_SQL = f"""
+WITH a AS (SELECT TestDate, {D.s_mean(D.numbers('A1_4'))} AS m0, {D.s_mean(D.numbers('A4_5'))} AS m1 FROM exam_a),
+b AS (SELECT TestDate, {D.s_mean(D.numbers('B1_2'))} AS m0, {D.s_mean(D.numbers('B3_2'))} AS m1 FROM exam_b)
+SELECT 'A' AS cohort, TestDate AS month, CAST(count(*) AS BIGINT) AS sittings, avg(m0) AS rt_mean_first_block,
+       avg(m1) AS rt_mean_later_block
+FROM a WHERE TestDate IS NOT NULL AND TestDate % 100 BETWEEN 1 AND 12 GROUP BY TestDate
+UNION ALL
+SELECT 'B', TestDate, CAST(count(*) AS BIGINT), avg(m0), avg(m1)
+FROM b WHERE TestDate IS NOT NULL AND TestDate % 100 BETWEEN 1 AND 12 GROUP BY TestDate
+"""
+
+DRIVER_SITTINGS_SQL = """
+WITH r AS (SELECT PrimaryKey, Test_id, TestDate FROM train_a UNION ALL SELECT PrimaryKey, Test_id, TestDate FROM train_b)
+SELECT PrimaryKey, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT Test_id) AS BIGINT) AS sittings,
+       min(TestDate) AS first_month, max(TestDate) AS last_month
+FROM r GROUP BY PrimaryKey
+"""
