@@ -47,8 +47,10 @@ class BoostParams:
     selection_rounds: int = 200
 
 
+# A's first fit spans three patience windows, so its stop usually fires within it;
+# B's patience is already long, so its first fit is the shortest one that can stop.
 PRESETS = {
-    "A": BoostParams(),
+    "A": BoostParams(first_rounds=150),
     "B": BoostParams(patience=100, step_size=0.025, max_depth=6, subsample=0.9, feature_subset="0.9", pos_weight=8.0),
 }
 

@@ -122,3 +122,13 @@ def test_staged_auc_equals_auc_of_each_prefix(spark):
     for r in range(1, 6):
         want = metrics.roc_auc(margins.filter(F.col("round") == r), "margin", "label").first()["auc"]
         assert staged[r] == pytest.approx(want, abs=1e-12)
+
+
+def test_boosting_is_prefix_stable_for_a_seed(spark):
+    # Early stopping refits to the chosen round; that equals the first rounds of the longer fit.
+    df = _planted(spark, n=300, seed=5)
+    long_fit = models.fit_boosted_trees(df, SMALL, 6)
+    short_fit = models.fit_boosted_trees(df, SMALL, 3)
+    a = {r["Test_id"]: r["margin"] for r in models.staged_margins(long_fit, df, ["Test_id"]).filter(F.col("round") == 3).collect()}
+    b = {r["Test_id"]: r["margin"] for r in models.staged_margins(short_fit, df, ["Test_id"]).filter(F.col("round") == 3).collect()}
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-12
