@@ -8,17 +8,24 @@ training tables and applied to the exam tables.
 
 from __future__ import annotations
 
+import glob
+import hashlib
+import logging
+import os
 import uuid
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqscore.operators import models, selection, tables
 from seqscore.operators.features import features_a as build_features_a
 from seqscore.plans import scoring, training
-from seqscore.plans.workspace import cut_lineage, folder_key, work_dir
+from seqscore.plans.workspace import cut_lineage, folder_key, lasting_dir, work_dir
 from seqscore.sources.bundle import Bundle, load_bundle, save_bundle
-from seqscore.sources.tables import balanced, read_details, read_roster, read_table
+from seqscore.sources.tables import balanced, path_exists, read_details, read_roster, read_table
+
+log = logging.getLogger(__name__)
 
 _TRAINED: dict = {}
 _HOLDOUT: dict = {}
@@ -28,13 +35,50 @@ def _key(spark: SparkSession, root: str) -> tuple:
     return (spark.sparkContext.applicationId, root)
 
 
+def _code_version() -> str:
+    """A digest of this package's source, so a stored run is reused only by the code that made it."""
+    base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for path in sorted(glob.glob(os.path.join(base, "**", "*.py"), recursive=True)):
+        h.update(open(path, "rb").read())
+    return h.hexdigest()[:12]
+
+
+def _read_marker(spark: SparkSession, marker: str) -> str | None:
+    if not path_exists(spark, marker):
+        return None
+    rows = spark.read.text(marker).collect()
+    return rows[0][0] if rows else None
+
+
 def trained(spark: SparkSession, root: str) -> training.TrainingResult:
-    """The training job's result for the tables under ``root`` (trained once per process)."""
+    """The training job's result for the tables under ``root``.
+
+    A finished run is stored in the shared lasting folder, keyed by the table
+    folder and the code version, and published by a marker written last; later
+    processes load it instead of training again. Each run writes its own
+    subfolder, so concurrent runs never overwrite each other.
+    """
     key = _key(spark, root)
-    if key not in _TRAINED:
-        roster, details = _labelled_inputs(spark, root)
-        _TRAINED[key] = training.training_job(spark, roster, details, work_dir(spark, f"training/{folder_key(root)}"))
-    return _TRAINED[key]
+    if key in _TRAINED:
+        return _TRAINED[key]
+    store = lasting_dir(spark, f"training/{folder_key(root)}-{_code_version()}")
+    marker = f"{store}/ready"
+    done = _read_marker(spark, marker)
+    if done is not None:
+        _TRAINED[key] = training.load_result(spark, done)
+        return _TRAINED[key]
+    roster, details = _labelled_inputs(spark, root)
+    out = f"{store}/run-{uuid.uuid4().hex[:12]}"
+    result = training.training_job(spark, roster, details, out)
+    training.save_result(result)
+    try:
+        spark.createDataFrame([(out,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
+    except Exception:
+        # Another process published its run first; this run stays valid for this process.
+        log.info("training run %s finished after another one was published", out)
+    _TRAINED[key] = result
+    return result
 
 
 def training_job(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +131,22 @@ def _holdout(spark: SparkSession, root: str):
         folded = cut_lineage(selection.stratified_folds(matrix, "label", "Test_id", k=5, seed=42))
         train = folded.filter(F.col("fold") < 4)
         val = folded.filter(F.col("fold") == 4)
-        fit = models.fit_with_early_stopping(train, val, models.PRESETS["A"])
+        store = lasting_dir(spark, f"holdout/{folder_key(root)}-{_code_version()}")
+        done = _read_marker(spark, f"{store}/ready")
+        if done is not None:
+            history = [(int(r["round"]), r["val_auc"]) for r in spark.read.parquet(f"{done}/history").orderBy("round").collect()]
+            best = [r for r, _ in history if r == int(spark.read.text(f"{done}/best").first()[0])][0]
+            fit = models.StoppedFit(model=GBTClassificationModel.load(f"{done}/model"), best_round=best, history=history)
+        else:
+            fit = models.fit_with_early_stopping(train, val, models.PRESETS["A"])
+            out = f"{store}/run-{uuid.uuid4().hex[:12]}"
+            fit.model.write().save(f"{out}/model")
+            spark.createDataFrame(fit.history, "round int, val_auc double").write.mode("errorifexists").parquet(f"{out}/history")
+            spark.createDataFrame([(str(fit.best_round),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{out}/best")
+            try:
+                spark.createDataFrame([(out,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{store}/ready")
+            except Exception:
+                log.info("hold-out fit %s finished after another one was published", out)
         _HOLDOUT[key] = (fit, val)
     return _HOLDOUT[key]
 

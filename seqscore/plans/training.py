@@ -247,3 +247,34 @@ def fold_summary(result: TrainingResult) -> DataFrame:
     for res in result.cohorts.values():
         folds = res.fold_metrics if folds is None else folds.unionByName(res.fold_metrics)
     return metrics.fold_summary(folds, ["auc", "brier", "ece", "combined"], ["cohort"])
+
+
+# ---------------------------------------------------------------------------
+# Storing and reloading a finished training run
+# ---------------------------------------------------------------------------
+
+_TABLES = ("stage_metrics", "fold_metrics", "oof", "importances", "selection")
+
+
+def save_result(result: TrainingResult) -> None:
+    """Write each cohort's metric, score and selection tables beside its bundle (under ``out_dir``)."""
+    for cohort, res in result.cohorts.items():
+        for name in _TABLES:
+            getattr(res, name).write.mode("errorifexists").parquet(f"{result.out_dir}/tables/{name}_{cohort}")
+    result.metrics.write.mode("errorifexists").parquet(f"{result.out_dir}/tables/metrics")
+
+
+def load_result(spark: SparkSession, out_dir: str, cohorts: tuple[str, ...] = ("A", "B")) -> TrainingResult:
+    """A training run written by :func:`training_job` and :func:`save_result`."""
+    from seqscore.sources.bundle import load_bundle
+
+    loaded = {}
+    for cohort in cohorts:
+        parts = {name: spark.read.parquet(f"{out_dir}/tables/{name}_{cohort}") for name in _TABLES}
+        loaded[cohort] = CohortResult(
+            cohort=cohort,
+            bundle=load_bundle(spark, f"{out_dir}/bundle_{cohort}", cohort),
+            histories={},
+            **parts,
+        )
+    return TrainingResult(cohorts=loaded, metrics=spark.read.parquet(f"{out_dir}/tables/metrics"), out_dir=out_dir)
