@@ -12,6 +12,7 @@ is a refit to the best round.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass, replace
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from seqscore.operators import metrics
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BoostParams:
@@ -297,6 +300,7 @@ def fit_with_early_stopping(
         rows = staged_auc(model, val, label, features).orderBy("round").collect()
         aucs = [(int(r["round"]), r["val_auc"]) for r in rows]
         best, stop = patience_rounds(aucs, params.patience)
+        log.info("fit of %d rounds: best round %d, stop %s", rounds, best, stop)
         if stop is not None or rounds >= params.max_rounds:
             history = [a for a in aucs if stop is None or a[0] <= stop]
             break
