@@ -87,3 +87,18 @@ def test_no_rows_added_when_minority_is_large_enough(spark):
     rows = [(f"p{i}", float(i), 0.0, 0.0, 1) for i in range(30)] + [(f"n{i}", float(i), 1.0, 0.0, 0) for i in range(100)]
     df = spark.createDataFrame(rows, "Test_id string, f1 double, f2 double, f3 double, Label int")
     assert sampling.oversample_minority(df, ["f1", "f2", "f3"]).filter("synthetic").count() == 0
+
+
+def test_oversample_report_count_law_on_the_tables(spark, sf001):
+    from seqscore.plans.model_reports import oversample_minority as report
+
+    out = report(spark, sf001)
+    counts = out.groupBy("synthetic", "Label").count().collect()
+    original_pos = sum(r["count"] for r in counts if not r["synthetic"] and r["Label"] == 1)
+    original_neg = sum(r["count"] for r in counts if not r["synthetic"] and r["Label"] == 0)
+    synthetic = sum(r["count"] for r in counts if r["synthetic"])
+    expected = max(0, math.floor(0.15 * original_neg) - original_pos)
+    if original_pos <= sampling.neighbour_count(original_pos):
+        expected = 0
+    assert synthetic == expected
+    assert out.filter("synthetic AND (Test_id IS NOT NULL OR Label <> 1)").count() == 0
