@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqscore.llm import mixing, simhash, url_filter, warc
+from seqscore.llm import language, mixing, simhash, toxicity, url_filter, warc
 from seqscore.plans.workspace import fresh_dir, stored
 from seqscore.sources.tables import read_table
 
+#: A document counts as toxic from this score on.
+TOXIC_FROM = 0.7
 #: Weights of the sources of the mix, dealt in turn to the sources in code-point order.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 #: ``host/path`` rules for URLs; the longest one that fits decides.
@@ -52,3 +54,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to crawl each page's URL, by rules and else by language models."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2
+    model = language.train_classifier(docs.where(~held_out))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "narrow")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a third of them is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
+    model = toxicity.train_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
