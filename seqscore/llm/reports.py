@@ -8,10 +8,10 @@ text``) and ``labels`` (``doc_id, toxic``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqscore.llm import language, mixing, simhash, toxicity, url_filter, warc
+from seqscore.llm import code_search, decontamination, language, mixing, passages, privacy, simhash, toxicity, url_filter, warc
 from seqscore.plans.workspace import fresh_dir, stored
 from seqscore.sources.tables import read_table
 
@@ -71,3 +71,28 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_model(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with their places in both."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings, by binary code, of every fiftieth one."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), code_search.binary_code(F.col("embedding")).alias("code"))
+    rows = stored(rows, "embedding-codes")
+    found = code_search.nearest_codes(rows, rows.where("id % 50 = 0"), k=11).where("query_id <> id")
+    order = Window.partitionBy("query_id").orderBy("rank")
+    return found.withColumn("rank", F.row_number().over(order)).where("rank <= 10")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark passage, verbatim or nearly so."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has e-mail or IP addresses, card or phone numbers."""
+    docs = read_table(spark, folder, "documents")
+    return privacy.find_personal_data(docs, privacy.train_tagger(docs))
