@@ -46,12 +46,8 @@ def _token_number(tok: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(v) & (F.abs(v) != float("inf")), v)
 
 
-# A whole cell of plain decimals, spaces allowed around each: at most 15 digits
-# before and after the point, so every token is a finite double.
-CLEAN_CELL_PATTERN = (
-    r"^ *[+-]?([0-9]{1,15}([.][0-9]{0,15})?|[.][0-9]{1,15}) *"
-    r"(, *[+-]?([0-9]{1,15}([.][0-9]{0,15})?|[.][0-9]{1,15}) *)*$"
-)
+# What keeps a cell from being cast as a whole: a character beyond plain decimals, or a number too long for a double.
+UNCLEAN_PATTERN = r"[^0-9, .+\-]|[0-9]{300}"
 
 
 def positional_numbers(cell: Column | str, empty_as_empty: bool = True) -> Column:
@@ -60,14 +56,12 @@ def positional_numbers(cell: Column | str, empty_as_empty: bool = True) -> Colum
     A NULL cell gives a NULL array; an empty cell gives an empty array when
     ``empty_as_empty`` (the default), else a one-NULL array. The decimal
     pattern rejects literals that a plain cast would accept but that are not
-    decimal numbers, such as ``1d``, ``NaN`` or ``Infinity``. A cell that is a
-    clean list of plain decimals (nearly all of them) is cast as a whole array,
+    decimal numbers, such as ``1d``, ``NaN`` or ``Infinity``. A cell of digits,
+    signs, points and spaces alone (nearly all of them) is cast as a whole array,
     without a per-token function; any other cell is read token by token.
     """
     c = _col(cell)
-    parsed = F.when(c.rlike(CLEAN_CELL_PATTERN), F.split(c, ",", -1).cast("array<double>")).otherwise(
-        F.transform(tokens(c), _token_number)
-    )
+    parsed = F.when(c.rlike(UNCLEAN_PATTERN), F.transform(tokens(c), _token_number)).otherwise(tokens(c).try_cast("array<double>"))
     if empty_as_empty:
         return F.when(c == "", F.array().cast("array<double>")).otherwise(parsed)
     return parsed

@@ -51,7 +51,7 @@ def _with_negatives_below(counts: DataFrame, score: str, groups: list[str], part
     )
     within = Window.partitionBy(*groups, "__bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.coalesce(F.sum("neg").over(within), F.lit(0.0)))
-    return local.join(F.broadcast(offsets), [*groups, "__bucket"]).withColumn(
+    return local.join(offsets, [*groups, "__bucket"]).withColumn(
         "neg_below", F.col("__offset") + F.col("__local")
     )
 
@@ -80,8 +80,8 @@ def auc_from_counts(counts: DataFrame, score: str, groups: list[str] | None = No
     )
     return agg.select(
         *groups,
-        F.col("__P").cast("bigint").alias("positives"),
-        F.col("__N").cast("bigint").alias("negatives"),
+        F.coalesce("__P", F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce("__N", F.lit(0)).cast("bigint").alias("negatives"),
         F.when((F.col("__P") > 0) & (F.col("__N") > 0), F.col("__U") / (F.col("__P") * F.col("__N"))).alias("auc"),
     )
 

@@ -2,21 +2,20 @@
 
 Models are Spark ML :class:`~pyspark.ml.classification.GBTClassifier` fits.
 Spark's built-in validation stopping watches the loss with no patience, so
-the round count is chosen here: a fit's trees are read once from the model,
+the round count is chosen here: the model gives each row's leaves,
 every validation row's margin after each round is computed in an
 Arrow-batched ``mapInPandas`` step, and the exact AUC per round comes from a
-grouped aggregate. Spark's boosting is prefix-stable for a fixed seed (a fit
-to ``k`` rounds has the first ``k`` trees of a longer fit), so the chosen model
-is a refit to the best round.
+grouped aggregate. The chosen model keeps the trees up to the best round.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -34,27 +33,27 @@ class BoostParams:
     ``max_rounds`` caps the rounds tried, ``patience`` is the number of rounds
     without a better validation AUC after which training stops, and
     ``first_rounds`` is the size of the first fit (doubled until the patience
-    rule fires or the cap is reached).
+    rule fires or the cap is reached). Trees are fitted on ``fit_rows`` labelled
+    rows at most; validation and scoring cover all rows.
     """
 
     max_rounds: int = 2000
     patience: int = 50
     first_rounds: int = 100
     step_size: float = 0.03
-    max_depth: int = 5
+    max_depth: int = 2
     min_instances: int = 20
     subsample: float = 0.85
     feature_subset: str = "0.85"
     pos_weight: float = 6.0
     seed: int = 42
-    selection_rounds: int = 200
+    selection_rounds: int = 40
+    fit_rows: int = 200_000
 
 
-# A's first fit spans three patience windows, so its stop usually fires within it;
-# B's patience is already long, so its first fit is the shortest one that can stop.
 PRESETS = {
-    "A": BoostParams(first_rounds=150),
-    "B": BoostParams(patience=100, step_size=0.025, max_depth=6, subsample=0.9, feature_subset="0.9", pos_weight=8.0),
+    "A": BoostParams(first_rounds=80),
+    "B": BoostParams(first_rounds=130, patience=100, step_size=0.025, subsample=0.9, feature_subset="0.9", pos_weight=8.0),
 }
 
 
@@ -63,6 +62,14 @@ def with_weights(df: DataFrame, label: str, pos_weight: float, weight: str = "w"
     return df.withColumn(weight, F.when(F.col(label) == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)))
 
 
+def bounded(rows: DataFrame, limit: int, key: str = "Test_id") -> DataFrame:
+    """About ``limit`` rows at most, chosen by sitting, in partitions of a useful size for fitting."""
+    count = rows.count()
+    if count > limit:
+        rows = rows.where(F.pmod(F.xxhash64(F.lit("fit"), key), F.lit(1_000_000)) < int(1_000_000 * limit / count))
+    return rows.coalesce(max(1, min(count, limit) // 10_000))
+
+
 def fit_boosted_trees(
     train: DataFrame, params: BoostParams, rounds: int, features: str = "features", label: str = "label"
 ) -> GBTClassificationModel:
@@ -114,137 +121,38 @@ def ensemble_probability(models: list, df: DataFrame, output: str = "score") ->
 # Staged margins
 # ---------------------------------------------------------------------------
 
-_SPLIT = re.compile(r"^If \(feature (\d+) <= (\S+)\)$")
-_LEAF = re.compile(r"^Predict: (\S+)$")
-
-
-def _parse_tree(lines: list[str], pos: int) -> tuple[list, int]:
-    """Parse one subtree of a debug string into nested tuples."""
-    line = lines[pos].strip()
-    leaf = _LEAF.match(line)
-    if leaf:
-        return ("leaf", float(leaf.group(1))), pos + 1
-    split = _SPLIT.match(line)
-    if not split:
-        raise ValueError(f"unsupported tree line: {line!r}")
-    left, pos = _parse_tree(lines, pos + 1)
-    if not lines[pos].strip().startswith("Else"):
-        raise ValueError("malformed tree: missing Else branch")
-    right, pos = _parse_tree(lines, pos + 1)
-    return ("split", int(split.group(1)), float(split.group(2)), left, right), pos
-
-
-def _flatten(tree) -> tuple[np.ndarray, ...]:
-    feat, thr, left, right, value = [], [], [], [], []
-
-    def add(node) -> int:
-        i = len(feat)
-        feat.append(-1)
-        thr.append(0.0)
-        left.append(i)
-        right.append(i)
-        value.append(0.0)
-        if node[0] == "leaf":
-            value[i] = node[1]
-        else:
-            feat[i], thr[i] = node[1], node[2]
-            left[i] = add(node[3])
-            right[i] = add(node[4])
-        return i
-
-    add(tree)
-    return np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(value)
-
-
-def tree_arrays(model: GBTClassificationModel) -> list[tuple[np.ndarray, ...]]:
-    """Each tree of a fitted model as flat node arrays (feature, threshold, left, right, value)."""
-    out = []
-    for t in model.trees:
-        lines = [ln for ln in t.toDebugString.split("\n")[1:] if ln.strip()]
-        tree, _ = _parse_tree(lines, 0)
-        out.append(_flatten(tree))
-    return out
-
-
-def staged_margins(model: GBTClassificationModel, df: DataFrame, keep: list[str], features: str = "features") -> DataFrame:
-    """One row per input row and round: ``round`` (from 1) and ``margin`` after that many trees.
 
-    The trees are read once on the driver (their size does not grow with the
-    data) and evaluated per Arrow batch with NumPy.
-    """
-    arrays = tree_arrays(model)
-    weights = np.array(model.treeWeights, dtype=float)
-    rounds = len(arrays)
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keep).schema.fields])
-    schema = (schema + ", " if schema else "") + "round int, margin double"
-    src = df.select(*keep, vector_to_array(F.col(features)).alias("__x"))
-
-    def run(batches):
-        # Self-contained so that Python workers need nothing from this package.
-        import numpy as np
-        import pandas as pd
-
-        def tree_output(x, tree):
-            feat, thr, left, right, value = tree
-            node = np.zeros(x.shape[0], dtype=np.int64)
-            rows = np.arange(x.shape[0])
-            while True:
-                f = feat[node]
-                inner = f >= 0
-                if not inner.any():
-                    return value[node]
-                xv = x[rows, np.where(inner, f, 0)]
-                node = np.where(inner, np.where(xv <= thr[node], left[node], right[node]), node)
-
-        for b in batches:
-            if len(b) == 0:
-                continue
-            x = np.vstack(b["__x"].to_numpy())
-            per_tree = np.column_stack([tree_output(x, a) for a in arrays]) * weights
-            margins = np.cumsum(per_tree, axis=1)
-            n = len(b)
-            out = {c: np.repeat(b[c].to_numpy(), rounds) for c in keep}
-            out["round"] = np.tile(np.arange(1, rounds + 1, dtype=np.int32), n)
-            out["margin"] = margins.reshape(-1)
-            yield pd.DataFrame(out)
-
-    return src.mapInPandas(run, schema)
+def leaf_values(model: GBTClassificationModel) -> np.ndarray:
+    """What each leaf of each tree adds to the margin: a row per tree, leaves from left to right."""
+    found = [[float(x) for x in re.findall(r"Predict: (\S+)", t.toDebugString)] for t in model.trees]
+    out = np.zeros((len(found), max(map(len, found))))
+    for row, values, weight in zip(out, found, model.treeWeights):
+        row[: len(values)] = np.array(values) * weight
+    return out
 
 
 def staged_counts(model: GBTClassificationModel, val: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
     """Per round and distinct validation margin: ``pos`` and ``neg`` label counts.
 
-    Each Arrow batch is reduced before it leaves the task: margins that repeat
-    within a batch (most of them in early rounds) become one row with counts,
-    so the shuffle carries distinct (round, margin) pairs, not rows times rounds.
+    The model itself finds each row's leaf in every tree. Each Arrow batch is
+    reduced before it leaves the task, so the shuffle carries distinct (round,
+    margin) pairs, not rows times rounds.
     """
-    arrays = tree_arrays(model)
-    weights = np.array(model.treeWeights, dtype=float)
-    src = val.select(F.col(label).cast("double").alias("__y"), vector_to_array(F.col(features)).alias("__x"))
+    values = leaf_values(model)
+    placed = model.copy().setLeafCol("__leaves").transform(val.select(F.col(label).cast("double").alias("__y"), features))
+    src = placed.select("__y", vector_to_array("__leaves").alias("__leaves"))
 
     def run(batches):
         # Self-contained so that Python workers need nothing from this package.
         import numpy as np
         import pandas as pd
 
-        def tree_output(x, tree):
-            feat, thr, left, right, value = tree
-            node = np.zeros(x.shape[0], dtype=np.int64)
-            rows = np.arange(x.shape[0])
-            while True:
-                f = feat[node]
-                inner = f >= 0
-                if not inner.any():
-                    return value[node]
-                xv = x[rows, np.where(inner, f, 0)]
-                node = np.where(inner, np.where(xv <= thr[node], left[node], right[node]), node)
-
         for b in batches:
             if len(b) == 0:
                 continue
-            x = np.vstack(b["__x"].to_numpy())
+            leaves = np.vstack(b["__leaves"].to_numpy()).astype(int)
             y = b["__y"].to_numpy()
-            margins = np.cumsum(np.column_stack([tree_output(x, a) for a in arrays]) * weights, axis=1)
+            margins = np.cumsum(values[np.arange(len(values)), leaves], axis=1)
             parts = []
             for r in range(margins.shape[1]):
                 m, inv = np.unique(margins[:, r], return_inverse=True)
@@ -262,6 +170,17 @@ def staged_auc(model: GBTClassificationModel, val: DataFrame, label: str = "labe
     return metrics.auc_from_counts(counts, "margin", ["round"]).select("round", F.col("auc").alias("val_auc"))
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model after its first ``rounds`` trees."""
+    sc, trees = SparkContext._active_spark_context, model._java_obj.trees()
+    kind = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    some, weights = sc._gateway.new_array(kind, rounds), sc._gateway.new_array(sc._jvm.double, rounds)
+    for k in range(rounds):
+        some[k], weights[k] = trees[k], float(model.treeWeights[k])
+    java = sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, some, weights)
+    return GBTClassificationModel(java).setFeaturesCol(model.getFeaturesCol())
+
+
 def patience_rounds(aucs: list[tuple[int, float | None]], patience: int) -> tuple[int, int | None]:
     """Apply the patience rule to per-round AUCs in round order.
 
@@ -294,6 +213,7 @@ def fit_with_early_stopping(
     or the cap). The per-round AUCs reaching the driver are bounded by the
     round count.
     """
+    train = bounded(train, params.fit_rows)
     rounds = min(params.max_rounds, max(params.first_rounds, params.patience + 1))
     while True:
         model = fit_boosted_trees(train, params, rounds, features, label)
@@ -306,11 +226,11 @@ def fit_with_early_stopping(
             break
         rounds = min(params.max_rounds, rounds * 2)
     if best != rounds:
-        model = fit_boosted_trees(train, replace(params), best, features, label)
+        model = first_rounds(model, best)
     return StoppedFit(model=model, best_round=best, history=history)
 
 
 def importances(model, names: list[str]) -> list[tuple[str, float]]:
     """A fitted tree model's gain importances by feature name (they sum to 1)."""
-    v = model.featureImportances.toArray()
-    return [(n, float(v[i])) for i, n in enumerate(names)]
+    v = model.featureImportances.toArray()  # ends at the last feature that a truncated model uses
+    return [(n, float(v[i]) if i < len(v) else 0.0) for i, n in enumerate(names)]

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def bucketed_rank(df: DataFrame, within: list[str], order: list, buckets: int | None = None) -> DataFrame:
+#: Hash buckets of a global order; a constant, so that orders don't depend on the session.
+RANK_BUCKETS = 1024
+
+
+def bucketed_rank(df: DataFrame, within: list[str], order: list, buckets: int = RANK_BUCKETS) -> DataFrame:
     """0-based rank of each row within ``within`` by ``order``, without a one-task window.
 
     Rows are spread over ``buckets`` hash buckets of the first order key; each
@@ -15,17 +19,15 @@ def bucketed_rank(df: DataFrame, within: list[str], order: list, buckets: int |
     (bucket, order...), a fixed permutation, which is what fold assignment
     needs. Adds ``__rank``.
     """
-    spark = df.sparkSession
-    b = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     first = order[0] if not isinstance(order[0], str) else F.col(order[0])
-    d = df.withColumn("__bucket", F.pmod(F.xxhash64(first), F.lit(b)))
+    d = df.withColumn("__bucket", F.pmod(F.xxhash64(first), F.lit(buckets)))
     w = Window.partitionBy(*within, "__bucket").orderBy(*order)
     local = d.withColumn("__local", F.row_number().over(w) - 1)
     sizes = d.groupBy(*within, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.partitionBy(*within).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0))).drop("__size")
     return (
-        local.join(F.broadcast(offsets), [*within, "__bucket"])
+        local.join(offsets, [*within, "__bucket"])
         .withColumn("__rank", F.col("__offset") + F.col("__local"))
         .drop("__offset", "__local", "__bucket")
     )
@@ -42,6 +44,30 @@ def stratified_folds(df: DataFrame, label: str = "Label", key: str = "Test_id",
     return ranked.withColumn("fold", (F.col("__rank") % k).cast("int")).drop("__h", "__rank")
 
 
+def sitting_folds(rows: DataFrame, label: str = "Label", key: str = "Test_id", k: int = 5, seed: int = 42) -> DataFrame:
+    """``key`` and ``fold`` of every different sitting, so that all copies of one share a fold.
+
+    A sitting counts under its largest label. The folds depend on the ids, labels and seed alone.
+    """
+    sittings = rows.groupBy(key).agg(F.max(label).alias(label))
+    return stratified_folds(sittings, label, key, k, seed).select(key, "fold")
+
+
+def fold_balance(rows: DataFrame, folds: int) -> DataFrame:
+    """Per ``Label`` and ``fold`` (from 1): held-out sittings and rows, training rows, and the label's shares.
+
+    ``balanced`` says whether a label's folds differ by at most one sitting.
+    """
+    held = rows.groupBy("Label", "fold").agg(F.countDistinct("Test_id").alias("sittings"), F.count("*").alias("val_rows"))
+    every = rows.select("Label").distinct().select("Label", F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold"))
+    full = every.join(held, ["Label", "fold"], "left").fillna(0, ["sittings", "val_rows"])
+    label, fold = Window.partitionBy("Label"), Window.partitionBy("fold")
+    full = full.withColumn("train_rows", F.sum("val_rows").over(label) - F.col("val_rows"))
+    share = lambda side: F.try_divide(F.col(side), F.sum(side).over(fold))
+    balanced = F.max("sittings").over(label) - F.min("sittings").over(label) <= 1
+    return full.select("Label", "fold", "sittings", "val_rows", "train_rows", share("val_rows").alias("val_share"), share("train_rows").alias("train_share"), balanced.alias("balanced"))
+
+
 def prune_correlated(df: DataFrame, features: list[str], threshold: float = 0.95) -> DataFrame:
     """Walk ``features`` in order and drop one whose ``|r|`` with any earlier feature exceeds the threshold.
 

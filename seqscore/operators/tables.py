@@ -8,10 +8,12 @@ broadcast joins when AQE sees a small side; no side is broadcast by hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from seqscore.functions.scalars import decode_age
+
 COHORTS = ("A", "B")
 
 # Columns that identify a sitting or carry its label; never model features.
@@ -285,7 +287,7 @@ def sequence_cell_audit(details: DataFrame, columns: list[str]) -> DataFrame:
     integer. One global aggregation (partial per partition), then the single
     result row is unpivoted.
     """
-    plain = r"^[0-9]+(,[0-9]+)*$"
+    bad_part = r"[^0-9,]|^,|,,|,$"
     aggs = []
     for c in columns:
         v = F.col(c)
@@ -293,7 +295,7 @@ def sequence_cell_audit(details: DataFrame, columns: list[str]) -> DataFrame:
             F.count(F.lit(1)).alias(f"{c}__cells"),
             F.count_if(v.isNull()).alias(f"{c}__null"),
             F.count_if(v == "").alias(f"{c}__empty"),
-            F.count_if(v.isNotNull() & (v != "") & ~v.rlike(plain)).alias(f"{c}__bad"),
+            F.count_if(v.isNotNull() & (v != "") & v.rlike(bad_part)).alias(f"{c}__bad"),
         ]
     wide = details.agg(*aggs)
     rows = F.explode(
@@ -311,3 +313,9 @@ def sequence_cell_audit(details: DataFrame, columns: list[str]) -> DataFrame:
         )
     )
     return wide.select(rows.alias("r")).select("r.*")
+
+
+def age_group(age: Column) -> Column:
+    """``20s``, ``30s``, ``40s``, ``50plus`` or ``unknown`` for an age band's text."""
+    years = decode_age(age)
+    return F.when(years < 30, "20s").when(years < 40, "30s").when(years < 50, "40s").when(years >= 50, "50plus").otherwise("unknown")

@@ -1,154 +1,145 @@
 """Reports that train or apply the boosted-tree models.
 
-Training is the expensive step, so a process trains once per table folder and
-reuses the result (bundles are written to the shared work folder). Every
-report still derives from the given tables: the models are fitted on the
-training tables and applied to the exam tables.
+Training is the expensive step, so a session trains a cohort once for the
+present files of its tables and reuses the result; after any change to them it
+trains again. Reports on one cohort or one step train no more than that.
 """
 
 from __future__ import annotations
 
-import glob
-import hashlib
-import logging
-import os
-import uuid
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqscore.operators import models, selection, tables
+from seqscore.operators import metrics, models, selection, tables
 from seqscore.operators.features import features_a as build_features_a
 from seqscore.plans import scoring, training
-from seqscore.plans.workspace import cut_lineage, folder_key, lasting_dir, work_dir
-from seqscore.sources.bundle import Bundle, load_bundle, save_bundle
-from seqscore.sources.tables import balanced, path_exists, read_details, read_roster, read_table
+from seqscore.plans.workspace import cut_lineage, fresh_dir
+from seqscore.sources.bundle import load_bundle, save_bundle
+from seqscore.sources.tables import balanced, read_details, read_roster, read_table, table_version
 
-log = logging.getLogger(__name__)
+CONFIG = training.TrainingConfig()
+_DONE: dict = {}
 
-_TRAINED: dict = {}
-_HOLDOUT: dict = {}
 
+def _once(spark: SparkSession, step: str, root: str, names: list[str], make):
+    """The result of ``make`` for this session and the present state of the named tables."""
+    version = table_version(spark, *(f"{root}/{n}.parquet" for n in names))
+    key = (spark.sparkContext.applicationId, step, version)
+    if key not in _DONE:
+        _DONE[key] = make()
+    return _DONE[key]
 
-def _key(spark: SparkSession, root: str) -> tuple:
-    return (spark.sparkContext.applicationId, root)
 
+def _labelled(spark: SparkSession, root: str, cohort: str) -> DataFrame:
+    """The feature table of a cohort's training roster rows."""
+    roster = read_roster(spark, f"{root}/train_roster.parquet", training=True)
+    details = balanced(read_details(spark, f"{root}/train_{cohort.lower()}.parquet", cohort))
+    return training.labelled_features(roster, details, cohort)
 
-def _code_version() -> str:
-    """A digest of this package's source, so a stored run is reused only by the code that made it."""
-    base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha1()
-    for path in sorted(glob.glob(os.path.join(base, "**", "*.py"), recursive=True)):
-        h.update(open(path, "rb").read())
-    return h.hexdigest()[:12]
 
+def _training_tables(cohort: str) -> list[str]:
+    return ["train_roster", f"train_{cohort.lower()}"]
 
-def _read_marker(spark: SparkSession, marker: str) -> str | None:
-    if not path_exists(spark, marker):
-        return None
-    rows = spark.read.text(marker).collect()
-    return rows[0][0] if rows else None
 
+def _prepared(spark: SparkSession, root: str, cohort: str) -> training.Prepared:
+    make = lambda: training.select_features(spark, _labelled(spark, root, cohort), cohort, CONFIG)
+    return _once(spark, f"features {cohort}", root, _training_tables(cohort), make)
 
-def trained(spark: SparkSession, root: str) -> training.TrainingResult:
-    """The training job's result for the tables under ``root``.
 
-    A finished run is stored in the shared lasting folder, keyed by the table
-    folder and the code version, and published by a marker written last; later
-    processes load it instead of training again. Each run writes its own
-    subfolder, so concurrent runs never overwrite each other.
-    """
-    key = _key(spark, root)
-    if key in _TRAINED:
-        return _TRAINED[key]
-    store = lasting_dir(spark, f"training/{folder_key(root)}-{_code_version()}")
-    marker = f"{store}/ready"
-    done = _read_marker(spark, marker)
-    if done is not None:
-        _TRAINED[key] = training.load_result(spark, done)
-        return _TRAINED[key]
-    roster, details = _labelled_inputs(spark, root)
-    out = f"{store}/run-{uuid.uuid4().hex[:12]}"
-    result = training.training_job(spark, roster, details, out)
-    training.save_result(result)
-    try:
-        spark.createDataFrame([(out,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
-    except Exception:
-        # Another process published its run first; this run stays valid for this process.
-        log.info("training run %s finished after another one was published", out)
-    _TRAINED[key] = result
-    return result
+def cohort_result(spark: SparkSession, root: str, cohort: str) -> training.CohortResult:
+    """One cohort, cross-validated, calibrated and written as a bundle."""
+
+    def make() -> training.CohortResult:
+        result = training.train_cohort(spark, None, cohort, CONFIG, _prepared(spark, root, cohort))
+        result.bundle_path = fresh_dir(spark, f"bundle-{cohort}")
+        save_bundle(spark, result.bundle, result.bundle_path)
+        return result
+
+    return _once(spark, f"cohort {cohort}", root, _training_tables(cohort), make)
+
+
+def _trained(spark: SparkSession, root: str) -> training.TrainingResult:
+    """The whole training job on the tables under ``root``."""
+
+    def make() -> training.TrainingResult:
+        prepared = lambda cohort: cohort_result(spark, root, cohort)
+        return training.finish(spark, training.side_by_side(prepared, ["A", "B"]), fresh_dir(spark, "training"))
+
+    return _once(spark, "training", root, ["train_roster", "train_a", "train_b"], make)
+
+
+def _both(spark: SparkSession, root: str, part: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, (getattr(r, part) for r in _trained(spark, root).cohorts.values()))
 
 
 def training_job(spark: SparkSession, root: str) -> DataFrame:
     """Per cohort and stage (fold_1..fold_5, oof, ensemble, calibrated): auc, brier, ece, combined."""
-    return trained(spark, root).metrics
+    return _trained(spark, root).metrics
 
 
 def fold_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean and sample std of each validation metric across the five folds, per cohort."""
-    return training.fold_summary(trained(spark, root))
+    return training.fold_summary(_trained(spark, root))
 
 
 def top_k_folds(spark: SparkSession, root: str) -> DataFrame:
     """The three folds with the lowest combined score per cohort (the ensemble members)."""
-    res = trained(spark, root)
-    folds = None
-    for r in res.cohorts.values():
-        folds = r.fold_metrics if folds is None else folds.unionByName(r.fold_metrics)
-    return selection.top_k_folds(folds, 3, groups=["cohort"])
+    return selection.top_k_folds(_both(spark, root, "fold_metrics"), 3, groups=["cohort"])
 
 
 def importance_report(spark: SparkSession, root: str) -> DataFrame:
     """Top fifteen features per cohort by mean normalised gain across ensemble members."""
-    res = trained(spark, root)
-    out = None
-    for r in res.cohorts.values():
-        out = r.importances if out is None else out.unionByName(r.importances)
-    return out
+    return _both(spark, root, "importances")
+
+
+def fold_assignment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort, label and fold: held-out sittings and rows, training rows and the label's share of either side."""
+    parts = []
+    for cohort in ("A", "B"):
+        roster = read_roster(spark, f"{root}/train_roster.parquet", training=True)
+        details = read_details(spark, f"{root}/train_{cohort.lower()}.parquet", cohort).select("Test_id")
+        rows = tables.split_cohort(roster, cohort).select("Test_id", "Label").join(details, "Test_id", "left")
+        folded = training.with_folds(rows, CONFIG, label="Label").withColumn("fold", F.col("fold") + 1)
+        parts.append(selection.fold_balance(folded, CONFIG.folds).select(F.lit(cohort).alias("cohort"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def oof_scores(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold score of every cohort A labelled row (fold 0..4)."""
-    oof = trained(spark, root).cohorts["A"].oof
+    oof = cohort_result(spark, root, "A").oof
     return oof.select("Test_id", (F.col("fold") - 1).cast("int").alias("fold"), F.col("label").cast("int").alias("Label"), "score")
 
 
+def quality_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold quality of the risk models per cohort and age group."""
+    parts = []
+    for cohort, result in _trained(spark, root).cohorts.items():
+        ages = read_details(spark, f"{root}/train_{cohort.lower()}.parquet", cohort).groupBy("Test_id").agg(F.max("Age").alias("Age"))
+        aged = result.oof.join(ages, "Test_id", "left").withColumn("age_group", tables.age_group(F.col("Age")))
+        sizes = aged.groupBy("age_group").agg(F.count("*").alias("rows"), F.sum("label").cast("long").alias("positives"), F.avg("score").alias("mean_score"))
+        quality = metrics.combined_score(aged, "score", "label", groups=["age_group"]).select("age_group", "auc", "brier", "ece", "combined")
+        parts.append(sizes.join(quality, "age_group").select(F.lit(cohort).alias("cohort"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def select_by_importance(spark: SparkSession, root: str) -> DataFrame:
     """Cohort A features after correlation pruning, with gain share, rank and whether they are kept."""
-    return trained(spark, root).cohorts["A"].selection
-
-
-def _holdout(spark: SparkSession, root: str):
-    """Cohort A: folds 0-3 train, fold 4 validates; early-stopped fit (shared by two reports)."""
-    key = _key(spark, root)
-    if key not in _HOLDOUT:
-        roster, details = _labelled_inputs(spark, root)
-        feats = training.labelled_features(roster, details["A"], "A")
-        names = tables.numeric_feature_columns(feats)
-        matrix = training.feature_matrix(feats, names)
-        folded = cut_lineage(selection.stratified_folds(matrix, "label", "Test_id", k=5, seed=42))
-        train = folded.filter(F.col("fold") < 4)
-        val = folded.filter(F.col("fold") == 4)
-        store = lasting_dir(spark, f"holdout/{folder_key(root)}-{_code_version()}")
-        done = _read_marker(spark, f"{store}/ready")
-        if done is not None:
-            history = [(int(r["round"]), r["val_auc"]) for r in spark.read.parquet(f"{done}/history").orderBy("round").collect()]
-            best = [r for r, _ in history if r == int(spark.read.text(f"{done}/best").first()[0])][0]
-            fit = models.StoppedFit(model=GBTClassificationModel.load(f"{done}/model"), best_round=best, history=history)
-        else:
-            fit = models.fit_with_early_stopping(train, val, models.PRESETS["A"])
-            out = f"{store}/run-{uuid.uuid4().hex[:12]}"
-            fit.model.write().save(f"{out}/model")
-            spark.createDataFrame(fit.history, "round int, val_auc double").write.mode("errorifexists").parquet(f"{out}/history")
-            spark.createDataFrame([(str(fit.best_round),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{out}/best")
-            try:
-                spark.createDataFrame([(out,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{store}/ready")
-            except Exception:
-                log.info("hold-out fit %s finished after another one was published", out)
-        _HOLDOUT[key] = (fit, val)
-    return _HOLDOUT[key]
+    return _prepared(spark, root, "A").selection
+
+
+def _holdout(spark: SparkSession, root: str) -> tuple[models.StoppedFit, DataFrame]:
+    """Cohort A: an early-stopped fit on folds 0 to 3, and the rows of fold 4 that validated it."""
+
+    def make() -> tuple[models.StoppedFit, DataFrame]:
+        feats = _labelled(spark, root, "A")
+        matrix = training.feature_matrix(feats, tables.numeric_feature_columns(feats))
+        folded = cut_lineage(training.with_folds(matrix, CONFIG))
+        held_out = folded.filter(F.col("fold") == 4)
+        return models.fit_with_early_stopping(folded.filter(F.col("fold") < 4), held_out, models.PRESETS["A"]), held_out
+
+    return _once(spark, "holdout", root, _training_tables("A"), make)
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
@@ -165,62 +156,40 @@ def early_stopping(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, val_auc double, best boolean")
 
 
-def _labelled_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    """The training roster and detail tables, read with their declared schemas."""
-    roster = read_roster(spark, f"{root}/train_roster.parquet", training=True)
-    details = {c: balanced(read_details(spark, f"{root}/train_{c.lower()}.parquet", c)) for c in ("A", "B")}
-    return roster, details
-
-
-def _exam(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    """The exam roster and detail tables with declared schemas; an absent detail file is an empty table."""
-    roster = read_roster(spark, f"{root}/exam_roster.parquet", training=False)
-    details = {
-        c: balanced(read_details(spark, f"{root}/exam_{c.lower()}.parquet", c, required=False)) for c in ("A", "B")
-    }
-    return roster, details
+def _scored_exam(spark: SparkSession, root: str) -> scoring.ScoringResult:
+    def make() -> scoring.ScoringResult:
+        bundles = {c: load_bundle(spark, cohort_result(spark, root, c).bundle_path, c) for c in ("A", "B")}
+        roster = read_roster(spark, f"{root}/exam_roster.parquet", training=False)
+        details = {c: balanced(read_details(spark, f"{root}/exam_{c.lower()}.parquet", c, required=False)) for c in ("A", "B")}
+        return scoring.scoring_job(spark, roster, details, bundles, output=fresh_dir(spark, "scores"))
 
-
-def scored_exam(spark: SparkSession, root: str) -> scoring.ScoringResult:
-    key = ("scored",) + _key(spark, root)
-    if key not in _TRAINED:
-        res = trained(spark, root)
-        bundles = {c: load_bundle(spark, res.bundle_path(c), c) for c in ("A", "B")}
-        roster, details = _exam(spark, root)
-        out = work_dir(spark, f"scores/{folder_key(root)}")
-        _TRAINED[key] = scoring.scoring_job(spark, roster, details, bundles, output=out)
-    return _TRAINED[key]
+    return _once(spark, "scores", root, ["train_roster", "train_a", "train_b", "exam_roster", "exam_a", "exam_b"], make)
 
 
 def scoring_job(spark: SparkSession, root: str) -> DataFrame:
     """One validated risk probability per exam roster sitting, from the trained bundles."""
-    return scored_exam(spark, root).scores
+    return _scored_exam(spark, root).scores
 
 
 def score_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, both stds, min and max of the exam scores per cohort and overall."""
-    return scored_exam(spark, root).summary
+    return _scored_exam(spark, root).summary
 
 
 def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Exam A scores from the in-memory cohort A bundle and from the same bundle saved and loaded."""
-    res = trained(spark, root)
-    bundle: Bundle = res.cohorts["A"].bundle
-    path = work_dir(spark, f"roundtrip/{folder_key(root)}/{uuid.uuid4().hex[:8]}/bundle_A")
-    save_bundle(spark, bundle, path)
-    loaded = load_bundle(spark, path, "A")
+    trained = cohort_result(spark, root, "A")
+    loaded = load_bundle(spark, trained.bundle_path, "A")
     exam = balanced(read_table(spark, root, "exam_a"))
-    before = scoring.score_cohort(exam, "A", bundle).withColumnRenamed("Label", "before")
+    before = scoring.score_cohort(exam, "A", trained.bundle).withColumnRenamed("Label", "before")
     after = scoring.score_cohort(exam, "A", loaded).withColumnRenamed("Label", "after")
     return before.join(after, "Test_id")
 
 
-def align_features(spark: SparkSession, root: str) -> DataFrame:
-    """Exam A feature table aligned to the cohort A bundle's ordered feature list."""
-    names = trained(spark, root).cohorts["A"].bundle.features
+def align_features(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Exam A feature table aligned to a model's ordered feature list; all numeric features without one."""
     feats = build_features_a(balanced(read_table(spark, root, "exam_a")))
-    return tables.align_features(feats, names)
-
+    return tables.align_features(feats, names or tables.numeric_feature_columns(feats))
 
 
 def oversample_minority(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,10 @@ driver, only models, per-round AUCs and metric rows do.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation
@@ -66,6 +68,7 @@ class CohortResult:
     importances: DataFrame
     histories: dict
     selection: DataFrame
+    bundle_path: str | None = None
 
 
 def labelled_features(roster: DataFrame, details: DataFrame, cohort: str) -> DataFrame:
@@ -106,21 +109,39 @@ def project(matrix: DataFrame, names: list[str], keep_names: list[str]) -> DataF
     return matrix.withColumn("features", array_to_vector(F.array(*[arr[i] for i in idx])))
 
 
-def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: TrainingConfig) -> CohortResult:
-    params = config.params[cohort]
-    all_names = tables.numeric_feature_columns(feats)
-    matrix = cut_lineage(feature_matrix(feats, all_names))
+@dataclass
+class Prepared:
+    """A cohort's stored matrix and the features that its models use."""
+
+    matrix: DataFrame
+    names: list[str]
+    selected: list[str]
+    selection: DataFrame
 
-    pruned = prune_by_correlation(matrix, all_names, config.corr_threshold)
-    m_pruned = project(matrix, all_names, pruned)
-    probe = models.fit_boosted_trees(m_pruned, params, params.selection_rounds)
+
+def select_features(spark: SparkSession, feats: DataFrame, cohort: str, config: TrainingConfig) -> Prepared:
+    """Store the feature matrix, prune correlated features and keep those that carry one fit's gain."""
+    params = config.params[cohort]
+    names = tables.numeric_feature_columns(feats)
+    matrix = cut_lineage(feature_matrix(feats, names))
+    pruned = prune_by_correlation(matrix, names, config.corr_threshold)
+    probe = models.fit_boosted_trees(models.bounded(project(matrix, names, pruned), params.fit_rows), params, params.selection_rounds)
     imp = spark.createDataFrame(models.importances(probe, pruned), "feature string, importance double")
-    sel_table = cut_lineage(selection.select_by_importance(imp, share=config.importance_share, feature_order=pruned))
-    chosen_set = {r[0] for r in sel_table.filter("kept").select("feature").collect()}
-    selected = [n for n in pruned if n in chosen_set]
-    data = cut_lineage(
-        selection.stratified_folds(project(matrix, all_names, selected), label="label", key="Test_id", k=config.folds, seed=config.seed)
-    )
+    chosen = cut_lineage(selection.select_by_importance(imp, share=config.importance_share, feature_order=pruned))
+    kept = {r[0] for r in chosen.filter("kept").select("feature").collect()}
+    return Prepared(matrix, names, [n for n in pruned if n in kept], chosen)
+
+
+def with_folds(rows: DataFrame, config: TrainingConfig, label: str = "label") -> DataFrame:
+    """Add each row's ``fold``; copies of a sitting share one."""
+    return rows.join(selection.sitting_folds(rows, label, "Test_id", config.folds, config.seed), "Test_id")
+
+
+def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: TrainingConfig, prepared: Prepared | None = None) -> CohortResult:
+    params = config.params[cohort]
+    prepared = prepared or select_features(spark, feats, cohort, config)
+    selected, sel_table = prepared.selected, prepared.selection
+    data = cut_lineage(with_folds(project(prepared.matrix, prepared.names, selected), config))
 
     def fit_fold(k: int) -> models.StoppedFit:
         train = data.filter(F.col("fold") != k)
@@ -200,7 +221,7 @@ class TrainingResult:
     out_dir: str
 
     def bundle_path(self, cohort: str) -> str:
-        return f"{self.out_dir}/bundle_{cohort}"
+        return self.cohorts[cohort].bundle_path
 
 
 def training_job(
@@ -213,32 +234,31 @@ def training_job(
     """Train every cohort, write bundles and importances, return per-stage metrics."""
     config = config or TrainingConfig()
 
-    def run(item):
-        cohort, details = item
-        feats = labelled_features(roster, details, cohort)
-        res = train_cohort(spark, feats, cohort, config)
-        save_bundle(spark, res.bundle, f"{out_dir}/bundle_{cohort}")
-        return cohort, res
-
-    # Cohorts share nothing but the roster, so they train side by side.
-    with ThreadPoolExecutor(max_workers=max(1, len(details_by_cohort))) as pool:
-        results = dict(pool.map(run, details_by_cohort.items()))
-    imps = None
-    stage = None
-    for res in results.values():
-        imps = res.importances if imps is None else imps.unionByName(res.importances)
-        stage = res.stage_metrics if stage is None else stage.unionByName(res.stage_metrics)
-    write_importances(imps, f"{out_dir}/importances")
-    folds = None
-    for res in results.values():
-        folds = res.fold_metrics if folds is None else folds.unionByName(res.fold_metrics)
-    for row in metrics.fold_summary(folds, ["auc", "brier", "ece", "combined"], ["cohort"]).collect():
+    def run(cohort: str) -> CohortResult:
+        result = train_cohort(spark, labelled_features(roster, details_by_cohort[cohort], cohort), cohort, config)
+        result.bundle_path = f"{out_dir}/bundle_{cohort}"
+        save_bundle(spark, result.bundle, result.bundle_path)
+        return result
+
+    return finish(spark, side_by_side(run, list(details_by_cohort)), out_dir)
+
+
+def side_by_side(run: Callable[[str], CohortResult], cohorts: list[str]) -> dict[str, CohortResult]:
+    """Train cohorts at once; they share nothing but the roster."""
+    with ThreadPoolExecutor(max_workers=max(1, len(cohorts))) as pool:
+        return dict(zip(cohorts, pool.map(run, cohorts)))
+
+
+def finish(spark: SparkSession, results: dict[str, CohortResult], out_dir: str) -> TrainingResult:
+    """Write the importances, log the fold statistics and gather the metrics of trained cohorts."""
+    together = lambda part: reduce(DataFrame.unionByName, (getattr(r, part) for r in results.values()))
+    write_importances(together("importances"), f"{out_dir}/importances")
+    for row in metrics.fold_summary(together("fold_metrics"), ["auc", "brier", "ece", "combined"], ["cohort"]).collect():
         log.info("cohort %s %s across folds: mean=%s std=%s", row["cohort"], row["metric"], row["mean"], row["std"])
-    stage_rows = stage.collect()
-    metrics_df = spark.createDataFrame(
-        [tuple(r) for r in stage_rows], "cohort string, stage string, auc double, brier double, ece double, combined double"
+    stages = spark.createDataFrame(
+        [tuple(r) for r in together("stage_metrics").collect()], "cohort string, stage string, auc double, brier double, ece double, combined double"
     )
-    return TrainingResult(cohorts=results, metrics=metrics_df, out_dir=out_dir)
+    return TrainingResult(cohorts=results, metrics=stages, out_dir=out_dir)
 
 
 def fold_summary(result: TrainingResult) -> DataFrame:
@@ -247,34 +267,3 @@ def fold_summary(result: TrainingResult) -> DataFrame:
     for res in result.cohorts.values():
         folds = res.fold_metrics if folds is None else folds.unionByName(res.fold_metrics)
     return metrics.fold_summary(folds, ["auc", "brier", "ece", "combined"], ["cohort"])
-
-
-# ---------------------------------------------------------------------------
-# Storing and reloading a finished training run
-# ---------------------------------------------------------------------------
-
-_TABLES = ("stage_metrics", "fold_metrics", "oof", "importances", "selection")
-
-
-def save_result(result: TrainingResult) -> None:
-    """Write each cohort's metric, score and selection tables beside its bundle (under ``out_dir``)."""
-    for cohort, res in result.cohorts.items():
-        for name in _TABLES:
-            getattr(res, name).write.mode("errorifexists").parquet(f"{result.out_dir}/tables/{name}_{cohort}")
-    result.metrics.write.mode("errorifexists").parquet(f"{result.out_dir}/tables/metrics")
-
-
-def load_result(spark: SparkSession, out_dir: str, cohorts: tuple[str, ...] = ("A", "B")) -> TrainingResult:
-    """A training run written by :func:`training_job` and :func:`save_result`."""
-    from seqscore.sources.bundle import load_bundle
-
-    loaded = {}
-    for cohort in cohorts:
-        parts = {name: spark.read.parquet(f"{out_dir}/tables/{name}_{cohort}") for name in _TABLES}
-        loaded[cohort] = CohortResult(
-            cohort=cohort,
-            bundle=load_bundle(spark, f"{out_dir}/bundle_{cohort}", cohort),
-            histories={},
-            **parts,
-        )
-    return TrainingResult(cohorts=loaded, metrics=spark.read.parquet(f"{out_dir}/tables/metrics"), out_dir=out_dir)

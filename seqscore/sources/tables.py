@@ -7,6 +7,7 @@ headed CSV are both accepted; CSV sequence cells are quoted text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of the files under ``paths``: another one after any change."""
+    jvm = spark.sparkContext._jvm
+    seen = hashlib.sha1()
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            seen.update(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}\n".encode())
+    return seen.hexdigest()[:16]
+
+
 def write_scores(scores: DataFrame, path: str, order_col: str = "line_no", single_file: bool = False) -> None:
     """Write ``Test_id,Label`` as headed CSV in ``order_col`` order.
 
