@@ -160,6 +160,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     sown = stored(different.mapInPandas(find_seeds, f"seed long, doc_id {id_type}, at int"), "seeds")
     place = F.struct("doc_id", "at")
     shared = sown.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id <> last.doc_id")
+    shared = stored(shared, "shared-seeds")  # so that the join shuffles anew and can split a very common seed
     ends = F.explode(F.when(F.col("first.doc_id") == F.col("doc_id"), F.array("last")).when(F.col("last.doc_id") == F.col("doc_id"), F.array("first")).otherwise(F.array("first", "last")))
     matches = sown.join(shared, "seed").select("doc_id", "at", ends.alias("other")).select("doc_id", F.col("other.doc_id").alias("other_id"), F.struct("at", F.col("other.at").alias("other_at")).alias("match"))
     pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_list("match").alias("matches")).where(F.size("matches") > 1)
