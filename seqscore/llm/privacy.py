@@ -179,6 +179,7 @@ class SpanTagger:
                     tags[start, k] -= 1
         mean = {name: np.zeros_like(v) for name, v in self.weights.items()}
         square, step, rng = {name: np.zeros_like(v) for name, v in self.weights.items()}, 0, np.random.default_rng(3)
+        epochs = max(epochs, 300 // -(-len(examples) // batch))  # small sets take more rounds
         for epoch in range(epochs):
             order = rng.permutation(len(examples))
             for at in range(0, len(order), batch):
@@ -280,7 +281,8 @@ def train_tagger(docs: DataFrame, text_col: str = "text", examples: int = 3000,
                 spans, past = pattern_spans(text), -1
                 for m in SUSPECT.finditer(text):
                     if m.start() >= past:
-                        start = max(0, m.start() - (m.start() * 7919) % (window // 2))
+                        start = max(0, m.start() - (m.start() * 7919 + len(text) * 31) % (window // 2))
+                        start = min([start, *(a for _, a, b in spans if a < start < b)])  # a cut span would teach a wrong start
                         past = start + window
                         inside = [f"{kind}:{a - start}:{b - start}" for kind, a, b in spans if start <= a < past]
                         rows.append((text[start:past], ",".join(inside)))
