@@ -32,7 +32,7 @@ class BoostParams:
 
     ``max_rounds`` caps the rounds tried, ``patience`` is the number of rounds
     without a better validation AUC after which training stops, and
-    ``first_rounds`` is the size of the first fit (doubled until the patience
+    ``first_rounds`` is the size of the first fit (a larger one follows until the patience
     rule fires or the cap is reached). Trees are fitted on ``fit_rows`` labelled
     rows at most; validation and scoring cover all rows.
     """
@@ -40,20 +40,20 @@ class BoostParams:
     max_rounds: int = 2000
     patience: int = 50
     first_rounds: int = 100
-    step_size: float = 0.03
+    step_size: float = 0.3
     max_depth: int = 2
     min_instances: int = 20
     subsample: float = 0.85
     feature_subset: str = "0.85"
     pos_weight: float = 6.0
     seed: int = 42
-    selection_rounds: int = 40
+    selection_rounds: int = 20
     fit_rows: int = 200_000
 
 
 PRESETS = {
-    "A": BoostParams(first_rounds=80),
-    "B": BoostParams(first_rounds=130, patience=100, step_size=0.025, subsample=0.9, feature_subset="0.9", pos_weight=8.0),
+    "A": BoostParams(),
+    "B": BoostParams(first_rounds=130, patience=100, subsample=0.9, feature_subset="0.9", pos_weight=8.0),
 }
 
 
@@ -224,7 +224,7 @@ def fit_with_early_stopping(
         if stop is not None or rounds >= params.max_rounds:
             history = [a for a in aucs if stop is None or a[0] <= stop]
             break
-        rounds = min(params.max_rounds, rounds * 2)
+        rounds = min(params.max_rounds, max(best + params.patience * 3 // 2, rounds * 3 // 2))
     if best != rounds:
         model = first_rounds(model, best)
     return StoppedFit(model=model, best_round=best, history=history)

@@ -7,6 +7,7 @@ trains again. Reports on one cohort or one step train no more than that.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from seqscore.sources.bundle import load_bundle, save_bundle
 from seqscore.sources.tables import balanced, read_details, read_roster, read_table, table_version
 
 CONFIG = training.TrainingConfig()
+#: The single hold-out fit learns in small steps, to show the validation AUC round by round.
+SLOW_STEPS = replace(models.PRESETS["A"], step_size=0.03)
 _DONE: dict = {}
 
 
@@ -137,7 +140,7 @@ def _holdout(spark: SparkSession, root: str) -> tuple[models.StoppedFit, DataFra
         matrix = training.feature_matrix(feats, tables.numeric_feature_columns(feats))
         folded = cut_lineage(training.with_folds(matrix, CONFIG))
         held_out = folded.filter(F.col("fold") == 4)
-        return models.fit_with_early_stopping(folded.filter(F.col("fold") < 4), held_out, models.PRESETS["A"]), held_out
+        return models.fit_with_early_stopping(folded.filter(F.col("fold") < 4), held_out, SLOW_STEPS), held_out
 
     return _once(spark, "holdout", root, _training_tables("A"), make)
 

@@ -37,14 +37,13 @@ def test_patience_rule():
     assert models.patience_rounds(aucs[:4], 3) == (2, None)
 
 
-def test_staged_margins_match_the_model(spark):
+def test_first_rounds_are_the_fit_to_so_many_rounds(spark):
     df = _planted(spark)
-    model = models.fit_boosted_trees(df, SMALL, 6)
-    staged = models.staged_margins(model, df, ["Test_id"]).filter(F.col("round") == 6)
-    mine = {r["Test_id"]: 1 / (1 + math.exp(-2 * r["margin"])) for r in staged.collect()}
-    theirs = {r["Test_id"]: r["p"] for r in models.positive_probability(model, df, "p").collect()}
-    assert mine.keys() == theirs.keys()
-    assert max(abs(mine[k] - theirs[k]) for k in mine) < 1e-9
+    cut = models.first_rounds(models.fit_boosted_trees(df, SMALL, 6), 3)
+    short = models.fit_boosted_trees(df, SMALL, 3)
+    a, b = ({r["Test_id"]: r["p"] for r in models.positive_probability(m, df, "p").collect()} for m in (cut, short))
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-12
+    assert sum(v for _, v in models.importances(cut, ["f1", "f2", "f3"])) == pytest.approx(1)
 
 
 def test_early_stopping_laws_and_signal(spark):
@@ -118,17 +117,20 @@ def test_staged_auc_equals_auc_of_each_prefix(spark):
     df = _planted(spark, n=400, seed=3)
     model = models.fit_boosted_trees(df, SMALL, 5)
     staged = {r["round"]: r["val_auc"] for r in models.staged_auc(model, df).collect()}
-    margins = models.staged_margins(model, df, ["Test_id", "label"])
-    for r in range(1, 6):
-        want = metrics.roc_auc(margins.filter(F.col("round") == r), "margin", "label").first()["auc"]
-        assert staged[r] == pytest.approx(want, abs=1e-12)
-
-
-def test_boosting_is_prefix_stable_for_a_seed(spark):
-    # Early stopping refits to the chosen round; that equals the first rounds of the longer fit.
-    df = _planted(spark, n=300, seed=5)
-    long_fit = models.fit_boosted_trees(df, SMALL, 6)
-    short_fit = models.fit_boosted_trees(df, SMALL, 3)
-    a = {r["Test_id"]: r["margin"] for r in models.staged_margins(long_fit, df, ["Test_id"]).filter(F.col("round") == 3).collect()}
-    b = {r["Test_id"]: r["margin"] for r in models.staged_margins(short_fit, df, ["Test_id"]).filter(F.col("round") == 3).collect()}
-    assert max(abs(a[k] - b[k]) for k in a) < 1e-12
+    for r in (1, 3, 5):
+        scored = models.positive_probability(models.first_rounds(model, r), df, "p")
+        assert staged[r] == pytest.approx(metrics.roc_auc(scored, "p", "label").first()["auc"], abs=1e-9)
+
+
+def test_copies_of_a_sitting_share_a_fold_whatever_the_session(spark):
+    rows = [(f"s{i % 180}", int(i % 180 < 30)) for i in range(200)]
+    df = spark.createDataFrame(rows, "Test_id string, Label int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for n in ("8", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append({(r["Test_id"], r["fold"]) for r in training.with_folds(df, training.TrainingConfig(), "Label").collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) == 180

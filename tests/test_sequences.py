@@ -167,3 +167,13 @@ def test_profile_sizes(cohort, count):
     spec = P.PROFILE_A if cohort == "A" else P.PROFILE_B
     assert len(spec.outputs) == count
     assert len({n for n, _ in spec.outputs}) == count
+
+
+def test_long_cells_are_read_whole(spark):
+    from seqscore.operators.tables import sequence_cell_audit
+
+    sizes = [1_000, 50_000]
+    df = spark.createDataFrame([(n, ",".join(["512"] * (n - 1) + ["x" if n == 1_000 else "13.5"])) for n in sizes], "n int, cell string")
+    read = {r["n"]: r["a"] for r in df.select("n", Q.numbers("cell").alias("a")).collect()}
+    assert read[1_000] == [512.0] * 999 and read[50_000] == [512.0] * 49_999 + [13.5]
+    assert sequence_cell_audit(df, ["cell"]).first()["bad_cells"] == 2
