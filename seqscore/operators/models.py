@@ -39,15 +39,15 @@ class BoostParams:
 
     max_rounds: int = 2000
     patience: int = 50
-    first_rounds: int = 100
-    step_size: float = 0.3
+    first_rounds: int = 80
+    step_size: float = 0.5
     max_depth: int = 2
     min_instances: int = 20
     subsample: float = 0.85
     feature_subset: str = "0.85"
     pos_weight: float = 6.0
     seed: int = 42
-    selection_rounds: int = 20
+    selection_rounds: int = 30
     fit_rows: int = 200_000
 
 
