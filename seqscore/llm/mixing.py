@@ -5,6 +5,9 @@ by its weight, and its repetition rate is target / size. A document is taken
 ``floor(rate)`` times plus one more time with the probability of the fraction,
 drawn from a hash of its id and a seed, so a rerun takes the same copies.
 
+A few long documents can carry a source far from its target. So the extra copies
+are tried with several seeds, and each source keeps the one that comes nearest.
+
 A source can be repeated ``max_rate`` times at most. What its weight would give
 it beyond that goes to the other sources by their weights. The final targets
 are ``min(max_rate * size, level * weight)`` for one common ``level``, which
@@ -20,6 +23,8 @@ from seqscore.plans.workspace import stored
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Seeds that are tried for each source.
+TRIED_SEEDS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -51,6 +56,24 @@ def source_targets(sizes: DataFrame, weights: list[float], max_rate: float = 3.0
     return levels.withColumn("target", target).withColumn("rate", rate).select("source", "source_size", "target", "rate")
 
 
+def _one_more(doc_id: Column, seed: Column, rate: Column) -> Column:
+    """Whether a document is taken once more than ``floor(rate)`` times."""
+    draw = F.pmod(F.xxhash64(seed, doc_id.cast("string")), F.lit(1 << 53)) / float(1 << 53)
+    return draw < rate - F.floor(rate)
+
+
+def source_rates(sizes: DataFrame, weights: list[float], max_rate: float = 3.0, seed: int = 0) -> DataFrame:
+    """``of_source, source_size, target, rate, seed`` of each source, from rows of ``doc_id, source, size``."""
+    targets = stored(source_targets(sizes, weights, max_rate), "source-targets").withColumnRenamed("source", "of_source")
+    same = F.col("source").eqNullSafe(F.col("of_source"))
+    seeds = range(seed * TRIED_SEEDS, (seed + 1) * TRIED_SEEDS)
+    extra = [F.sum(F.when(_one_more(F.col("doc_id"), F.lit(s), F.col("rate")), F.col("size")).otherwise(0)).alias(f"extra_{s}") for s in seeds]
+    tried = sizes.join(targets, same).groupBy("of_source", "source_size", "target", "rate").agg(*extra)
+    missing = F.col("target") - F.floor("rate") * F.col("source_size")
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"extra_{s}") - missing).alias("off"), F.lit(s).alias("seed")) for s in seeds]))
+    return stored(tried.select("of_source", "source_size", "target", "rate", nearest["seed"].alias("seed")), "source-rates")
+
+
 def copies(docs: DataFrame, weights: list[float], max_rate: float = 3.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
@@ -58,13 +81,14 @@ def copies(docs: DataFrame, weights: list[float], max_rate: float = 3.0, seed: i
     a source of its own, repeated ids draw alike, and an empty table gives no
     rows. Columns beside the three named ones are ignored.
     """
-    sizes = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    sizes = stored(sizes, "document-sizes")
-    targets = stored(source_targets(sizes, weights, max_rate), "source-targets").withColumnRenamed("source", "of_source")
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")), F.lit(1 << 53)) / float(1 << 53)
-    whole = F.floor("rate")
-    taken = (whole + F.when(draw < F.col("rate") - whole, 1).otherwise(0)).cast("int")
-    return sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select("doc_id", "source", "size", "source_size", "target", taken.alias("copies"))
+    sizes = stored(_sizes(docs, id_col, text_col, source_col), "document-sizes")
+    rates = source_rates(sizes, weights, max_rate, seed)
+    taken = F.floor("rate").cast("int") + _one_more(F.col("doc_id"), F.col("seed"), F.col("rate")).cast("int")
+    return sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source"))).select("doc_id", "source", "size", "source_size", "target", taken.alias("copies"))
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
 
 
 def mix(docs: DataFrame, weights: list[float], max_rate: float = 3.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -72,9 +96,8 @@ def mix(docs: DataFrame, weights: list[float], max_rate: float = 3.0, seed: int
 
     Documents without words follow their source's rate; a source without any word adds nothing.
     """
-    sizes = stored(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")).groupBy("source").agg(F.sum("size").alias("size")), "source-sizes")
-    rates = stored(source_targets(sizes, weights, max_rate), "source-targets").select(F.col("source").alias("__of_source"), F.col("rate").alias("__rate"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), docs[id_col].cast("string")), F.lit(1 << 53)) / float(1 << 53)
-    taken = (F.floor("__rate") + F.when(draw < F.col("__rate") - F.floor("__rate"), 1).otherwise(0)).cast("int")
+    sizes = stored(_sizes(docs, id_col, text_col, source_col), "document-sizes")
+    rates = source_rates(sizes, weights, max_rate, seed).select(*[F.col(c).alias(f"__{c}") for c in ("of_source", "rate", "seed")])
+    taken = F.floor("__rate").cast("int") + _one_more(docs[id_col], F.col("__seed"), F.col("__rate")).cast("int")
     joined = docs.join(rates, docs[source_col].eqNullSafe(F.col("__of_source"))).withColumn("__copy", F.explode(F.array_repeat(F.lit(True), taken)))
     return joined.select(*[docs[c] for c in docs.columns])
