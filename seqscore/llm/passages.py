@@ -147,6 +147,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
     keys = stored(texts.select("doc_id", F.md5("text").alias("key"), F.length("text").alias("size")), "text-keys")
     firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    firsts = stored(firsts, "copied-texts")  # so that the join can split the copies of one text
     copies = stored(keys.join(firsts, "key").where("doc_id <> first_id").select("doc_id", "first_id"), "text-copies")
     different = texts.join(copies, "doc_id", "left_anti")
 
