@@ -44,6 +44,18 @@ def _unit(seed: int, idx, salt: int):
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
+def first_width(spans: list[float], cells: float, widest: float) -> float:
+    """Cell width at which the bulk of the points, ``spans`` wide, fills about ``cells`` grid cells.
+
+    Going by the bulk keeps far outliers from stretching the cells, and a
+    dimension narrower than a cell does not count as split.
+    """
+    width = max(spans) if max(spans) > 0 else widest
+    while max(spans) > 0 and math.prod(max(1.0, s / width) for s in spans) < cells:
+        width /= 2
+    return width
+
+
 def nearest_neighbours(points: DataFrame, dims: list[str], k: int) -> DataFrame:
     """Exact ``k`` nearest other points of every distinct point, counting repeats.
 
@@ -53,12 +65,10 @@ def nearest_neighbours(points: DataFrame, dims: list[str], k: int) -> DataFrame:
     other rows, where the other copies of the same vector come first (distance
     0). Ties in distance are broken by neighbour id.
     """
-    bounds = points.agg(
-        F.count(F.lit(1)).alias("n"), *[F.min(d).alias(f"lo_{d}") for d in dims], *[F.max(d).alias(f"hi_{d}") for d in dims]
-    ).first()
-    spans = [max(bounds[f"hi_{d}"] - bounds[f"lo_{d}"], 0.0) for d in dims]
-    widest = max(spans + [1e-12])
-    width = widest / (math.pow(max(bounds["n"], 1), 1.0 / len(dims)) + 1.0)
+    inner = [F.percentile_approx(d, [0.1, 0.9]).alias(f"mid_{d}") for d in dims]
+    bounds = points.agg(F.count(F.lit(1)).alias("n"), *inner, *[(F.max(d) - F.min(d)).alias(f"span_{d}") for d in dims]).first()
+    widest = max([bounds[f"span_{d}"] or 0.0 for d in dims] + [1e-12])
+    width = first_width([b - a for a, b in (bounds[f"mid_{d}"] or (0.0, 0.0) for d in dims)], bounds["n"] / (2 * k), widest)
     # Self copies: the other rows with the same vector, at distance zero.
     own = points.select(
         "vid", F.lit(0.0).alias("dist"), F.col("vid").alias("nid"), (F.col("copies") - 1).alias("mult"),

@@ -56,6 +56,7 @@ def test_auc_matches_brute_force_with_ties_and_groups(spark):
         assert got[g] == pytest.approx(_brute_auc(*zip(*sel)), abs=1e-12)
     one_class = _scores(spark, [0.1, 0.2], [1, 1])
     assert metrics.roc_auc(one_class).first()["auc"] is None
+    assert tuple(metrics.roc_auc(one_class.limit(0)).first()) == (0, 0, None)
 
 
 def test_binned_auc_within_its_bound(spark):

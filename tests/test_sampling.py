@@ -32,8 +32,15 @@ def _brute_neighbours(points, k):
     return out
 
 
+def test_far_outliers_do_not_stretch_the_first_cells():
+    # The bulk is 100 x 100 x 1: 32 x 32 cells hold it, whatever the widest span.
+    assert sampling.first_width([100.0, 100.0, 1.0], 1000, 1e6) == 100 / 32
+    assert sampling.first_width([0.0, 0.0], 1000, 7.0) == 7.0
+
+
 def test_exact_neighbours(spark):
-    rows = [r for r in _rows() if r[4] == 1]
+    far = [("far", 1e5, 5.0, 0.5, 1), ("farther", -2e6, 0.0, 0.0, 1)]
+    rows = [r for r in _rows() if r[4] == 1] + far
     vecs: dict = {}
     for _, a, b, c, _ in rows:
         key = (a or 0.0, b or 0.0, c or 0.0)

@@ -6,6 +6,7 @@ import pytest
 
 from seqscore.operators import tables
 from seqscore.operators.tables import ValidationError
+from seqscore.sources import tables as sources
 
 
 def _roster(spark, rows):
@@ -46,6 +47,37 @@ def test_attach_details_keeps_unmatched_and_empty_details_give_nothing(spark):
     assert tables.attach_details(roster, empty, "A", ["PrimaryKey", "Age", "TestDate"]).count() == 0
 
 
+def test_csv_tables_are_read_with_their_declared_types(spark, tmp_path):
+    roster = tmp_path / "roster.csv"
+    roster.write_text("Test_id,Test,Label\n01,A,1\n02,B,\n")
+    rows = sources.read_roster(spark, str(roster), training=True).orderBy("Test_id").collect()
+    assert [tuple(r) for r in rows] == [("01", "A", 1), ("02", "B", None)]
+    names = sources.DETAIL_SCHEMAS["B"].names
+    values = ["01", "k", "30a", "202301"] + ['"512,,498"'] + [""] * (len(names) - 5)
+    details = tmp_path / "details.csv"
+    details.write_text(",".join(names) + "\n" + ",".join(values) + "\n")
+    table = sources.read_details(spark, str(details), "B")
+    row = table.first()
+    assert table.schema == sources.DETAIL_SCHEMAS["B"]
+    assert (row["Test_id"], row["TestDate"], row[names[4]], row[names[5]]) == ("01", 202301, "512,,498", None)
+
+
+def test_an_absent_detail_table_is_empty_or_an_error(spark, tmp_path):
+    absent = str(tmp_path / "none.parquet")
+    table = sources.read_details(spark, absent, "A", required=False)
+    assert table.count() == 0 and table.schema == sources.DETAIL_SCHEMAS["A"]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        sources.read_details(spark, absent, "A").count()
+
+
+def test_importances_are_written_per_cohort_largest_first(spark, tmp_path):
+    path = str(tmp_path / "importances")
+    rows = [("A", "x", 0.2), ("A", "y", 0.8), ("B", "z", 1.0)]
+    sources.write_importances(spark.createDataFrame(rows, "cohort string, feature string, importance double"), path)
+    lines = [f.read_text().splitlines() for f in sorted(tmp_path.glob("importances/cohort=*/*.csv"))]
+    assert lines == [["feature,importance", "y,0.8", "x,0.2"], ["feature,importance", "z,1.0"]]
+
+
 def test_complete_scores_defaults_missing_ids(spark):
     roster = _roster(spark, [("a", "A", 1), ("b", "B", 2)])
     scores = spark.createDataFrame([("a", 0.25)], "Test_id string, Label double")
