@@ -5,8 +5,7 @@ Each document is reduced to seeds: of every ``window`` neighbouring runs of
 share is matched with its first and its last text, so the number of matches
 follows the number of seeds however often a passage recurs, and documents with
 the same passage meet in the same texts. The matches of two texts are chained:
-the best-scoring ascending subsequence under a cost for gaps, found with a
-Fenwick tree. Chains are aligned word by word between their seeds and extended
+the best-scoring ascending subsequence under a cost for gaps. Chains are aligned word by word between their seeds and extended
 at both ends.
 """
 
@@ -52,39 +51,37 @@ def chains(matches: np.ndarray, seed_words: int, longest_gap: int = 60) -> list[
     """Disjoint chains of ``(place, other place)`` matches that ascend in both texts, best first.
 
     A match adds its words to a chain; the distance to the match before it costs
-    a little for every word in either text. A Fenwick tree over the other
-    text's places gives the best chain that ends before a match.
+    a little for every word in either text. Matches at one distance between the
+    texts form runs, and a run continues the chain that scores best among those
+    that end up to ``longest_gap`` words before it in both texts.
     """
-    matches = matches[np.lexsort((-matches[:, 1], matches[:, 0]))]
-    rank = np.searchsorted(np.unique(matches[:, 1]), matches[:, 1]) + 1
-    size = int(rank.max())
-    tree: list[tuple[float, int]] = [(0.0, -1)] * (size + 1)
-    score, before = [0.0] * len(matches), [-1] * len(matches)
-    places, ranks = matches.tolist(), rank.tolist()
-    for i, (a, b) in enumerate(places):
-        # Scores in the tree have the cost from the texts' starts added, so they compare across places.
-        best, at = (0.0, -1), ranks[i] - 1
-        while at:
-            best = max(best, tree[at])
-            at &= at - 1
-        joined = best[0] - GAP_COST * (a + b)
-        if best[1] >= 0 and joined > 0 and max(a - places[best[1]][0], b - places[best[1]][1]) <= longest_gap:
-            score[i], before[i] = joined + seed_words, best[1]
-        else:
-            score[i] = float(seed_words)
-        entry, at = (score[i] + GAP_COST * (a + b), i), ranks[i]
-        while at <= size:
-            tree[at] = max(tree[at], entry)
-            at += at & -at
-    used, found = [False] * len(matches), []
-    for i in sorted(range(len(matches)), key=lambda i: -score[i]):
+    apart = matches[:, 1] - matches[:, 0]
+    order = np.lexsort((matches[:, 0], apart))
+    matches, apart = matches[order], apart[order]
+    steps = np.where(np.diff(apart) != 0, longest_gap + 1, np.diff(matches[:, 0]))
+    matches, steps = matches[np.append(True, steps > 0)], steps[steps > 0]
+    runs = sorted(np.split(matches, np.flatnonzero(steps > longest_gap) + 1), key=lambda run: tuple(run[0]))
+    score, before, ends, near = [], [], [tuple(run[-1].tolist()) for run in runs], []
+    for i, run in enumerate(runs):
+        a, b = run[0].tolist()
+        near = [k for k in near if ends[k][0] >= a - longest_gap]
+        best = (0.0, -1)
+        for k in near:
+            end, other_end = ends[k]
+            if end < a and b - longest_gap <= other_end < b:
+                best = max(best, (score[k] - GAP_COST * (a - end + b - other_end), k))
+        score.append(best[0] + seed_words * len(run) - 2 * GAP_COST * (ends[i][0] - a))
+        before.append(best[1])
+        near.append(i)
+    used, found = [False] * len(runs), []
+    for i in sorted(range(len(runs)), key=lambda i: -score[i]):
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
-            chain.append(places[i])
+            chain.append(runs[i])
             i = before[i]
         if chain:
-            found.append(np.array(chain[::-1]))
+            found.append(np.concatenate(chain[::-1]))
     return found
 
 
