@@ -24,6 +24,8 @@ from seqscore.llm.decontamination import words_of
 from seqscore.plans.workspace import stored
 
 GAP_COST = 0.05
+#: A passage does not grow over more edits than this in a row.
+MOST_EDITS = 6
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,38 +100,68 @@ def _edits(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: np.ndarray, seed_words: int) -> tuple[int, int, int, int, int]:
-    """``(start, end, other start, other end, edits)`` of the passage around a chain of two texts' words.
+def _grow(x: np.ndarray, y: np.ndarray, cost: float) -> tuple[int, int, int]:
+    """``(words of x, words of y, edits)`` of the alignment from both starts with the most words less ``cost`` an edit."""
+    length = min(len(x), len(y))
+    differs = np.flatnonzero(x[:length] != y[:length])
+    if not len(differs):
+        return length, length, 0
+    same = int(differs[0])
+    x, y = x[same:], y[same:]
+    places = np.arange(len(y) + 1)
+    row, best = places, (0.0, 0, 0, 0)
+    for k, word in enumerate(x.tolist(), 1):
+        below = row + 1
+        below[1:] = np.minimum(below[1:], row[:-1] + (y != word))
+        row = np.minimum.accumulate(below - places) + places
+        at = int(row.argmin())
+        edits = int(row[at])
+        if k - cost * edits > best[0]:
+            best = (k - cost * edits, k, at, edits)
+        if edits > best[3] + MOST_EDITS:
+            break
+    return same + best[1], same + best[2], best[3]
+
 
-    Between seeds the words are aligned; at the ends the passage grows over
-    equal words, and over up to three changed ones that eight equal ones follow.
+def align(a: np.ndarray, b: np.ndarray, chain: np.ndarray, seed_words: int, similarity: float = 0.8) -> list[tuple[int, int, int, int, int]]:
+    """``(start, end, other start, other end, edits)`` of the passages around a chain of two texts' words.
+
+    The words between seeds are aligned. Where they differ too much for one
+    passage, the chain is cut at its most edited gap. At the ends a passage grows
+    by the alignment that keeps it longest at the wanted similarity.
     """
-    edits, (end, other_end) = 0, chain[0]
-    start, other = int(end), int(other_end)
-    for place, other_place in chain:
-        if place > end or other_place > other_end:
+    blocks: list[list[int]] = []  # start, end, other start, other end, edits before the block
+    for place, other_place in chain.tolist():
+        if blocks:
+            _, end, _, other_end, _ = blocks[-1]
             step = max(end - place, other_end - other_place, 0)
-            edits += _edits(a[end : place + step], b[other_end : other_place + step])
-            end, other_end = place + step, other_place + step
-        run = place + seed_words - end
-        end, other_end = end + max(run, 0), other_end + max(run, 0)
-
-    def grow(x: np.ndarray, y: np.ndarray) -> tuple[int, int]:
-        """Words that the passage grows by along two runs, and the changed ones among them."""
-        length, changed = min(len(x), len(y)), 0
-        differs = np.flatnonzero(x[:length] != y[:length])
-        edge = 0
-        for at in [*differs.tolist(), length]:
-            if at - edge >= 8 or edge == 0:
-                grown, cost = at, changed
-            if at - edge < 8 and changed - cost >= 3:
+            if step >= seed_words:
+                continue
+            if place + step == end and other_place + step == other_end:
+                blocks[-1][1], blocks[-1][3] = place + seed_words, other_place + seed_words
+                continue
+            edits = _edits(a[end : place + step], b[other_end : other_place + step])
+            blocks.append([place + step, place + seed_words, other_place + step, other_place + seed_words, edits])
+        else:
+            blocks.append([place, place + seed_words, other_place, other_place + seed_words, 0])
+    cost = 1 / max(1 - similarity, 1e-9)
+    found, parts = [], [blocks]
+    while parts:
+        part = parts.pop()
+        start, end, other, other_end = part[0][0], part[-1][1], part[0][2], part[-1][3]
+        inner = sum(block[4] for block in part[1:])
+        # Edits may be denser at the ends than in the whole; where that is too much, the ends grow less.
+        for price in (0.6 * cost, cost):
+            after, other_after, more = _grow(a[end:], b[other_end:], price)
+            ahead, other_ahead, most = _grow(a[:start][::-1], b[:other][::-1], price)
+            edits = inner + more + most
+            if edits * cost <= end + after - start + ahead + 1e-6:
+                found.append((start - ahead, end + after, other - other_ahead, other_end + other_after, edits))
                 break
-            edge, changed = at + 1, changed + 1
-        return grown, cost
-
-    after, cost = grow(a[end:], b[other_end:])
-    ahead, more = grow(a[:start][::-1], b[:other][::-1])
-    return start - ahead, int(end) + after, other - ahead, int(other_end) + after, edits + cost + more
+        else:
+            cut = max(range(1, len(part)), key=lambda k: part[k][4])
+            parts += [part[:cut], part[cut:]]
+    return found
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, seed_words: int = 5, window: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,10 +226,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             rows = []
             for r in batch.itertuples():
                 a, b = r.own["from"], r.its["from"]
-                start, end, other, other_end, edits = align(r.own_codes, r.its_codes, np.stack([r.places - a, r.other_places - b], axis=1), seed_words)
-                alike = 1 - edits / max(end - start, 1)
-                if end - start >= min_words and alike >= similarity:
-                    rows.append((r.doc_id, start + a, end + a, r.other_id, other + b, other_end + b, alike))
+                for start, end, other, other_end, edits in align(r.own_codes, r.its_codes, np.stack([r.places - a, r.other_places - b], axis=1), seed_words, similarity):
+                    alike = 1 - edits / max(end - start, 1)
+                    if end - start >= min_words and alike >= similarity - 1e-9:
+                        rows.append((r.doc_id, start + a, end + a, r.other_id, other + b, other_end + b, alike))
             yield pd.DataFrame(rows, columns=names)
 
     schema = f"doc_id {id_type}, start_word int, end_word int, other_id {id_type}, other_start int, other_end int, similarity double"
