@@ -26,6 +26,8 @@ from seqscore.plans.workspace import stored
 GAP_COST = 0.05
 #: A passage does not grow over more edits than this in a row.
 MOST_EDITS = 6
+#: Words that a passage may have outside its outermost seeds: at both ends together, and at either.
+LOOSE_WORDS, REACH = 32, 48
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -164,7 +166,7 @@ def align(a: np.ndarray, b: np.ndarray, chain: np.ndarray, seed_words: int, simi
     return found
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, seed_words: int = 5, window: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, seed_words: int = 5, window: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that a document shares with another one.
 
     Columns: ``doc_id, start_word, end_word, other_id, other_start, other_end,
@@ -200,14 +202,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             rows = []
             for doc_id, other_id, found in zip(batch["doc_id"], batch["other_id"], batch["matches"]):
                 for chain in chains(np.array([(m["at"], m["other_at"]) for m in found]), seed_words):
-                    if len(chain) > 1 and chain[-1][0] - chain[0][0] + seed_words + 2 * window >= min_words:
+                    if len(chain) > 1 and chain[-1][0] - chain[0][0] + seed_words + LOOSE_WORDS >= min_words:
                         rows.append((doc_id, other_id, chain[:, 0], chain[:, 1]))
             yield pd.DataFrame(rows, columns=["doc_id", "other_id", "places", "other_places"])
 
     chained = stored(pairs.mapInPandas(find_chains, f"doc_id {id_type}, other_id {id_type}, places array<int>, other_places array<int>"), "chains")
     # Only the stretches around the chains are fetched, each once, as word codes.
-    reach = 3 * window
-    stretch = lambda doc, places: F.struct(F.col(doc).alias("doc_id"), F.greatest(F.element_at(places, 1) - reach, F.lit(0)).alias("from"), (F.element_at(places, -1) + reach).alias("to"))
+    stretch = lambda doc, places: F.struct(F.col(doc).alias("doc_id"), F.greatest(F.element_at(places, 1) - REACH, F.lit(0)).alias("from"), (F.element_at(places, -1) + REACH).alias("to"))
     chained = chained.withColumn("own", stretch("doc_id", "places")).withColumn("its", stretch("other_id", "other_places"))
     wanted = chained.select("own.*").union(chained.select("its.*")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
 
