@@ -4,7 +4,9 @@ Each document is reduced to seeds: of every ``window`` neighbouring runs of
 ``seed_words`` words, the one with the smallest hash. A seed that several texts
 share is matched with its first and its last text, so the number of matches
 follows the number of seeds however often a passage recurs, and documents with
-the same passage meet in the same texts. The matches of two texts are chained:
+the same passage meet in the same texts. Parts of a passage may be more common
+than the whole, so stretches of seeds almost as long as the shortest passage, and
+pairs of seeds at such distances, are matched in the same way. The matches of two texts are chained:
 the best-scoring ascending subsequence under a cost for gaps. Chains are aligned word by word between their seeds and extended
 at both ends.
 """
@@ -26,7 +28,8 @@ from seqscore.plans.workspace import stored
 GAP_COST = 0.05
 #: A passage does not grow over more edits than this in a row.
 MOST_EDITS = 6
-#: Words that a passage may have outside its outermost seeds: at both ends together, and at either.
+#: Words that a passage may have outside its outermost seeds at both ends together, and
+#: those that are read at either end at first; more are read where a passage goes on.
 LOOSE_WORDS, REACH = 32, 48
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,6 +54,41 @@ def seeds(codes: np.ndarray, seed_words: int, window: int) -> tuple[np.ndarray,
     return mixed[at], at
 
 
+def stretches(hashes: np.ndarray, places: np.ndarray, common: np.ndarray, min_words: int, seed_words: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of stretches of text that hold a ``common`` seed, with the indices of their first and last seeds.
+
+    ``places`` ascend. From each seed there are up to four stretches: all seeds
+    that texts with the same ``min_words`` words are sure to have in common, and
+    pairs with one seed of each third of the distance that a passage spans,
+    which stay the same when words between them change.
+    """
+    count, reach = len(places), min_words - seed_words
+    sure = reach - 3 * (window - 1)
+    index = np.arange(count)
+    whole, last, mixed_in = hashes.copy(), index.copy(), common.copy()
+    least, partner = np.full((3, count), np.iinfo(np.uint64).max), np.zeros((3, count), np.int64)
+    for ahead in range(1, count):
+        far = places[ahead:] - places[:-ahead]
+        at = np.flatnonzero(far <= reach)
+        if not len(at):
+            break
+        far, to = far[at], at + ahead
+        pair = (hashes[at] * MIXER ^ hashes[to]) * MIXER
+        pair ^= pair >> np.uint64(31)
+        third = np.minimum((far - 1) * 3 // reach, 2)
+        less = (pair < least[third, at]) & (common[at] | common[to])
+        least[third[less], at[less]], partner[third[less], at[less]] = pair[less], to[less]
+        inside = far <= sure
+        at, to = at[inside], to[inside]
+        whole[at] = (whole[at] ^ hashes[to]) * MIXER
+        whole[at] ^= whole[at] >> np.uint64(31)
+        last[at] = to
+        mixed_in[at] |= common[to]
+    runs = np.flatnonzero((last > index) & mixed_in)
+    third, first = np.nonzero(partner)
+    return np.concatenate([whole[runs], least[third, first]]), np.concatenate([runs, first]), np.concatenate([last[runs], partner[third, first]])
+
+
 def chains(matches: np.ndarray, seed_words: int, longest_gap: int = 60) -> list[np.ndarray]:
     """Disjoint chains of ``(place, other place)`` matches that ascend in both texts, best first.
 
@@ -103,26 +141,33 @@ def _edits(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _grow(x: np.ndarray, y: np.ndarray, cost: float) -> tuple[int, int, int]:
-    """``(words of x, words of y, edits)`` of the alignment from both starts with the most words less ``cost`` an edit."""
-    length = min(len(x), len(y))
-    differs = np.flatnonzero(x[:length] != y[:length])
-    if not len(differs):
-        return length, length, 0
-    same = int(differs[0])
-    x, y = x[same:], y[same:]
-    places = np.arange(len(y) + 1)
-    row, best = places, (0.0, 0, 0, 0)
-    for k, word in enumerate(x.tolist(), 1):
-        below = row + 1
-        below[1:] = np.minimum(below[1:], row[:-1] + (y != word))
-        row = np.minimum.accumulate(below - places) + places
-        at = int(row.argmin())
-        edits = int(row[at])
-        if k - cost * edits > best[0]:
-            best = (k - cost * edits, k, at, edits)
-        if edits > best[3] + MOST_EDITS:
-            break
-    return same + best[1], same + best[2], best[3]
+    """``(words of x, words of y, edits)`` of an alignment from both starts, as long as its words outweigh ``cost`` an edit."""
+    at, other, edits = 0, 0, 0
+    while True:
+        length = min(len(x) - at, len(y) - other)
+        differs = x[at : at + length] != y[other : other + length]
+        same = int(differs.argmax()) if differs.any() else length
+        at, other = at + same, other + same
+        if same == length:
+            return at, other, edits
+        near = y[other : other + REACH + MOST_EDITS]
+        places = np.arange(len(near) + 1)
+        row, best, most, changed = places, (0.0, 0, 0, 0), 0, 0
+        for k, word in enumerate(x[at : at + REACH].tolist(), 1):
+            below = row + 1
+            below[1:] = np.minimum(below[1:], row[:-1] + (near != word))
+            row = np.minimum.accumulate(below - places) + places
+            to = int(row.argmin())
+            if row[to] > most:
+                most, changed = int(row[to]), k
+            if k - cost * row[to] > best[0]:
+                best = (k - cost * row[to], k, to, int(row[to]))
+            # After some equal words the search for the next change is quicker than the alignment.
+            if row[to] > best[3] + MOST_EDITS or (best[1] == k and k - changed >= 8):
+                break
+        if not best[1]:
+            return at, other, edits
+        at, other, edits = at + best[1], other + best[2], edits + best[3]
 
 
 def align(a: np.ndarray, b: np.ndarray, chain: np.ndarray, seed_words: int, similarity: float = 0.8) -> list[tuple[int, int, int, int, int]]:
@@ -171,7 +216,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
     Columns: ``doc_id, start_word, end_word, other_id, other_start, other_end,
     similarity``, ends exclusive. A passage in many documents is reported for
-    each of them, with the first or last document that has it. Of documents with
+    each of them, with the first or last document that has it, or that has a
+    stretch of it of about ``min_words`` words. Of documents with
     equal texts the one with the smallest id stands for all; the others have
     one row that refers to it. Null and shorter texts have no rows.
     """
@@ -190,51 +236,90 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
     id_type = dict(texts.dtypes)["doc_id"]
     sown = stored(different.mapInPandas(find_seeds, f"seed long, doc_id {id_type}, at int"), "seeds")
-    place = F.struct("doc_id", "at")
-    shared = sown.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id <> last.doc_id")
-    shared = stored(shared, "shared-seeds")  # so that the join shuffles anew and can split a very common seed
-    ends = F.explode(F.when(F.col("first.doc_id") == F.col("doc_id"), F.array("last")).when(F.col("last.doc_id") == F.col("doc_id"), F.array("first")).otherwise(F.array("first", "last")))
-    matches = sown.join(shared, "seed").select("doc_id", "at", ends.alias("other")).select("doc_id", F.col("other.doc_id").alias("other_id"), F.struct("at", F.col("other.at").alias("other_at")).alias("match"))
-    pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_list("match").alias("matches")).where(F.size("matches") > 1)
+    shared = sown.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first <> last")
+    shared = stored(shared.select("seed", (F.col("n") > 2).alias("common")), "shared-seeds")  # so that the join shuffles anew and can split a very common seed
+    shared = stored(sown.join(shared, "seed"), "shared-places")
+
+    def find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["at"].map(len).to_numpy()
+            text = np.repeat(np.arange(len(batch)), sizes)
+            at, seed, common = (np.concatenate(batch[c].tolist()) for c in ("at", "seed", "common"))
+            order = np.lexsort((at, text))
+            at, seed, common, ids = at[order], seed[order].view(np.uint64), common[order].astype(bool), batch["doc_id"].to_numpy()
+            keys, first, last = stretches(seed, at + (text << 32), common, min_words, seed_words, window)
+            yield pd.DataFrame({"seed": keys.view(np.int64), "doc_id": ids[text[first]], "at": at[first], "to": at[last]})
+
+    by_text = shared.groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in ("at", "seed", "common"))).where(F.exists("common", lambda c: c))
+    wider = stored(by_text.mapInPandas(find_stretches, f"seed long, doc_id {id_type}, at int, to int"), "stretches")
+
+    def matched(keys: DataFrame, name: str) -> DataFrame:
+        """Each text's places of a key with those in the first and the last text that has it."""
+        place = F.struct("doc_id", "at", "to")
+        ends = keys.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id <> last.doc_id")
+        others = F.when(F.col("first.doc_id") == F.col("doc_id"), F.array("last")).when(F.col("last.doc_id") == F.col("doc_id"), F.array("first")).otherwise(F.array("first", "last"))
+        both = lambda a, b: F.shiftleft(F.col(a).cast("long"), 32) + F.col(b)
+        rows = keys.join(stored(ends, name), "seed").select("doc_id", "at", "to", F.explode(others).alias("other"))
+        return rows.select("doc_id", F.col("other.doc_id").alias("other_id"), both("at", "other.at").alias("start"), both("to", "other.to").alias("end"))
+
+    matches = matched(shared.select("seed", "doc_id", "at", F.col("at").alias("to")), "seed-ends").unionByName(matched(wider, "stretch-ends"))
+    pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
 
     def find_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, other_id, found in zip(batch["doc_id"], batch["other_id"], batch["matches"]):
-                for chain in chains(np.array([(m["at"], m["other_at"]) for m in found]), seed_words):
+            for doc_id, other_id, found in zip(batch["doc_id"], batch["other_id"], zip(batch["starts"], batch["ends"])):
+                places = np.unique(np.concatenate(found))
+                if len(places) < 2:
+                    continue
+                for chain in chains(np.stack([places >> 32, places & 0xFFFFFFFF], axis=1), seed_words):
                     if len(chain) > 1 and chain[-1][0] - chain[0][0] + seed_words + LOOSE_WORDS >= min_words:
                         rows.append((doc_id, other_id, chain[:, 0], chain[:, 1]))
             yield pd.DataFrame(rows, columns=["doc_id", "other_id", "places", "other_places"])
 
     chained = stored(pairs.mapInPandas(find_chains, f"doc_id {id_type}, other_id {id_type}, places array<int>, other_places array<int>"), "chains")
-    # Only the stretches around the chains are fetched, each once, as word codes.
-    stretch = lambda doc, places: F.struct(F.col(doc).alias("doc_id"), F.greatest(F.element_at(places, 1) - REACH, F.lit(0)).alias("from"), (F.element_at(places, -1) + REACH).alias("to"))
-    chained = chained.withColumn("own", stretch("doc_id", "places")).withColumn("its", stretch("other_id", "other_places"))
-    wanted = chained.select("own.*").union(chained.select("its.*")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, parts in zip(batch["doc_id"], batch["text"], batch["parts"]):
-                codes = word_codes(text)
+                codes = word_codes(text).astype(np.uint32).view(np.int32)
                 yield pd.DataFrame({"doc_id": doc_id, "from": [p["from"] for p in parts], "to": [p["to"] for p in parts], "codes": [codes[p["from"] : p["to"]] for p in parts]})
 
-    pieces = stored(texts.join(wanted, "doc_id").mapInPandas(cut, f"doc_id {id_type}, from int, to int, codes array<long>"), "passage-words")
-    piece = lambda name: pieces.select(F.struct("doc_id", "from", "to").alias(name), F.col("codes").alias(f"{name}_codes"))
+    names = ["doc_id", "start_word", "end_word", "other_id", "other_start", "other_end", "similarity"]
 
     def find_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["doc_id", "start_word", "end_word", "other_id", "other_start", "other_end", "similarity"]
         for batch in batches:
             rows = []
             for r in batch.itertuples():
                 a, b = r.own["from"], r.its["from"]
-                for start, end, other, other_end, edits in align(r.own_codes, r.its_codes, np.stack([r.places - a, r.other_places - b], axis=1), seed_words, similarity):
+                aligned = align(r.own_codes, r.its_codes, np.stack([r.places - a, r.other_places - b], axis=1), seed_words, similarity)
+                # A passage that reaches the end of what was read, but not of the text, may go on.
+                goes_on = lambda start, end, piece, codes: start == 0 < piece["from"] or end == len(codes) == piece["to"] - piece["from"]
+                if any(goes_on(s, e, r.own, r.own_codes) or goes_on(o, t, r.its, r.its_codes) for s, e, o, t, _ in aligned):
+                    rows.append((r.doc_id, None, None, r.other_id, None, None, None, r.places, r.other_places))
+                    continue
+                for start, end, other, other_end, edits in aligned:
                     alike = 1 - edits / max(end - start, 1)
                     if end - start >= min_words and alike >= similarity - 1e-9:
-                        rows.append((r.doc_id, start + a, end + a, r.other_id, other + b, other_end + b, alike))
-            yield pd.DataFrame(rows, columns=names)
+                        rows.append((r.doc_id, start + a, end + a, r.other_id, other + b, other_end + b, alike, None, None))
+            found = pd.DataFrame(rows, columns=[*names, "places", "other_places"])
+            yield found.astype({c: "Int32" for c in names if c.endswith(("_word", "_start", "_end"))})
 
-    schema = f"doc_id {id_type}, start_word int, end_word int, other_id {id_type}, other_start int, other_end int, similarity double"
-    found = chained.join(piece("own"), "own").join(piece("its"), "its").mapInPandas(find_passages, schema)
+    schema = f"doc_id {id_type}, start_word int, end_word int, other_id {id_type}, other_start int, other_end int, similarity double, places array<int>, other_places array<int>"
+    found, reach = None, REACH
+    while found is None or not chained.isEmpty():
+        # Only the stretches around the chains are fetched, each once, as word codes.
+        stretch = lambda doc, places: F.struct(F.col(doc).alias("doc_id"), F.greatest(F.element_at(places, 1) - reach, F.lit(0)).alias("from"), (F.element_at(places, -1) + reach).alias("to"))
+        chained = chained.withColumn("own", stretch("doc_id", "places")).withColumn("its", stretch("other_id", "other_places"))
+        wanted = chained.select("own.*").union(chained.select("its.*")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
+        pieces = stored(texts.join(wanted, "doc_id").mapInPandas(cut, f"doc_id {id_type}, from int, to int, codes array<int>"), "passage-words")
+        piece = lambda name: pieces.select(F.struct("doc_id", "from", "to").alias(name), F.col("codes").alias(f"{name}_codes"))
+        aligned = stored(chained.join(piece("own"), "own").join(piece("its"), "its").mapInPandas(find_passages, schema), "passages")
+        done = aligned.where("places is null").select(names)
+        found = done if found is None else found.unionByName(done)
+        chained = aligned.where("places is not null").select("doc_id", "other_id", "places", "other_places")
+        reach *= 8
+    found = found.distinct()  # chains of one passage grow to the same ends
     whole = texts.join(copies, "doc_id").select("doc_id", "first_id", F.size(F.split(F.trim(F.regexp_replace("text", r"[\x00-\x20]+", " ")), " ")).alias("n")).where(F.col("n") >= min_words)
     zero = F.lit(0)
     return found.unionByName(whole.select("doc_id", zero.alias("start_word"), F.col("n").alias("end_word"), F.col("first_id").alias("other_id"), zero.alias("other_start"), F.col("n").alias("other_end"), F.lit(1.0).alias("similarity")))
