@@ -55,7 +55,7 @@ def best_stretch(passage: np.ndarray, within: np.ndarray) -> tuple[int, int, int
 class PassageIndex:
     """Hash tables of sampled embeddings for a set of passages."""
 
-    def __init__(self, passages: dict[object, list[bytes]], similarity: float = 0.9, recall: float = 0.98, places: int = 3, walks: int = 16, seed: int = 11):
+    def __init__(self, passages: dict[object, list[bytes]], similarity: float = 0.8, recall: float = 0.98, places: int = 3, walks: int = 16, seed: int = 11):
         self.similarity, self.places, self.walks = similarity, places, walks
         self.vocabulary: dict[bytes, int] = {}
         self.passages = {key: np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]) for key, words in passages.items()}
@@ -72,7 +72,7 @@ class PassageIndex:
         for length, keys in sorted(groups.items()):
             length = min(length, *(len(self.passages[k]) for k in keys))
             starts = np.stack([self.passages[k][:length] for k in keys])
-            draws = self._draws(starts, recall, rng)
+            draws = self._draws(starts, max(map(self._limit, keys)), recall, rng)
             self.groups.append((length, max(len(self.passages[k]) for k in keys), keys, draws, [self._table(h) for h in self._hashes(starts, draws)]))
 
     def _pair_codes(self, ids: np.ndarray) -> np.ndarray:
@@ -108,23 +108,22 @@ class PassageIndex:
                     mixed ^= mixed >> np.uint64(29)
                 yield mixed
 
-    def _draws(self, starts: np.ndarray, recall: float, rng: np.random.Generator) -> np.ndarray:
+    def _draws(self, starts: np.ndarray, edits: int, recall: float, rng: np.random.Generator) -> np.ndarray:
         """So many samples of places that edited copies at the limit are found with the target recall."""
         length = starts.shape[1]
-        edits = int((1 - self.similarity) * length)
         some = starts[rng.integers(0, len(starts), 200)]
         copies = []
         for passage in some:
             copy = passage.tolist()
             for _ in range(edits):
                 at, kind = int(rng.integers(0, max(1, len(copy)))), rng.integers(0, 3)
-                copy[at : at + (kind != 1)] = [] if kind == 2 else [-1]
+                copy[at : at + (kind != 1)] = [] if kind == 2 else [0]  # as words that no passage has
             copies.append((copy + [-2] * length)[:length])
         # Windows that start a word earlier or later are candidates too.
         shifts = [np.array([([-2] + c)[:length] for c in copies]), np.array(copies), np.array([c[1:] + [-2] for c in copies])]
         agree = np.stack([(self._embed(some, w) == self._embed(c, w)).mean(axis=0) for w in range(self.walks) for c in shifts])
         count = self.walks
-        while np.prod((1 - agree**self.places) ** (count / self.walks), axis=0).mean() > 1 - recall and count < 20 * self.walks:
+        while np.prod((1 - agree**self.places) ** (count / self.walks), axis=0).mean() > 1 - recall and count < 60 * self.walks:
             count += self.walks
         return rng.integers(0, 2 * length, (count, self.places))
 
@@ -199,7 +198,7 @@ class PassageIndex:
             best[k][key] = (distance, first + a, first + b)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.9, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and passage in it: ``doc_id, item_id, start_word, end_word, distance, similarity``.
 
     Words are compared without regard to case, white space and ASCII signs.
