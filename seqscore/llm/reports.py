@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqscore.llm import code_search, decontamination, language, mixing, passages, privacy, simhash, toxicity, url_filter, warc
+from seqscore.llm import code_search, decontamination, language, manifest, mixing, passages, privacy, simhash, token_alignment, toxicity, url_filter, warc
 from seqscore.plans.workspace import fresh_dir, stored
 from seqscore.sources.tables import read_table
 
@@ -96,3 +96,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document has e-mail or IP addresses, card or phone numbers."""
     docs = read_table(spark, folder, "documents")
     return privacy.find_personal_data(docs, privacy.train_tagger(docs))
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every document against a Merkle tree over all of them; about every seventh is checked with a wrong length."""
+    docs = read_table(spark, folder, "documents")
+    digest = lambda n_chars: manifest.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    tampered = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 0
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("hash"), F.when(tampered, digest(F.col("n_chars") + 1)).alias("changed"))
+    rows = rows.select("doc_id", "lang", "hash", F.coalesce("changed", "hash").alias("claimed"))
+    return manifest.verify_rows(spark, rows, "lang", "doc_id", "claimed").withColumnRenamed("hash", "leaf")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are."""
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), *token_alignment.read_tokenizers())
