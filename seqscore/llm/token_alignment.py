@@ -21,6 +21,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,60 +34,83 @@ from seqscore.plans.workspace import stored
 PARTS = re.compile(r"(?<=\S) ")
 #: A block ends once it holds so many parts of text; it never has more than 65,536 documents.
 BLOCK_PARTS, BLOCK_DOCUMENTS = 1 << 20, 1 << 16
+#: Documents that are aligned at once.
+SLICE = 256
 #: Parts that a task remembers between blocks.
-MOST_PARTS = 1 << 18
+MOST_PARTS = 1 << 19
 
 
-class PartAligner(dict):
+class PartAligner:
     """Numbers parts of text and holds the alignment of each.
 
-    A part stands for itself with a space before it. ``texts`` has its groups as
-    text, or None if a tokenizer's bytes differ from the part's.
+    A part stands for itself with a space before it. ``numbers`` has the known
+    parts, ``texts`` the groups of each as text, or None if the second
+    tokenizer's bytes differ from the part's.
     """
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already fill the cores
         import sentencepiece
         import tokenizers
 
         self.first = tokenizers.Tokenizer.from_str(byte_tokenizer)
         self.first.encode_special_tokens = True
-        self.to_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        names = self.first.get_vocab()
+        if not names.keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet()):
+            raise ValueError("the first tokenizer has no token for some bytes")
+        self.first_sizes = np.zeros(max(names.values()) + 1, np.int64)
+        self.first_sizes[list(names.values())] = list(map(len, names))  # a character stands for a byte
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         piece = lambda i: bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode()
         self.pieces = [piece(i) for i in range(self.second.get_piece_size())]
+        self.second_sizes = np.array(list(map(len, self.pieces)))
+        written = lambda size, mark: np.array([f"{i}{mark}" for i in range(size)], object)
+        self.first_texts = written(len(self.first_sizes), ","), written(len(self.first_sizes), "|")
+        self.second_texts = written(len(self.pieces), ","), written(len(self.pieces), ";")
         self.forget()
 
     def forget(self) -> None:
-        self.clear()
+        self.numbers: dict[str, int] = {}
         self.texts: list[str | None] = []
-        self.counts: list[tuple[int, int, int]] = []  # tokens of either tokenizer, groups
-        self.pairs: list[np.ndarray] = []
-
-    def __missing__(self, part: str) -> int:
-        text, counts, pairs = self.align(" " + part)
-        self[part] = found = len(self.texts)
-        self.texts.append(text)
-        self.counts.append(counts)
-        self.pairs.append(np.array(pairs, np.int64))
-        return found
-
-    def align(self, part: str) -> tuple[str | None, tuple[int, int, int], list[int]]:
-        """Groups as text, counts, and ``first id << 32 | second id`` for each link of a part."""
-        encoded = self.first.encode(part, add_special_tokens=False)
-        a, tokens = encoded.ids, encoded.tokens
-        b = self.second.encode("a" + part)[1:]  # a letter before it keeps the part's own space
-        if "".join(tokens) != self.to_bytes.pre_tokenize_str(part)[0][0] or b"".join(map(self.pieces.__getitem__, b)) != part.encode():
-            return None, (0, 0, 0), []
-        a_ends, b_ends = np.cumsum([len(t) for t in tokens]).tolist(), np.cumsum([len(self.pieces[i]) for i in b]).tolist()
-        groups, pairs, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            pairs.append(a[i] << 32 | b[j])
-            end, other_end = a_ends[i], b_ends[j]
-            i, j = i + (end <= other_end), j + (other_end <= end)
-            if end == other_end:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                from_a, from_b = i, j
-        return ";".join(groups), (len(a), len(b), len(groups)), pairs
+        self.counts = [np.empty((0, 4), np.int64)]  # tokens of either tokenizer, groups and links of each part
+        self.pairs = [np.empty(0, np.int64)]  # ``first id << 32 | second id`` of their links
+
+    def learn(self, parts: list[str]) -> None:
+        """Align parts that are not known yet."""
+        self.numbers.update(zip(parts, range(len(self.texts), len(self.texts) + len(parts))))
+        firsts = [e.ids for e in self.first.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)]
+        # A letter before it keeps the part's own space.
+        seconds = [ids[1:] for ids in self.second.encode(["a " + p for p in parts], num_threads=1)]
+        same = [b"".join(map(self.pieces.__getitem__, ids)) == b" " + p.encode() for ids, p in zip(seconds, parts)]
+        firsts, seconds = [a if s else [] for a, s in zip(firsts, same)], [b if s else [] for b, s in zip(seconds, same)]
+        n_first, n_second = np.array(list(map(len, firsts)), np.int64), np.array(list(map(len, seconds)), np.int64)
+        a, b = np.fromiter(chain.from_iterable(firsts), np.int64), np.fromiter(chain.from_iterable(seconds), np.int64)
+        ends, other_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        # Both tokenizers cover the same bytes, so the places run on from part to part.
+        lowest, highest = np.searchsorted(other_ends, ends - self.first_sizes[a], "right"), np.searchsorted(other_ends, ends)
+        links = highest - lowest + 1
+        of = np.repeat(np.arange(len(a)), links)
+        self.pairs.append(a[of] << 32 | b[lowest[of] + np.arange(len(of)) - (np.cumsum(links) - links)[of]])
+        closes, other_closes = np.isin(ends, other_ends), np.isin(other_ends, ends)
+        part = np.repeat(np.arange(len(parts)), n_first)
+        total = lambda values: np.bincount(part, values, len(parts)).astype(np.int64)
+        self.counts.append(np.stack([n_first, n_second, total(closes), total(links)], axis=1))
+        # A group's tokens of the second tokenizer are written after those of the first.
+        texts = np.empty(len(a) + len(b), object)
+        before = np.append(0, np.flatnonzero(other_closes) + 1)[np.cumsum(closes) - closes]
+        other_before = (np.flatnonzero(closes) + 1)[np.cumsum(other_closes) - other_closes]
+        texts[np.arange(len(a)) + before] = np.where(closes, self.first_texts[1][a], self.first_texts[0][a])
+        texts[np.arange(len(b)) + other_before] = np.where(other_closes, self.second_texts[1][b], self.second_texts[0][b])
+        texts, stops = texts.tolist(), np.cumsum(n_first + n_second).tolist()
+        self.texts += ["".join(texts[i:j]) if s else None for i, j, s in zip([0, *stops], stops, same)]
+
+    def words(self, texts: list[str | None]) -> list[list[int]]:
+        """The numbers of each text's parts; none for null and empty texts."""
+        split = [PARTS.split(t) if t else [] for t in texts]
+        new = set(chain.from_iterable(split)).difference(self.numbers)
+        if new:
+            self.learn(list(new))
+        return [list(map(self.numbers.__getitem__, parts)) for parts in split]
 
 
 def postings(aligner: PartAligner, words: np.ndarray, docs: np.ndarray, n_docs: int) -> pd.DataFrame:
@@ -95,8 +119,8 @@ def postings(aligner: PartAligner, words: np.ndarray, docs: np.ndarray, n_docs:
     ``words`` are part numbers and ``docs`` the document of each. A bitmap is a
     list of 16-bit places or, where that is shorter, one bit per document.
     """
-    sizes = np.array(list(map(len, aligner.pairs)), np.int64)
-    ids, which = np.unique(np.concatenate([np.empty(0, np.int64), *aligner.pairs]), return_inverse=True)
+    sizes = np.concatenate(aligner.counts)[:, 3]
+    ids, which = np.unique(np.concatenate(aligner.pairs), return_inverse=True)
     key, times = np.unique(docs * np.int64(len(sizes)) + words, return_counts=True)
     doc, word = np.divmod(key, len(sizes))
     ends = np.cumsum(sizes[word])
@@ -145,27 +169,26 @@ def index_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
         def close() -> Iterator[pd.DataFrame]:
             lengths = np.array([len(w[1]) for w in waiting])
             doc, words = np.repeat(np.arange(len(waiting)), lengths), np.concatenate([w[1] for w in waiting])
-            counts = np.array([*aligner.counts, (0, 0, 0)], np.int64)[words]
-            sizes = np.array([*map(len, aligner.pairs), 0], np.int64)[words]
-            total = lambda values: np.bincount(doc, values, len(waiting)).astype(np.int64)
+            counts = np.concatenate(aligner.counts)[words]
             found = {"doc_id": [w[0] for w in waiting], "block": block, "place": np.arange(len(waiting))}
-            found |= {"n_a": total(counts[:, 0]), "n_b": total(counts[:, 1]), "n_groups": total(counts[:, 2]), "n_links": total(sizes)}
+            found |= {c: np.bincount(doc, counts[:, k], len(waiting)).astype(np.int64) for k, c in enumerate(["n_a", "n_b", "n_groups", "n_links"])}
             yield pd.DataFrame(found | {"groups_sha256": [w[2] for w in waiting]} | dict.fromkeys(POSTING))
             yield postings(aligner, words, doc, len(waiting)).assign(block=block)
             waiting.clear()
-            if len(aligner) > MOST_PARTS:
+            if len(aligner.texts) > MOST_PARTS:
                 aligner.forget()
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = list(map(aligner.__getitem__, PARTS.split(text))) if text else []
-                groups = list(map(aligner.texts.__getitem__, words))
-                if None in groups:
-                    words, groups = [], []
-                digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if words else ""
-                waiting.append((doc_id, np.array(words, np.int64), digest))
-                held += len(words)
-                if held >= BLOCK_PARTS or len(waiting) == BLOCK_DOCUMENTS:
+            for at in range(0, len(batch), SLICE):
+                some = batch.iloc[at : at + SLICE]
+                for doc_id, words in zip(some["doc_id"], aligner.words(some["text"].tolist())):
+                    groups = list(map(aligner.texts.__getitem__, words))
+                    if None in groups:
+                        words, groups = [], []
+                    digest = hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if words else ""
+                    waiting.append((doc_id, np.array(words, np.int64), digest))
+                    held += len(words)
+                if held >= BLOCK_PARTS or len(waiting) > BLOCK_DOCUMENTS - SLICE:
                     yield from map(whole, close())
                     block, held = block + 1, 0
         if waiting:

@@ -80,6 +80,8 @@ def test_alignment_matches_whole_texts(spark):
 
 def test_repeated_ids_count_again_and_small_blocks_agree(spark, monkeypatch):
     monkeypatch.setattr(token_alignment, "BLOCK_PARTS", 300)
+    monkeypatch.setattr(token_alignment, "MOST_PARTS", 10)
+    monkeypatch.setattr(token_alignment, "SLICE", 8)
     texts = made_up_texts()[150:200] * 2
     expected, _ = plain(texts)
     rows = [(i % 7, t, None, None, None) for i, t in enumerate(texts)]
