@@ -8,7 +8,7 @@ The tree is built and stored in blocks of ``2**HEIGHT`` nodes. A stored row
 is a node with its siblings on the way to the node that its whole block becomes,
 and with the number of that node, its parent. A recursive query climbs these links
 from each leaf, collects the siblings and folds a digest with them. So a billion
-rows take few joins, each with a table a 64th the size of the one before.
+rows take few joins, each with a table a 1024th the size of the one before.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from seqscore.plans.workspace import stored
 
 #: Levels of the tree in a stored block.
-HEIGHT = 6
+HEIGHT = 10
 #: A node's number is its stage, shifted by so many bits, and its place on it.
 STAGE_BITS = 56
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
@@ -66,7 +66,7 @@ def _siblings(levels: Column, place: Column) -> Column:
         i = F.call_function("shiftright", place, k)
         before = F.when(i % 2 == 1, F.get(level, i - 1)).otherwise("")
         after = F.when(i % 2 == 0, F.coalesce(F.get(level, i + 1), F.lit(""))).otherwise("")
-        return F.struct(before.alias("before"), after.alias("after"))
+        return F.struct(F.unhex(before).alias("before"), F.unhex(after).alias("after"))
 
     return F.transform(F.slice(levels, F.lit(1), F.size(levels) - 1), beside)
 
@@ -80,10 +80,12 @@ def _blocks(nodes: DataFrame, group: str, stage: int) -> DataFrame:
     others = [F.col(c) for c in nodes.columns if c not in {*keys, "at"}]
     height = F.least(F.lit(HEIGHT), F.when(F.col("n") == 1, 0).otherwise(F.length(F.bin(F.col("n") - 1))))
     found = nodes.groupBy(*keys, F.shiftright("at", HEIGHT).alias("block")).agg(F.array_sort(F.collect_list(F.struct("at", *others))).alias("members"))
-    found = found.withColumn("levels", _levels(F.col("members.hash"), height)).select(*keys, "block", "levels", F.posexplode("members").alias("place", "node"))
+    found = found.withColumn("levels", _levels(F.col("members.hash"), height))
+    with_siblings = F.transform("members", lambda node, place: F.struct(node.alias("node"), _siblings(F.col("levels"), place).alias("siblings")))
     parent = F.lit(stage + 1 << STAGE_BITS) + F.col("first") + F.col("block")
     above = F.get(F.element_at("levels", -1), F.lit(0))
-    return found.select(*keys, "block", "node.*", _siblings(F.col("levels"), F.col("place")).alias("siblings"), parent.alias("parent"), above.alias("above"))
+    found = found.select(*keys, "block", parent.alias("parent"), above.alias("above"), F.explode(with_siblings).alias("one"))
+    return found.select(*keys, "block", "one.node.*", "one.siblings", "parent", "above")
 
 
 def _trees(nodes: DataFrame, group: str, stage: int) -> tuple[list[DataFrame], DataFrame]:
@@ -121,7 +123,7 @@ def build_manifest(rows: DataFrame, group: str, key: str, claimed: str = "hash")
     named = rows.select(F.col(group).alias("of_group"), F.col(key).alias("key"), "hash", F.col(claimed).alias("claimed"))
     leaves = _numbered(named, "of_group", ["key", "hash"]).withColumn("id", F.col("first") + F.col("at"))
     (bottom, *inner), subroots = _trees(leaves, "of_group", 0)
-    ends = _numbered(subroots.withColumn("all", F.lit(0)), "all", ["of_group"]).withColumn("subroot", F.col("hash")).drop("of_group")
+    ends = _numbered(subroots.withColumn("all", F.lit(0)), "all", ["of_group"]).withColumn("subroot", F.unhex("hash")).drop("of_group")
     top, root = _trees(ends, "all", len(inner) + 1)
     last = root.first()
     linked = [m.select("id", "siblings", "parent", *[c for c in m.columns if c == "subroot"]) for m in [*inner, *top]]
@@ -131,33 +133,33 @@ def build_manifest(rows: DataFrame, group: str, key: str, claimed: str = "hash")
     return Manifest(bottom, stored(nodes, "manifest-nodes"), last and last["hash"])
 
 
-CLIMB = """
+FOLD = "unhex(aggregate(siblings, lower(hex({digest})), (digest, s) -> sha2(concat(lower(hex(s.before)), digest, lower(hex(s.after))), 256)))"
+JOINED = "array_join(transform(siblings, s -> concat(hex(s.before), hex(s.after))), '')"
+#: Digests are bytes on the way: the rows of each step are shuffled.
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT key, hash, parent, subroot, folded, proof FROM {leaves}
+  SELECT key, unhex(hash) AS hash, parent, CAST(NULL AS binary) AS subroot, {FOLD.format(digest="unhex(claimed)")} AS folded, unhex({JOINED}) AS proof
+  FROM {{leaves}}
   UNION ALL
-  SELECT c.key, c.hash, n.parent, coalesce(c.subroot, n.subroot),
-    aggregate(n.siblings, c.folded, (digest, s) -> sha2(concat(s.before, digest, s.after), 256)),
-    concat(c.proof, unhex(array_join(transform(n.siblings, s -> concat(s.before, s.after)), '')))
-  FROM climb c JOIN {nodes} n ON c.parent = n.id
+  SELECT key, hash, n.parent, coalesce(c.subroot, n.subroot), {FOLD.format(digest="folded")}, concat(proof, unhex({JOINED}))
+  FROM climb c JOIN {{nodes}} n ON c.parent = n.id
 )
-SELECT key, hash, subroot, folded, lower(hex(proof)) AS proof FROM climb WHERE parent IS NULL
+SELECT key, lower(hex(hash)) AS hash, lower(hex(subroot)) AS subroot, lower(hex(folded)) AS folded, sha2(lower(hex(proof)), 256) AS proof
+FROM climb WHERE parent IS NULL
 """
 
 
 def climb(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """Each leaf's way to the root: ``key, hash, subroot, folded, proof``.
 
-    ``proof`` joins the digests of all siblings. ``folded`` is the root that follows
-    from them and the leaf's ``claimed`` digest, which is the manifest's own
-    only if that is right.
+    ``proof`` is the digest of the siblings' digests from leaf to root. ``folded``
+    is the root that follows from them and the leaf's ``claimed`` digest, which is
+    the manifest's own only if that is right.
     """
-    fold = lambda digest, s: F.sha2(F.concat(s["before"], digest, s["after"]), 256)
-    proof = F.unhex(F.array_join(F.transform("siblings", lambda s: F.concat(s["before"], s["after"])), ""))
-    leaves = manifest.leaves.select("key", "hash", "parent", F.lit(None).cast("string").alias("subroot"), F.aggregate("siblings", F.col("claimed"), fold).alias("folded"), proof.alias("proof"))
     limit = spark.conf.get(ROW_LIMIT, None)
     spark.conf.set(ROW_LIMIT, "-1")  # a climb has as many rows as the table, on each step
     try:
-        return stored(spark.sql(CLIMB, leaves=leaves, nodes=manifest.nodes), "climbed-leaves")
+        return stored(spark.sql(CLIMB, leaves=manifest.leaves, nodes=manifest.nodes), "climbed-leaves")
     finally:
         if limit is None:
             spark.conf.unset(ROW_LIMIT)
@@ -169,9 +171,8 @@ def verify_rows(spark: SparkSession, rows: DataFrame, group: str, key: str, clai
     """Build the manifest of ``rows`` and check each row's ``claimed`` digest against it.
 
     One row per row: ``key, hash, subroot, root, proof_sha256, folded_root, verified``.
-    ``proof_sha256`` is the digest of the siblings' digests from leaf to root.
     Repeated rows and rows with equal keys are checked one by one.
     """
     manifest = build_manifest(rows, group, key, claimed)
     found = climb(spark, manifest).withColumn("root", F.lit(manifest.root).cast("string"))
-    return found.select(F.col("key").alias(key), "hash", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+    return found.select(F.col("key").alias(key), "hash", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))

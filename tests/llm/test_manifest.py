@@ -59,7 +59,9 @@ def check(spark, rows):
     return found
 
 
-def test_tree_matches_a_plain_one(spark):
+@pytest.mark.parametrize("height", [2, 10])
+def test_tree_matches_a_plain_one(spark, monkeypatch, height):
+    monkeypatch.setattr(manifest, "HEIGHT", height)
     rnd = random.Random(1)
     rows = [(rnd.randrange(9000), rnd.choice(["en", "en", "de", None, "Ü"]), rnd.choice([None, "", "one", "é" * 50, str(k)])) for k in range(3000)]
     rows += [(9001, "single", "text"), *[(i, "pair", "t") for i in range(2)], *[(i, "block", "t") for i in range(64)], *[(i, "more", "t") for i in range(65)], (None, "en", "x"), (5, "en", "same"), (5, "en", "same")]
