@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqscore.llm import code_search, decontamination, language, manifest, mixing, passages, privacy, simhash, token_alignment, toxicity, url_filter, warc
+from seqscore.llm import code_search, decontamination, language, manifest, mixing, passages, privacy, set_join, simhash, token_alignment, toxicity, url_filter, warc
 from seqscore.plans.workspace import fresh_dir, stored
 from seqscore.sources.tables import read_table
 
@@ -111,3 +111,8 @@ def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers align in every document, and how common their links are."""
     return token_alignment.align_tokens(read_table(spark, folder, "documents"), *token_alignment.read_tokenizers())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each one belongs to by shared five-word shingles, at a similarity of 0.8 or more."""
+    return set_join.similar_sets(read_table(spark, folder, "documents"))
