@@ -86,8 +86,11 @@ def forest(sizes: np.ndarray, bitmaps: list[bytes], percent: int, shingles: list
 
     Without ``shingles``, sets link if their bitmaps do not rule it out.
     """
-    width = min(map(len, bitmaps))
-    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8), axis=0) for b in bitmaps])
+    widths, folded = np.array(list(map(len, bitmaps))) // 8, {}
+    for width in np.unique(widths):  # similar sets have bitmaps of one width or the next, and meet in the smaller one
+        folded[width] = np.zeros((len(sizes), width), np.uint64)
+        for k in np.flatnonzero((widths == width) | (widths == 2 * width)):
+            folded[width][k] = np.bitwise_xor.reduce(np.frombuffer(bitmaps[k], np.uint64).reshape(-1, width), axis=0)
     alone, ones, others = np.arange(len(sizes)), [], []
     while len(alone):
         edge, alone = [int(alone[0])], alone[1:]
@@ -96,7 +99,10 @@ def forest(sizes: np.ndarray, bitmaps: list[bytes], percent: int, shingles: list
             least = _least_overlap(sizes[alone], sizes[at], percent)
             near = alone[np.minimum(sizes[alone], sizes[at]) >= least]
             if len(near):
-                differ = np.bitwise_count(folded[near] ^ folded[at]).sum(axis=1, dtype=np.int64)
+                differ, common = np.zeros(len(near), np.int64), np.minimum(widths[near], widths[at])
+                for width in np.unique(common):
+                    here = common == width
+                    differ[here] = np.bitwise_count(folded[width][near[here]] ^ folded[width][at]).sum(axis=1, dtype=np.int64)
                 near = near[sizes[near] + sizes[at] - differ >= 2 * _least_overlap(sizes[near], sizes[at], percent)]
             if len(near) and shingles is not None:
                 own, joined = shingles[at], np.concatenate([shingles[k] for k in near])
