@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqscore.operators.neighbours import nearest_rows
 from seqscore.operators.selection import bucketed_rank
 from seqscore.plans.workspace import cut_lineage
 
@@ -157,3 +159,31 @@ def oversample_minority(
         F.lit(1).alias(label),
     )
     return originals.unionByName(synth)
+
+
+def oversample_vectors(rows: DataFrame, ratio: float = 0.15, seed: int = 42) -> tuple[DataFrame, dict[str, int]]:
+    """Training rows plus synthetic positives over all slots of their ``features`` vectors.
+
+    ``rows`` has ``__rid`` (unique), ``Test_id``, ``label`` and ``features``. As many rows are added as by
+    ``oversample_minority``, dealt evenly to the positives in a seeded order, each towards
+    one of the positive's ``k`` nearest others. Their ``Test_id`` starts with ``synthetic-``. Also returns the
+    counts ``positives``, ``negatives`` and ``synthetic``. Works in any number of dimensions.
+    """
+    rows = rows.select("__rid", "Test_id", "label", "features")
+    found = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") != 1)).first()
+    positives, negatives = int(found[0]), int(found[1])
+    k, wanted = neighbour_count(positives), synthetic_count(positives, negatives, ratio)
+    if wanted <= 0 or positives <= k:
+        return rows, {"positives": positives, "negatives": negatives, "synthetic": 0}
+    points = rows.where("label = 1").select(F.col("__rid").alias("id"), vector_to_array("features").alias("vector"))
+    ranked = bucketed_rank(points.withColumn("__h", F.xxhash64(F.lit(seed), F.col("id"))), [], ["__h", "id"])
+    share = F.lit(wanted // positives) + (F.col("__rank") < wanted % positives).cast("int")
+    ranked = ranked.withColumn("share", share).where("share > 0")
+    draws = cut_lineage(ranked.select("id", F.col("vector").alias("base"), F.explode(F.sequence(F.lit(1), "share")).alias("draw")))
+    near = nearest_rows(points, draws, k)
+    slot = F.floor(_unit(seed, F.struct("id", "draw"), 2) * k).cast("int")
+    made = draws.withColumn("slot", slot).withColumn("u", _unit(seed, F.struct("id", "draw"), 3)).join(near, ["id", "slot"])
+    features = array_to_vector(F.zip_with("base", "vector", lambda x, q: x + F.col("u") * (q - x)))
+    name = F.concat_ws("-", F.lit("synthetic"), "id", "draw")
+    synthetic = made.select(F.lit(None).cast("long").alias("__rid"), name.alias("Test_id"), F.lit(1.0).alias("label"), features.alias("features"))
+    return rows.unionByName(synthetic), {"positives": positives, "negatives": negatives, "synthetic": wanted}

@@ -51,16 +51,16 @@ def _prepared(spark: SparkSession, root: str, cohort: str) -> training.Prepared:
     return _once(spark, f"features {cohort}", root, _training_tables(cohort), make)
 
 
-def cohort_result(spark: SparkSession, root: str, cohort: str) -> training.CohortResult:
+def cohort_result(spark: SparkSession, root: str, cohort: str, config: training.TrainingConfig = CONFIG) -> training.CohortResult:
     """One cohort, cross-validated, calibrated and written as a bundle."""
 
     def make() -> training.CohortResult:
-        result = training.train_cohort(spark, None, cohort, CONFIG, _prepared(spark, root, cohort))
+        result = training.train_cohort(spark, None, cohort, config, _prepared(spark, root, cohort))
         result.bundle_path = fresh_dir(spark, f"bundle-{cohort}")
         save_bundle(spark, result.bundle, result.bundle_path)
         return result
 
-    return _once(spark, f"cohort {cohort}", root, _training_tables(cohort), make)
+    return _once(spark, f"cohort {cohort} {config}", root, _training_tables(cohort), make)
 
 
 def _trained(spark: SparkSession, root: str) -> training.TrainingResult:
@@ -82,6 +82,14 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     return _trained(spark, root).metrics
 
 
+def oversampled_training(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort B trained with synthetic positives on each fold's training side: rows fitted on and metrics per stage."""
+    result = cohort_result(spark, root, "B", replace(CONFIG, oversample=True))
+    rows = [(f"fold_{fold}", n["positives"], n["negatives"], n["synthetic"]) for fold, n in result.fitted_rows.items()]
+    fitted = spark.createDataFrame(rows, "stage string, positives long, negatives long, synthetic long")
+    return result.stage_metrics.drop("cohort").join(fitted, "stage", "left").select("stage", "positives", "negatives", "synthetic", "auc", "brier", "ece", "combined")
+
+
 def fold_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean and sample std of each validation metric across the five folds, per cohort."""
     return training.fold_summary(_trained(spark, root))

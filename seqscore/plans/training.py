@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from seqscore.operators import metrics, models, selection, tables
 from seqscore.operators.calibration import apply_calibration, fit_isotonic
 from seqscore.operators.features import FEATURE_BUILDERS
+from seqscore.operators.sampling import oversample_vectors
 from seqscore.plans.workspace import cut_lineage
 from seqscore.sources.bundle import Bundle, save_bundle
 from seqscore.sources.tables import write_importances
@@ -54,6 +55,7 @@ class TrainingConfig:
     ensemble: bool = True
     calibrate: bool = True
     calibrate_on: str = "ensemble"
+    oversample: bool = False
     parallelism: int = 5
     params: dict = field(default_factory=lambda: dict(models.PRESETS))
 
@@ -68,6 +70,8 @@ class CohortResult:
     importances: DataFrame
     histories: dict
     selection: DataFrame
+    #: Per fold, the positives and negatives it was fitted on and the synthetic rows added to them.
+    fitted_rows: dict
     bundle_path: str | None = None
 
 
@@ -143,8 +147,13 @@ def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: Tra
     selected, sel_table = prepared.selected, prepared.selection
     data = cut_lineage(with_folds(project(prepared.matrix, prepared.names, selected), config))
 
+    fitted_rows = {}
+
     def fit_fold(k: int) -> models.StoppedFit:
         train = data.filter(F.col("fold") != k)
+        if config.oversample:  # only the training side, so that nothing stems from a held-out row
+            train, fitted_rows[k + 1] = oversample_vectors(train, seed=config.seed)
+            train = cut_lineage(train)
         val = data.filter(F.col("fold") == k)
         return models.fit_with_early_stopping(train, val, params)
 
@@ -211,6 +220,7 @@ def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: Tra
         importances=top,
         histories=histories,
         selection=sel_table,
+        fitted_rows=fitted_rows,
     )
 
 

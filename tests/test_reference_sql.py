@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from seqscore.plans import audit_reports, feature_reports, screen_reports, sequence_reports
+from seqscore.plans import audit_reports, cohort_reports, feature_reports, screen_reports, sequence_reports
 from tests.oracle import compare
 
-MODULES = [sequence_reports, feature_reports, audit_reports, screen_reports]
+MODULES = [sequence_reports, feature_reports, audit_reports, screen_reports, cohort_reports]
 CASES = [
     (m, name[: -len("_SQL")].lower(), name)
     for m in MODULES
