@@ -237,3 +237,10 @@ def fold_summary(fold_metrics: DataFrame, metrics: list[str], groups: list[str])
     return long.groupBy(*groups, "metric").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
     )
+
+
+def group_quality(rows: DataFrame, group: str) -> DataFrame:
+    """Per value of ``group``: ``rows``, ``positives``, ``mean_score`` and the quality of ``score`` against ``label``."""
+    sizes = rows.groupBy(group).agg(F.count("*").alias("rows"), F.sum("label").cast("long").alias("positives"), F.avg("score").alias("mean_score"))
+    quality = combined_score(rows, "score", "label", groups=[group]).select(group, "auc", "brier", "ece", "combined")
+    return sizes.join(quality, group)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,13 @@ def fit_boosted_trees(
     return gbt.fit(data)
 
 
+def fit_different_classifiers(train: DataFrame, params: BoostParams) -> list[ProbabilisticClassificationModel]:
+    """Boosted trees, a random forest and a logistic regression, class-weighted alike, on ``features`` and ``label``."""
+    data, common = with_weights(train, "label", params.pos_weight), {"featuresCol": "features", "labelCol": "label", "weightCol": "w"}
+    forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=params.min_instances, seed=params.seed, **common)
+    return [fit_boosted_trees(train, params, params.selection_rounds), forest.fit(data), LogisticRegression(regParam=0.1, **common).fit(data)]
+
+
 def positive_probability(model, df: DataFrame, output: str = "score") -> DataFrame:
     """Score ``df`` with a probabilistic classifier; ``output`` is P(label = 1)."""
     tag = output

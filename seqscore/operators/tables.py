@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from seqscore.functions.scalars import decode_age
+from seqscore.plans.workspace import fresh_dir
 
 COHORTS = ("A", "B")
 
@@ -206,16 +207,16 @@ def require_valid_scores(scores: DataFrame, expected_rows: int, col: str = "Labe
     return v
 
 
-def repeated_ids(details: DataFrame, limit: int = 20) -> list[str]:
-    """Up to ``limit`` Test_id values that occur more than once (for error messages)."""
-    rows = details.groupBy("Test_id").count().filter(F.col("count") > 1).select("Test_id").limit(limit).collect()
-    return [r[0] for r in rows]
-
-
-def require_unique_ids(details: DataFrame, cohort: str) -> None:
-    dup = repeated_ids(details)
-    if dup:
-        raise ValidationError(f"cohort {cohort} detail table repeats Test_id values, e.g. {dup}")
+def require_unique_ids(details: DataFrame, cohort: str, named: int = 20) -> None:
+    """Fail if a ``Test_id`` occurs more than once: the message names them, or the first ones and a table with all."""
+    repeated = details.groupBy("Test_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    some = [r[0] for r in repeated.select("Test_id").limit(named + 1).collect()]
+    if len(some) > named:
+        path = fresh_dir(details.sparkSession, f"repeated-ids-{cohort}")
+        repeated.write.parquet(path)
+        raise ValidationError(f"cohort {cohort} detail table repeats Test_id values; {path} lists them all, among them {some[:named]}")
+    if some:
+        raise ValidationError(f"cohort {cohort} detail table repeats Test_id values: {some}")
 
 
 # ---------------------------------------------------------------------------
@@ -316,6 +317,6 @@ def sequence_cell_audit(details: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def age_group(age: Column) -> Column:
-    """``20s``, ``30s``, ``40s``, ``50plus`` or ``unknown`` for an age band's text."""
+    """``20s``, ``30s``, ``40s``, ``50plus`` or ``unknown`` for an age band's text, such as ``40b``."""
     years = decode_age(age)
     return F.when(years < 30, "20s").when(years < 40, "30s").when(years < 50, "40s").when(years >= 50, "50plus").otherwise("unknown")

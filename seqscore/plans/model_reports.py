@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from seqscore.operators import metrics, models, selection, tables
 from seqscore.operators.features import features_a as build_features_a
-from seqscore.plans import scoring, training
+from seqscore.plans import backtest, scoring, training
 from seqscore.plans.workspace import cut_lineage, fresh_dir
-from seqscore.sources.bundle import load_bundle, save_bundle
+from seqscore.sources.bundle import Bundle, load_bundle, save_bundle
 from seqscore.sources.tables import balanced, read_details, read_roster, read_table, table_version
 
 CONFIG = training.TrainingConfig()
@@ -106,14 +106,11 @@ def importance_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fold_assignment_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per cohort, label and fold: held-out sittings and rows, training rows and the label's share of either side."""
+    """Per cohort, label and fold of the training run: held-out sittings and rows, training rows and the label's share of either side."""
     parts = []
-    for cohort in ("A", "B"):
-        roster = read_roster(spark, f"{root}/train_roster.parquet", training=True)
-        details = read_details(spark, f"{root}/train_{cohort.lower()}.parquet", cohort).select("Test_id")
-        rows = tables.split_cohort(roster, cohort).select("Test_id", "Label").join(details, "Test_id", "left")
-        folded = training.with_folds(rows, CONFIG, label="Label").withColumn("fold", F.col("fold") + 1)
-        parts.append(selection.fold_balance(folded, CONFIG.folds).select(F.lit(cohort).alias("cohort"), "*"))
+    for cohort, result in _trained(spark, root).cohorts.items():
+        rows = result.oof.select("Test_id", "fold", F.col("label").cast("int").alias("Label"))
+        parts.append(selection.fold_balance(rows, CONFIG.folds).select(F.lit(cohort).alias("cohort"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -124,17 +121,40 @@ def oof_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_by_age(spark: SparkSession, root: str) -> DataFrame:
-    """Out-of-fold quality of the risk models per cohort and age group."""
+    """Out-of-fold quality of the risk models per cohort and age group; each row counts under its own age."""
     parts = []
     for cohort, result in _trained(spark, root).cohorts.items():
-        ages = read_details(spark, f"{root}/train_{cohort.lower()}.parquet", cohort).groupBy("Test_id").agg(F.max("Age").alias("Age"))
-        aged = result.oof.join(ages, "Test_id", "left").withColumn("age_group", tables.age_group(F.col("Age")))
-        sizes = aged.groupBy("age_group").agg(F.count("*").alias("rows"), F.sum("label").cast("long").alias("positives"), F.avg("score").alias("mean_score"))
-        quality = metrics.combined_score(aged, "score", "label", groups=["age_group"]).select("age_group", "auc", "brier", "ece", "combined")
-        parts.append(sizes.join(quality, "age_group").select(F.lit(cohort).alias("cohort"), "*"))
+        aged = result.oof.withColumn("age_group", tables.age_group(F.col("Age")))
+        parts.append(metrics.group_quality(aged, "age_group").select(F.lit(cohort).alias("cohort"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def period_backtest(spark: SparkSession, root: str, first_month: int = 202401) -> DataFrame:
+    """Quality per month of models that were trained on earlier months only, per cohort."""
+
+    def run(cohort: str) -> DataFrame:
+        roster = read_roster(spark, f"{root}/train_roster.parquet", training=True)
+        details = balanced(read_details(spark, f"{root}/train_{cohort.lower()}.parquet", cohort))
+        return backtest.period_backtest(spark, tables.cohort_table(roster, details, cohort), cohort, first_month, CONFIG)
+
+    return _once(spark, f"backtest {first_month}", root, ["train_roster", "train_a", "train_b"], lambda: reduce(DataFrame.unionByName, training.side_by_side(run, ["A", "B"]).values()))
+
+
+def mixed_model_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Exam A sittings scored by a saved bundle of boosted trees, a random forest and a logistic regression."""
+
+    def make() -> str:
+        feats = _labelled(spark, root, "A")
+        names = tables.numeric_feature_columns(feats)
+        rows = cut_lineage(models.bounded(training.feature_matrix(feats, names), models.PRESETS["A"].fit_rows))
+        path = fresh_dir(spark, "mixed-bundle")
+        save_bundle(spark, Bundle("A", models.fit_different_classifiers(rows, models.PRESETS["A"]), None, names), path)
+        return path
+
+    bundle = load_bundle(spark, _once(spark, "mixed bundle", root, _training_tables("A"), make), "A")
+    return scoring.member_scores(balanced(read_table(spark, root, "exam_a")), "A", bundle)
+
+
 def select_by_importance(spark: SparkSession, root: str) -> DataFrame:
     """Cohort A features after correlation pruning, with gain share, rank and whether they are kept."""
     return _prepared(spark, root, "A").selection
@@ -154,10 +174,13 @@ def _holdout(spark: SparkSession, root: str) -> tuple[models.StoppedFit, DataFra
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Class-weighted boosted trees fitted on cohort A folds 0-3, scoring fold 4."""
+    """Class-weighted boosted trees fitted on cohort A folds 0-3, scoring the sittings of fold 4.
+
+    A sitting with several detail rows has their mean score.
+    """
     fit, val = _holdout(spark, root)
     scored = models.positive_probability(fit.model, val, "score")
-    return scored.select("Test_id", F.col("label").cast("int").alias("Label"), "score")
+    return scored.groupBy("Test_id").agg(F.max("label").cast("int").alias("Label"), F.avg("score").alias("score"))
 
 
 def early_stopping(spark: SparkSession, root: str) -> DataFrame:

@@ -23,30 +23,49 @@ from seqscore.operators.calibration import apply_calibration
 from seqscore.operators.features import FEATURE_BUILDERS, FEATURE_COLUMNS, feature_table
 from seqscore.plans.workspace import cut_lineage
 from seqscore.sources.bundle import Bundle
-from seqscore.sources.tables import write_scores
+from seqscore.sources.tables import balanced, read_details, read_roster, write_scores
 
 log = logging.getLogger(__name__)
 
 
-def score_cohort(details_with_roster: DataFrame, cohort: str, bundle: Bundle | None) -> DataFrame | None:
-    """``Test_id`` and ``Label`` (the score) for one cohort's joined rows; None without a bundle."""
-    if bundle is None or not bundle.members:
-        return None
+def bundle_vectors(details: DataFrame, cohort: str, bundle: Bundle, carry: list[str]) -> DataFrame:
+    """The ``carry`` columns and the ``features`` vector that a bundle's members read."""
     if bundle.features is None:
-        feats = FEATURE_BUILDERS[cohort](details_with_roster)
+        feats = FEATURE_BUILDERS[cohort](details)
     else:
         # Build only the features the bundle reads; the rest would be pruned anyway.
         known = set(FEATURE_COLUMNS[cohort])
-        feats = feature_table(details_with_roster, cohort, [f for f in bundle.features if f in known])
-    vec = tables.feature_vectors(feats, bundle.features, carry=["Test_id"])
-    scored = models.ensemble_probability(bundle.members, vec, "raw")
-    cal = apply_calibration(scored, bundle.calibrator, "raw", "Label")
-    return cal.select("Test_id", F.col("Label").cast("double"))
+        feats = feature_table(details, cohort, [f for f in bundle.features if f in known])
+    return tables.feature_vectors(feats, bundle.features, carry=carry)
+
+
+def score_rows(details: DataFrame, cohort: str, bundle: Bundle, carry: list[str], output: str = "score") -> DataFrame:
+    """The ``carry`` columns and the calibrated score of every row."""
+    scored = models.ensemble_probability(bundle.members, bundle_vectors(details, cohort, bundle, carry), "__raw")
+    return apply_calibration(scored, bundle.calibrator, "__raw", "__score").select(*carry, F.col("__score").cast("double").alias(output))
+
+
+def score_cohort(details_with_roster: DataFrame, cohort: str, bundle: Bundle | None) -> DataFrame | None:
+    """``Test_id`` and ``Label`` (the score) for one cohort's joined rows; None without a bundle."""
+    if bundle is None or not bundle.members:
+        return None
+    return score_rows(details_with_roster, cohort, bundle, ["Test_id"], "Label")
+
+
+def member_scores(details: DataFrame, cohort: str, bundle: Bundle) -> DataFrame:
+    """``Test_id``, each member's probability of label 1 in bundle order, and their mean as ``score``."""
+    rows, names = bundle_vectors(details, cohort, bundle, ["Test_id"]), [f"__m{i}" for i in range(len(bundle.members))]
+    for name, member in zip(names, bundle.members):
+        rows = models.positive_probability(member, rows, name)
+    members = F.array(*names)
+    return rows.select("Test_id", members.alias("members"), (F.aggregate(members, F.lit(0.0), lambda a, b: a + b) / len(names)).alias("score"))
 
 
 @dataclass
 class ScoringResult:
     scores: DataFrame
+    #: The scores with their ``line_no``.
+    lines: DataFrame
     summary: DataFrame
     defaulted: int
     output: str | None
@@ -91,4 +110,14 @@ def scoring_job(
             row["cohort"], row["rows"], row["mean"], row["std_pop"], row["std_samp"], row["min"], row["max"],
         )
     log.info("ids defaulted to 0.0: %d of %d", defaulted, expected)
-    return ScoringResult(scores=stored.select("Test_id", "Label"), summary=summary, defaulted=defaulted, output=output)
+    return ScoringResult(scores=stored.select("Test_id", "Label"), lines=stored.select("line_no", "Test_id", "Label"), summary=summary, defaulted=defaulted, output=output)
+
+
+def score_files(spark: SparkSession, roster: str, details: dict[str, str], bundles: dict[str, Bundle | None], output: str | None = None, fmt: str | None = None) -> DataFrame:
+    """Score a roster file, or a folder of them, with each cohort's detail files: ``position, Test_id, Label``.
+
+    ``position`` counts the roster's lines over all its files. An absent detail file is an empty table.
+    """
+    lines = read_roster(spark, roster, fmt=fmt)
+    tables_read = {cohort: balanced(read_details(spark, path, cohort, fmt, required=False)) for cohort, path in details.items()}
+    return scoring_job(spark, lines, tables_read, bundles, output).lines.withColumnRenamed("line_no", "position")

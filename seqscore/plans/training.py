@@ -42,6 +42,9 @@ log = logging.getLogger(__name__)
 
 STAGES = ["fold_1", "fold_2", "fold_3", "fold_4", "fold_5", "oof", "ensemble", "calibrated"]
 
+#: Columns that stay with each row's out-of-fold score, for reports; models never see them.
+DESCRIPTIVE = ["Age"]
+
 
 @dataclass
 class TrainingConfig:
@@ -82,15 +85,17 @@ def labelled_features(roster: DataFrame, details: DataFrame, cohort: str) -> Dat
 
 
 def feature_matrix(feats: DataFrame, names: list[str]) -> DataFrame:
-    """``__rid``, ``Test_id``, ``label`` and the ``features`` vector (missing as 0.0).
+    """``__rid``, ``Test_id``, ``label`` and the ``features`` vector (missing as 0.0); ``Age`` too where the table has it.
 
     ``__rid`` tells repeated Test_id rows apart; it is fixed once the matrix is
     stored.
     """
-    arr = tables.align_features(feats, names, carry=["Test_id", "Label"])
+    kept = [c for c in DESCRIPTIVE if c in feats.columns]
+    arr = tables.align_features(feats, names, carry=["Test_id", "Label", *kept])
     return arr.select(
         F.monotonically_increasing_id().alias("__rid"),
         "Test_id",
+        *kept,
         F.col("Label").cast("double").alias("label"),
         array_to_vector("features").alias("features"),
     )
@@ -169,7 +174,7 @@ def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: Tra
         histories[k + 1] = fit
         val = data.filter(F.col("fold") == k)
         scored = models.positive_probability(fit.model, val, "score").select(
-            "__rid", "Test_id", (F.col("fold") + 1).alias("fold"), "label", "score"
+            "__rid", "Test_id", *[c for c in DESCRIPTIVE if c in data.columns], (F.col("fold") + 1).alias("fold"), "label", "score"
         )
         oof_parts.append(scored)
     oof = oof_parts[0]

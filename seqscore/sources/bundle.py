@@ -4,7 +4,7 @@ A bundle is a directory on any Hadoop-compatible file system:
 
 * ``manifest/`` - one JSON line: cohort, feature names in model order, member
   count, whether a calibrator is present;
-* ``member_{i}/`` - Spark ML model directories;
+* ``member_{i}/`` - Spark ML model directories, of any classifiers that give probabilities;
 * ``calibrator/`` - an isotonic model, when fitted.
 
 Every part except the members may be absent when loading: without a feature
@@ -17,8 +17,9 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
 
 from seqscore.sources.tables import path_exists
@@ -49,6 +50,14 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
         bundle.calibrator.write().save(f"{path}/calibrator")
 
 
+def load_member(spark: SparkSession, path: str) -> ProbabilisticClassificationModel:
+    """A saved classifier, of the class that its own metadata names."""
+    member = DefaultParamsReader.loadParamsInstance(path, spark)
+    if not isinstance(member, ProbabilisticClassificationModel):
+        raise TypeError(f"{path} holds a {type(member).__name__}, which gives no probabilities")
+    return member
+
+
 def load_bundle(spark: SparkSession, path: str, cohort: str | None = None) -> Bundle | None:
     """Load a bundle; None when ``path`` holds no members."""
     if not path_exists(spark, path):
@@ -59,7 +68,7 @@ def load_bundle(spark: SparkSession, path: str, cohort: str | None = None) -> Bu
     members = []
     i = 0
     while path_exists(spark, f"{path}/member_{i}"):
-        members.append(GBTClassificationModel.load(f"{path}/member_{i}"))
+        members.append(load_member(spark, f"{path}/member_{i}"))
         i += 1
     if not members:
         return None

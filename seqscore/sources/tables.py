@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqscore.operators.profiles import A_SEQUENCE_COLUMNS, B_SEQUENCE_COLUMNS
+from seqscore.operators.tables import ValidationError
+from seqscore.plans.workspace import stored
 
 KEY_FIELDS = [
     T.StructField("Test_id", T.StringType()),
@@ -52,18 +55,40 @@ def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str | None) -> DataFrame:
+def _csv_parts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The CSV files under ``path`` with their text cells, one table for each different header."""
+    # An unquoted empty cell is NULL, a quoted one is empty text.
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "\0")
+    files: dict[tuple[str, ...], list[str]] = {}
+    for file in data_files(spark, path) or [path]:
+        files.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    return [reader.csv(some) for some in files.values()]
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None, required: tuple[str, ...] = (), order_col: str | None = None) -> DataFrame:
+    """The schema's columns by name; with ``order_col``, also the place of each row where the files don't have that column."""
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
-    reader = spark.read
-    if fmt == "csv":
-        reader = reader.option("header", True).option("quote", '"').option("escape", '"')
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.csv(path)
-    df = reader.parquet(path)
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns])
-    return df
+    parts = []
+    for part in _csv_parts(spark, path) if fmt == "csv" else [spark.read.parquet(path)]:
+        missing = [c for c in required if c not in part.columns]
+        if missing:
+            raise ValidationError(f"{path} lacks required columns: {missing}")
+        cells = [F.col(f.name).try_cast(f.dataType) if fmt == "csv" else F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in part.columns]
+        named = [c.alias(f.name) for c, f in zip(cells, [f for f in schema.fields if f.name in part.columns])]
+        place = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__block"), F.monotonically_increasing_id().alias("__row")]
+        parts.append(part.select(*named, *(place if order_col and order_col not in part.columns else [])))
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return _in_file_order(rows, order_col) if "__row" in rows.columns else rows
+
+
+def _in_file_order(rows: DataFrame, order_col: str) -> DataFrame:
+    """Number rows from 1 by file name and place in the file. A task reads a block of a file from start to end."""
+    rows = stored(rows, "rows-of-files")
+    blocks = rows.groupBy("__file", "__block").agg(F.min("__row").alias("__first"), F.count("*").alias("__rows"))
+    before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0))).drop("__rows")
+    numbered = rows.join(blocks, ["__file", "__block"]).withColumn(order_col, F.col("__before") + F.col("__row") - F.col("__first") + 1)
+    return numbered.drop("__file", "__block", "__row", "__first", "__before")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,8 +97,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_roster(spark: SparkSession, path: str, training: bool = False, fmt: str | None = None) -> DataFrame:
-    """A roster with its declared schema (``Label`` for training, ``line_no`` for scoring)."""
-    return _read(spark, path, TRAIN_ROSTER_SCHEMA if training else EXAM_ROSTER_SCHEMA, fmt)
+    """A roster with its declared schema (``Label`` for training, ``line_no`` for scoring).
+
+    Columns are found by name, in any order. A scoring roster without ``line_no`` is
+    numbered in file order, its files in name order. One without ``Test_id`` or ``Test`` is refused.
+    """
+    schema = TRAIN_ROSTER_SCHEMA if training else EXAM_ROSTER_SCHEMA
+    return _read(spark, path, schema, fmt, ("Test_id", "Test"), None if training else "line_no")
 
 
 def read_details(spark: SparkSession, path: str, cohort: str, fmt: str | None = None, required: bool = True) -> DataFrame:
@@ -97,6 +127,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files under ``path`` in name order, without hidden ones and markers."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(hpath, True) if fs.exists(hpath) else None
+    while files and files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toString())
+    return sorted(found)
+
+
 def table_version(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the files under ``paths``: another one after any change."""
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,7 @@ from seqscore.operators import models, tables
 from seqscore.operators.features import features_a
 from seqscore.operators.profiles import A_SEQUENCE_COLUMNS
 from seqscore.operators.tables import ValidationError
-from seqscore.plans import scoring
+from seqscore.plans import backtest, scoring
 from seqscore.sources.bundle import Bundle
 from seqscore.sources.tables import DETAIL_SCHEMAS
 
@@ -89,3 +89,21 @@ def test_scoring_job_fails_on_a_bad_roster(spark, built):
     bad = roster.unionByName(spark.createDataFrame([("X1", "C", 999)], roster.schema))
     with pytest.raises(ValidationError):
         scoring.scoring_job(spark, bad, {"A": details, "B": b_details}, {"A": bundle})
+
+
+def test_reordered_csv_files_score_like_tables(spark, built, tmp_path):
+    roster, details, b_details, bundle, roster_rows = built
+    expected = {r["Test_id"]: r["Label"] for r in scoring.scoring_job(spark, roster, {"A": details, "B": b_details}, {"A": bundle}).scores.collect()}
+    (tmp_path / "roster.csv").write_text("Test,Test_id\n" + "".join(f"{c},{t}\n" for t, c in roster_rows))
+    details.select(*details.columns[::-1]).write.option("header", True).option("escape", '"').csv(str(tmp_path / "a"))
+    found = scoring.score_files(spark, str(tmp_path / "roster.csv"), {"A": str(tmp_path / "a"), "B": str(tmp_path / "absent")}, {"A": bundle}, fmt="csv")
+    rows = found.orderBy("position").collect()
+    assert [(r["position"], r["Test_id"]) for r in rows] == [(i + 1, t) for i, (t, _) in enumerate(roster_rows)]
+    assert all(abs(r["Label"] - expected[r["Test_id"]]) <= 1e-12 for r in rows)
+
+
+def test_later_months_keep_their_sittings_out_of_training(spark):
+    rows = [("a", 202301), ("a", 202402), ("b", 202301), ("c", 202401), ("d", None), ("b", 202312), ("e", 209913)]
+    earlier, later = backtest.split_by_month(spark.createDataFrame(rows, "Test_id string, TestDate int"), 202401)
+    assert sorted(map(tuple, earlier.collect())) == [("b", 202301), ("b", 202312)]
+    assert sorted(map(tuple, later.collect())) == [("a", 202402), ("c", 202401), ("e", 209913)]

@@ -13,6 +13,7 @@ from seqscore.operators import metrics, models
 from seqscore.operators.calibration import fit_isotonic
 from seqscore.plans import scoring, training
 from seqscore.sources.bundle import Bundle, load_bundle, save_bundle
+from seqscore.sources.tables import DETAIL_SCHEMAS
 
 SMALL = models.BoostParams(max_rounds=24, patience=4, first_rounds=8, max_depth=3, min_instances=5, selection_rounds=5)
 
@@ -134,3 +135,19 @@ def test_copies_of_a_sitting_share_a_fold_whatever_the_session(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1] and len(found[0]) == 180
+
+
+def test_a_bundle_of_different_classifiers_scores_alike_after_loading(spark, tmp_path):
+    members = models.fit_different_classifiers(_planted(spark, n=400, seed=5), SMALL)
+    names = ["Age_num", "A1_rt_mean", "A4_acc_rate"]
+    save_bundle(spark, Bundle(cohort="A", members=members, features=names), str(tmp_path / "mixed"))
+    loaded = load_bundle(spark, str(tmp_path / "mixed"))
+    assert len({type(m) for m in loaded.members}) == 3 and [type(m) for m in loaded.members] == [type(m) for m in members]
+    rows = [{"Test_id": f"t{i}", "Age": f"{20 + i % 50}a", "A1_4": f"{300 + 9 * i},{500 + i}", "A4_3": "1,0,1"} for i in range(40)]
+    details = spark.createDataFrame([{f.name: r.get(f.name) for f in DETAIL_SCHEMAS["A"].fields} for r in rows], DETAIL_SCHEMAS["A"])
+    before, after = ({r["Test_id"]: r for r in scoring.member_scores(details, "A", Bundle("A", m, None, names)).collect()} for m in (members, loaded.members))
+    assert len(before) == 40
+    for key, row in before.items():
+        assert len(row["members"]) == 3 and all(0 <= m <= 1 for m in row["members"])
+        assert abs(row["score"] - sum(row["members"]) / 3) < 1e-12
+        assert max(abs(a - b) for a, b in zip(row["members"], after[key]["members"])) < 1e-12

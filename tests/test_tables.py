@@ -110,3 +110,43 @@ def test_align_features_fills_and_orders(spark):
     assert got == {"a": [0.0, 0.0, 1.0], "b": [2.0, 0.0, 0.0]}
     auto = {r["Test_id"]: r["features"] for r in tables.align_features(df, None).collect()}
     assert auto == {"a": [1.0, 0.0], "b": [0.0, 2.0]}
+
+
+def test_csv_columns_are_found_by_name_in_every_file(spark, tmp_path):
+    roster = tmp_path / "roster"
+    roster.mkdir()
+    (roster / "b.csv").write_text("Test,Test_id\nB, 05\nA,04\n")
+    (roster / "a.csv").write_text("Test_id,extra,Test\n03,x,A\n01,y,B\n02,z,A\n")
+    (roster / "c d.csv").write_text("Test,Test_id\n" + "".join(f"A,c{i}\n" for i in range(500)))
+    read = sources.read_roster(spark, str(roster), fmt="csv")
+    rows = [(r["line_no"], r["Test_id"], r["Test"]) for r in read.orderBy("line_no").collect()]
+    assert rows[:5] == [(1, "03", "A"), (2, "01", "B"), (3, "02", "A"), (4, " 05", "B"), (5, "04", "A")]
+    assert rows[5:] == [(6 + i, f"c{i}", "A") for i in range(500)]
+
+
+def test_a_large_csv_roster_keeps_its_order_over_blocks(spark, tmp_path):
+    path = tmp_path / "roster.csv"
+    path.write_text("Test,Test_id\n" + "".join(f"A,{i * 7919 % 30000:06d}\n" for i in range(30000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        rows = sources.read_roster(spark, str(path)).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r["line_no"] for r in rows] == list(range(1, 30001))
+    assert [r["Test_id"] for r in rows] == [f"{i * 7919 % 30000:06d}" for i in range(30000)]
+
+
+def test_a_csv_roster_without_a_required_column_is_refused(spark, tmp_path):
+    path = tmp_path / "roster.csv"
+    path.write_text("id,Test\n1,A\n")
+    with pytest.raises(ValidationError, match="Test_id"):
+        sources.read_roster(spark, str(path))
+
+
+def test_all_repeated_ids_are_named(spark):
+    details = spark.createDataFrame([(f"T{i % 30:02d}",) for i in range(60)], "Test_id string")
+    with pytest.raises(ValidationError, match="lists them all") as failure:
+        tables.require_unique_ids(details, "A")
+    path = str(failure.value).split("; ")[1].split(" lists")[0]
+    assert {r["Test_id"] for r in spark.read.parquet(path).collect()} == {f"T{i:02d}" for i in range(30)}
