@@ -213,9 +213,13 @@ def similar_sets(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str
             yield pd.DataFrame({"key": _signed(np.concatenate([np.empty(0, np.uint64), *keys])), "set": np.repeat(np.array(list(seen), np.uint64).view(np.int64), list(map(len, keys)))})
 
     met = stored(texts.mapInPandas(meet, "key long, set long"), "meeting-sets")
-    # Of keys under which the same sets meet, one is enough.
-    counted = met.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("sum"), F.min("set").alias("least"), F.max("set").alias("most")).where("least <> most")
-    chosen = stored(counted.groupBy("n", "sum", "least", "most").agg(F.min("key").alias("key")).select("key", "n"), "meeting-keys")
+    # Of keys under which the same sets meet, one is enough. Sums of hashes tell which sets they are;
+    # where a sum overflows, the key counts as the only one of its kind.
+    mark = lambda name: F.shiftrightunsigned(F.xxhash64(name), 16)
+    counted = met.groupBy("key").agg(F.count("*").alias("n"), F.try_sum(mark("set")).alias("sum"), F.min("set").alias("least"))
+    counted = counted.withColumn("alone", F.try_multiply("n", mark("least"))).where("sum is null or alone is null or sum <> alone")
+    counted = counted.withColumn("sum", F.coalesce("sum", F.xxhash64("key")))
+    chosen = stored(counted.groupBy("n", "sum", "least").agg(F.min("key").alias("key")).select("key", "n"), "meeting-keys")
     sets = stored(rows.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap")), "different-sets")
     members = stored(met.join(chosen, "key"), "meeting-members").join(sets.select("set", "size", "bitmap"), "set")
     members = members.withColumn("tile", F.explode(_tiles(F.col("size"), F.col("set"), F.col("n") * 256, percent))).select(F.col("key").alias("group"), "tile", "set", "size", "bitmap")
