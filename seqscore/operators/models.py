@@ -18,10 +18,12 @@ import numpy as np
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqscore.operators import metrics
+from seqscore.plans.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -177,15 +179,45 @@ def staged_auc(model: GBTClassificationModel, val: DataFrame, label: str = "labe
     return metrics.auc_from_counts(counts, "margin", ["round"]).select("round", F.col("auc").alias("val_auc"))
 
 
+def _of_trees(model: GBTClassificationModel, trees: list, weights: list[float]) -> GBTClassificationModel:
+    """A model like ``model`` from JVM trees and their weights."""
+    sc = SparkContext._active_spark_context
+    kind = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    some, shares = sc._gateway.new_array(kind, len(trees)), sc._gateway.new_array(sc._jvm.double, len(trees))
+    for k, (tree, weight) in enumerate(zip(trees, weights)):
+        some[k], shares[k] = tree, float(weight)
+    java = sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, some, shares)
+    return GBTClassificationModel(java).setFeaturesCol(model.getFeaturesCol())
+
+
 def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
     """The model after its first ``rounds`` trees."""
-    sc, trees = SparkContext._active_spark_context, model._java_obj.trees()
-    kind = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    some, weights = sc._gateway.new_array(kind, rounds), sc._gateway.new_array(sc._jvm.double, rounds)
+    return _of_trees(model, list(model._java_obj.trees())[:rounds], model.treeWeights[:rounds])
+
+
+def resume_boosting(model: GBTClassificationModel, train: DataFrame, params: BoostParams, rounds: int, label: str = "label") -> GBTClassificationModel:
+    """Add ``rounds`` trees to a fitted model; those that it has stay as they are and are not fitted again.
+
+    Every new tree is fitted to what the margin so far leaves of the log loss. The
+    margins are stored every few rounds, so a round reads the last few trees, not all of them.
+    """
+    features, trees, weights = model.getFeaturesCol(), list(model._java_obj.trees()), list(model.treeWeights)
+    margin = vector_to_array(F.col("__raw"))[1]
+    scored = model.copy().setRawPredictionCol("__raw").setProbabilityCol("__probability").setPredictionCol("__class").transform(train)
+    rows = cut_lineage(with_weights(scored, label, params.pos_weight).select(features, "w", (2.0 * F.col(label) - 1.0).alias("__y"), margin.alias("__margin")))
     for k in range(rounds):
-        some[k], weights[k] = trees[k], float(model.treeWeights[k])
-    java = sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, some, weights)
-    return GBTClassificationModel(java).setFeaturesCol(model.getFeaturesCol())
+        left = 4.0 * F.col("__y") / (1.0 + F.exp(2.0 * F.col("__y") * F.col("__margin")))
+        forest = RandomForestRegressor(
+            featuresCol=features, labelCol="__left", weightCol="w", predictionCol="__step", numTrees=1, bootstrap=False, maxDepth=params.max_depth,
+            minInstancesPerNode=params.min_instances, subsamplingRate=params.subsample, featureSubsetStrategy=params.feature_subset, seed=params.seed + len(trees),
+        )
+        tree = forest.fit(rows.withColumn("__left", left))
+        trees.append(tree._java_obj.trees()[0])
+        weights.append(params.step_size)
+        rows = tree.transform(rows).withColumn("__margin", F.col("__margin") + params.step_size * F.col("__step")).drop("__step")
+        if k % 5 == 4:
+            rows = cut_lineage(rows)
+    return _of_trees(model, trees, weights)
 
 
 def patience_rounds(aucs: list[tuple[int, float | None]], patience: int) -> tuple[int, int | None]:

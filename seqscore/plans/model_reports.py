@@ -160,15 +160,41 @@ def select_by_importance(spark: SparkSession, root: str) -> DataFrame:
     return _prepared(spark, root, "A").selection
 
 
+def _holdout_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Cohort A: the stored rows of folds 0 to 3 and those of fold 4."""
+
+    def make() -> DataFrame:
+        feats = _labelled(spark, root, "A")
+        matrix = training.feature_matrix(feats, tables.numeric_feature_columns(feats))
+        return cut_lineage(training.with_folds(matrix, CONFIG))
+
+    folded = _once(spark, "holdout rows", root, _training_tables("A"), make)
+    return folded.filter(F.col("fold") < 4), folded.filter(F.col("fold") == 4)
+
+
+def resumed_boosting(spark: SparkSession, root: str, first: int = 20, rounds: int = 40) -> DataFrame:
+    """Validation AUC per round of a model saved after ``first`` rounds and extended to ``rounds``, and of one long fit."""
+
+    def make() -> DataFrame:
+        train, held_out = _holdout_rows(spark, root)
+        train = cut_lineage(models.bounded(train, SLOW_STEPS.fit_rows))
+        path = fresh_dir(spark, "boosting-so-far")
+        save_bundle(spark, Bundle("A", [models.fit_boosted_trees(train, SLOW_STEPS, first)]), path)
+        resumed = models.resume_boosting(load_bundle(spark, path, "A").members[0], train, SLOW_STEPS, rounds - first)
+        single = models.fit_boosted_trees(train, SLOW_STEPS, rounds)
+        auc = lambda model, name: models.staged_auc(model, held_out).withColumnRenamed("val_auc", name)
+        both = auc(resumed, "resumed_auc").join(auc(single, "single_auc"), "round")
+        return cut_lineage(both.select("round", (F.col("round") > first).alias("added"), "resumed_auc", "single_auc"))
+
+    return _once(spark, f"resumed boosting {first} {rounds}", root, _training_tables("A"), make)
+
+
 def _holdout(spark: SparkSession, root: str) -> tuple[models.StoppedFit, DataFrame]:
     """Cohort A: an early-stopped fit on folds 0 to 3, and the rows of fold 4 that validated it."""
 
     def make() -> tuple[models.StoppedFit, DataFrame]:
-        feats = _labelled(spark, root, "A")
-        matrix = training.feature_matrix(feats, tables.numeric_feature_columns(feats))
-        folded = cut_lineage(training.with_folds(matrix, CONFIG))
-        held_out = folded.filter(F.col("fold") == 4)
-        return models.fit_with_early_stopping(folded.filter(F.col("fold") < 4), held_out, SLOW_STEPS), held_out
+        train, held_out = _holdout_rows(spark, root)
+        return models.fit_with_early_stopping(train, held_out, SLOW_STEPS), held_out
 
     return _once(spark, "holdout", root, _training_tables("A"), make)
 

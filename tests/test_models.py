@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -151,3 +152,19 @@ def test_a_bundle_of_different_classifiers_scores_alike_after_loading(spark, tmp
         assert len(row["members"]) == 3 and all(0 <= m <= 1 for m in row["members"])
         assert abs(row["score"] - sum(row["members"]) / 3) < 1e-12
         assert max(abs(a - b) for a, b in zip(row["members"], after[key]["members"])) < 1e-12
+
+
+def test_resumed_boosting_keeps_its_trees_and_learns_like_one_fit(spark):
+    df, val = _planted(spark, n=800, seed=6), _planted(spark, n=800, seed=7)
+    slow = replace(SMALL, step_size=0.1)
+    short, whole = models.fit_boosted_trees(df, slow, 4), models.fit_boosted_trees(df, slow, 12)
+    resumed = models.resume_boosting(short, df, slow, 8)
+    assert resumed.getNumTrees == 12 and resumed.treeWeights == whole.treeWeights
+    assert [t.toDebugString.split("\n")[1:] for t in resumed.trees[:4]] == [t.toDebugString.split("\n")[1:] for t in short.trees]
+    loss = lambda m: models.positive_probability(m, df, "p").agg(F.avg(-F.log(F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p"))))).first()[0]
+    plain = replace(slow, pos_weight=1.0, subsample=1.0, feature_subset="all")
+    start = models.fit_boosted_trees(df, plain, 4)
+    exact, added = models.fit_boosted_trees(df, plain, 12), models.resume_boosting(start, df, plain, 8)
+    assert loss(added) < loss(start) and loss(added) == pytest.approx(loss(exact), rel=1e-3)
+    found, single = ({r["round"]: r["val_auc"] for r in models.staged_auc(m, val).collect()} for m in (resumed, whole))
+    assert all(abs(found[r] - single[r]) < 1e-9 for r in range(1, 5)) and all(abs(found[r] - single[r]) < 0.05 for r in found)
