@@ -1,9 +1,9 @@
 """The scoring job: roster, detail tables and bundles to one validated score per sitting.
 
 1. validate the roster (ids present, cohort exactly A or B);
-2. per cohort: fail on repeated detail ids, left-join the roster rows to the
-   details, derive the features, align them to the bundle's feature list,
-   average the members' probabilities, calibrate and clip;
+2. per cohort: fail on repeated detail ids, derive the features where the details lie,
+   align them to the bundle's feature list, average the members' probabilities,
+   calibrate and clip; then give each roster row its score, so that no packed cell is shuffled;
 3. give every roster id without a score 0.0 (a cohort without bundle or
    detail rows, or an id the cohort did not score);
 4. store the score table once, validate count, finiteness and range, write
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seqscore.operators import metrics, models, tables
 from seqscore.operators.calibration import apply_calibration
 from seqscore.operators.features import FEATURE_BUILDERS, FEATURE_COLUMNS, feature_table
-from seqscore.plans.workspace import cut_lineage
+from seqscore.plans.workspace import cut_lineage, stored
 from seqscore.sources.bundle import Bundle
 from seqscore.sources.tables import balanced, read_details, read_roster, write_scores
 
@@ -52,6 +52,20 @@ def score_cohort(details_with_roster: DataFrame, cohort: str, bundle: Bundle | N
     return score_rows(details_with_roster, cohort, bundle, ["Test_id"], "Label")
 
 
+def roster_scores(roster: DataFrame, details: DataFrame, cohort: str, bundle: Bundle) -> DataFrame:
+    """``Test_id`` and ``Label`` (the score) of a cohort's roster rows.
+
+    A row of missing cells is scored along with the details; ids without a detail row get its score.
+    """
+    spark = details.sparkSession
+    absent = spark.createDataFrame([(None,) * len(details.columns)], details.schema).withColumn("__known", F.lit(False))
+    rows = details.withColumn("__known", F.lit(True)).unionByName(absent)
+    scored = stored(score_rows(rows, cohort, bundle, ["Test_id", "__known"], "Label"), f"detail-scores-{cohort}")
+    without = scored.where(~F.col("__known")).first()["Label"]
+    ids = tables.split_cohort(roster, cohort, ["Test_id"])
+    return ids.join(scored.where("__known").select("Test_id", "Label"), "Test_id", "left").fillna(without, ["Label"])
+
+
 def member_scores(details: DataFrame, cohort: str, bundle: Bundle) -> DataFrame:
     """``Test_id``, each member's probability of label 1 in bundle order, and their mean as ``score``."""
     rows, names = bundle_vectors(details, cohort, bundle, ["Test_id"]), [f"__m{i}" for i in range(len(bundle.members))]
@@ -86,31 +100,30 @@ def scoring_job(
         if details is None:
             continue
         tables.require_unique_ids(details, cohort)
-        joined = tables.attach_details(roster, details, cohort)
-        s = score_cohort(joined.drop("matched"), cohort, bundles.get(cohort))
-        if s is not None:
-            parts.append(s.withColumn("cohort", F.lit(cohort)))
+        bundle = bundles.get(cohort)
+        if bundle is not None and bundle.members and not details.isEmpty():
+            parts.append(roster_scores(roster, details, cohort, bundle).withColumn("cohort", F.lit(cohort)))
     if parts:
         scored = parts[0]
         for p in parts[1:]:
             scored = scored.unionByName(p)
     else:
         scored = spark.createDataFrame([], "Test_id string, Label double, cohort string")
-    stored = cut_lineage(tables.complete_scores(roster, scored, carry=["cohort"]))
-    checks = tables.require_valid_scores(stored, expected, defaulted="defaulted")
-    per_cohort = metrics.score_summary(stored.filter(~F.col("defaulted")), "Label", ["cohort"])
-    overall = metrics.score_summary(stored.withColumn("cohort", F.lit("all")), "Label", ["cohort"])
+    complete = cut_lineage(tables.complete_scores(roster, scored, carry=["cohort"]))
+    checks = tables.require_valid_scores(complete, expected, defaulted="defaulted")
+    per_cohort = metrics.score_summary(complete.filter(~F.col("defaulted")), "Label", ["cohort"])
+    overall = metrics.score_summary(complete.withColumn("cohort", F.lit("all")), "Label", ["cohort"])
     summary = per_cohort.unionByName(overall)
     defaulted = checks["defaulted"]
     if output:
-        write_scores(stored, output, order_col="line_no")
+        write_scores(complete, output, order_col="line_no")
     for row in summary.collect():
         log.info(
             "scores %s: rows=%s mean=%s std_pop=%s std_samp=%s min=%s max=%s",
             row["cohort"], row["rows"], row["mean"], row["std_pop"], row["std_samp"], row["min"], row["max"],
         )
     log.info("ids defaulted to 0.0: %d of %d", defaulted, expected)
-    return ScoringResult(scores=stored.select("Test_id", "Label"), lines=stored.select("line_no", "Test_id", "Label"), summary=summary, defaulted=defaulted, output=output)
+    return ScoringResult(scores=complete.select("Test_id", "Label"), lines=complete.select("line_no", "Test_id", "Label"), summary=summary, defaulted=defaulted, output=output)
 
 
 def score_files(spark: SparkSession, roster: str, details: dict[str, str], bundles: dict[str, Bundle | None], output: str | None = None, fmt: str | None = None) -> DataFrame:

@@ -107,3 +107,16 @@ def test_later_months_keep_their_sittings_out_of_training(spark):
     earlier, later = backtest.split_by_month(spark.createDataFrame(rows, "Test_id string, TestDate int"), 202401)
     assert sorted(map(tuple, earlier.collect())) == [("b", 202301), ("b", 202312)]
     assert sorted(map(tuple, later.collect())) == [("a", 202402), ("c", 202401), ("e", 209913)]
+
+
+def test_scoring_shuffles_no_packed_cells(spark, built, capsys):
+    _, details, _, bundle, _ = built
+    scoring.score_rows(details, "A", bundle, ["Test_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan
+
+
+def test_without_detail_rows_every_id_scores_zero(spark, built):
+    roster, details, b_details, bundle, roster_rows = built
+    found = scoring.scoring_job(spark, roster, {"A": details.limit(0), "B": b_details}, {"A": bundle})
+    assert found.defaulted == len(roster_rows)
