@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from seqscore.operators import features as FT
 from seqscore.operators import profiles as P
-from seqscore.sources.tables import DETAIL_SCHEMAS
+from seqscore.sources.tables import DETAIL_SCHEMAS, read_table
 
 
 def _empty(spark, cohort):
@@ -77,3 +78,30 @@ def test_missing_age_is_in_no_bin(spark):
 def test_feature_column_list_matches_the_table(spark, cohort):
     out = FT.FEATURE_BUILDERS[cohort](_empty(spark, cohort))
     assert [c for c in out.columns if c not in ("Test_id", "PrimaryKey", "Age", "TestDate")] == FT.FEATURE_COLUMNS[cohort]
+
+
+def test_pools_and_comprehensive_risk_of_cohort_b_by_value(spark, odd):
+    table = FT.features_b(read_table(spark, odd, "exam_b")).toPandas().astype(float, errors="ignore")
+
+    def same(name, expected):
+        np.testing.assert_allclose(table[name].astype(float), expected, rtol=1e-9, atol=1e-9, err_msg=name)
+
+    pools = {"acc": FT.B_ACC_POOL, "rt": FT.B_RT_MEANS, "consistency": FT.B_CONSISTENCY_POOL}
+    pools = {name: table[members].astype(float) for name, members in pools.items()}
+    same("B_overall_acc", pools["acc"].mean(axis=1))
+    same("B_overall_acc_min", pools["acc"].min(axis=1))
+    same("B_overall_rt_mean", pools["rt"].mean(axis=1))
+    same("B_overall_rt_cv", pools["rt"].std(axis=1) / (pools["rt"].mean(axis=1) + 1e-6))
+    same("B_overall_consistency", pools["consistency"].mean(axis=1))
+    same("B_overall_consistency_std", pools["consistency"].std(axis=1))
+    trends = table[FT.B_TREND_POOL].astype(float)
+    same("B_overall_trend_mean", trends.mean(axis=1))
+    same("B_overall_trend_std", trends.std(axis=1))
+
+    value = lambda name, missing=0.0: table[name].astype(float).fillna(missing)
+    decline = (value("B123_acc_total_change") + value("B345_acc_decline")) / 2
+    attention = 0.6 * (1 - value("B678_acc_min", 1.0)) + 0.4 * (1 - value("B678_acc_consistency", 1.0))
+    switching = (value("B1_task_switch_cost") + value("B2_task_switch_cost")) / 2
+    overall = (value("B_overall_rt_cv") + 3 - value("B_overall_acc") - value("B_overall_consistency") - value("B_overall_acc_min")) / 4
+    same("RiskScore_B", overall)
+    same("TypeB_comprehensive_risk", 0.3 * decline + 0.3 * attention + 0.2 * switching + 0.2 * overall)
