@@ -57,8 +57,8 @@ def roster_scores(roster: DataFrame, details: DataFrame, cohort: str, bundle: Bu
 
     A row of missing cells is scored along with the details; ids without a detail row get its score.
     """
-    spark = details.sparkSession
-    absent = spark.createDataFrame([(None,) * len(details.columns)], details.schema).withColumn("__known", F.lit(False))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in details.schema]
+    absent = details.sparkSession.range(1).select(*missing, F.lit(False).alias("__known"))
     rows = details.withColumn("__known", F.lit(True)).unionByName(absent)
     scored = stored(score_rows(rows, cohort, bundle, ["Test_id", "__known"], "Label"), f"detail-scores-{cohort}")
     without = scored.where(~F.col("__known")).first()["Label"]
