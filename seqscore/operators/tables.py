@@ -111,6 +111,12 @@ def cohort_table(roster: DataFrame, details: DataFrame, cohort: str) -> DataFram
     return r.join(details, "Test_id", "left")
 
 
+def with_absent_ids(roster: DataFrame, details: DataFrame, cohort: str) -> DataFrame:
+    """The detail rows, and one row of missing cells for each of the cohort's roster ids that has none."""
+    absent = split_cohort(roster, cohort, ["Test_id"]).join(details.select("Test_id"), "Test_id", "left_anti").distinct()
+    return details.unionByName(absent, allowMissingColumns=True)
+
+
 def complete_scores(roster: DataFrame, scores: DataFrame, order_col: str = "line_no", carry: list[str] | None = None) -> DataFrame:
     """Every roster row with its score, 0.0 where no model scored it.
 

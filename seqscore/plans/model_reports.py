@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seqscore.operators import metrics, models, selection, tables
 from seqscore.operators.features import features_a as build_features_a
-from seqscore.plans import backtest, scoring, training
+from seqscore.plans import backtest, drivers, scoring, training
 from seqscore.plans.workspace import cut_lineage, fresh_dir
 from seqscore.sources.bundle import Bundle, load_bundle, save_bundle
 from seqscore.sources.tables import balanced, read_details, read_roster, read_table, table_version
@@ -140,6 +140,18 @@ def period_backtest(spark: SparkSession, root: str, first_month: int = 202401) -
     return _once(spark, f"backtest {first_month}", root, ["train_roster", "train_a", "train_b"], lambda: reduce(DataFrame.unionByName, training.side_by_side(run, ["A", "B"]).values()))
 
 
+def unseen_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort, how well the models do on drivers that they never saw, beside the usual random folds."""
+
+    def run(cohort: str) -> DataFrame:
+        roster = read_roster(spark, f"{root}/train_roster.parquet", training=True)
+        keys = read_details(spark, f"{root}/train_{cohort.lower()}.parquet", cohort).select("Test_id", "PrimaryKey")
+        labelled = tables.cohort_table(roster, keys, cohort)
+        return cut_lineage(drivers.unseen_drivers(labelled, _prepared(spark, root, cohort), cohort_result(spark, root, cohort).oof, cohort, CONFIG))
+
+    return _once(spark, "unseen drivers", root, ["train_roster", "train_a", "train_b"], lambda: reduce(DataFrame.unionByName, training.side_by_side(run, ["A", "B"]).values()))
+
+
 def mixed_model_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Exam A sittings scored by a saved bundle of boosted trees, a random forest and a logistic regression."""
 
@@ -231,6 +243,17 @@ def scoring_job(spark: SparkSession, root: str) -> DataFrame:
     return _scored_exam(spark, root).scores
 
 
+def score_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every exam risk score explained: what each model feature adds to the sitting's log-odds."""
+    roster, parts = read_roster(spark, f"{root}/exam_roster.parquet", training=False), []
+    for cohort in ("A", "B"):
+        details = balanced(read_details(spark, f"{root}/exam_{cohort.lower()}.parquet", cohort, required=False))
+        if not details.isEmpty():
+            trained = cohort_result(spark, root, cohort)
+            parts.append(scoring.score_reasons(roster, details, cohort, trained.bundle, trained.bundle_path))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def score_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, both stds, min and max of the exam scores per cohort and overall."""
     return _scored_exam(spark, root).summary

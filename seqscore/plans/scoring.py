@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqscore.operators import metrics, models, tables
+from seqscore.operators import explain, metrics, models, tables
 from seqscore.operators.calibration import apply_calibration
 from seqscore.operators.features import FEATURE_BUILDERS, FEATURE_COLUMNS, feature_table
 from seqscore.plans.workspace import cut_lineage, stored
@@ -66,6 +66,19 @@ def roster_scores(roster: DataFrame, details: DataFrame, cohort: str, bundle: Bu
     return ids.join(scored.where("__known").select("Test_id", "Label"), "Test_id", "left").fillna(without, ["Label"])
 
 
+def score_reasons(roster: DataFrame, details: DataFrame, cohort: str, bundle: Bundle, path: str) -> DataFrame:
+    """What each feature adds to the log-odds of a cohort's roster rows: ``Test_id, cohort, base, margin, reasons``.
+
+    ``path`` holds the saved bundle, whose members must be boosted trees. Ids without a
+    detail row are explained as rows of missing cells, as they are scored.
+    """
+    tables.require_unique_ids(details, cohort)
+    leaves = [explain.saved_leaves(roster.sparkSession, f"{path}/member_{i}") for i in range(len(bundle.members))]
+    rows = bundle_vectors(tables.with_absent_ids(roster, details, cohort), cohort, bundle, ["Test_id"])
+    found = explain.explain(rows, leaves, bundle.features, ["Test_id"])
+    return tables.split_cohort(roster, cohort, ["Test_id"]).join(found, "Test_id").select("Test_id", F.lit(cohort).alias("cohort"), "base", "margin", "reasons")
+
+
 def member_scores(details: DataFrame, cohort: str, bundle: Bundle) -> DataFrame:
     """``Test_id``, each member's probability of label 1 in bundle order, and their mean as ``score``."""
     rows, names = bundle_vectors(details, cohort, bundle, ["Test_id"]), [f"__m{i}" for i in range(len(bundle.members))]

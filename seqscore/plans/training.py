@@ -2,8 +2,8 @@
 
 Per cohort:
 
-1. left-join the cohort's roster rows to its detail rows and derive the
-   feature table (139 columns for A, 197 for B), missing values as 0.0;
+1. derive the feature table (139 columns for A, 197 for B) of the detail rows and
+   join it to the cohort's roster rows, missing values as 0.0;
 2. store the feature matrix once in the shared checkpoint folder;
 3. drop features that correlate above 0.95 with an earlier one;
 4. keep features by gain share from one boosted-tree fit;
@@ -79,9 +79,12 @@ class CohortResult:
 
 
 def labelled_features(roster: DataFrame, details: DataFrame, cohort: str) -> DataFrame:
-    """The cohort's training roster rows with their feature table."""
-    joined = tables.cohort_table(roster, details, cohort)
-    return FEATURE_BUILDERS[cohort](joined)
+    """The cohort's training roster rows with their feature table.
+
+    Features are derived where the details lie, so the join moves them and no packed cell.
+    """
+    labels = tables.split_cohort(roster, cohort, ["Test_id", "Label"])
+    return labels.join(FEATURE_BUILDERS[cohort](tables.with_absent_ids(roster, details, cohort)), "Test_id")
 
 
 def feature_matrix(feats: DataFrame, names: list[str]) -> DataFrame:
@@ -146,12 +149,17 @@ def with_folds(rows: DataFrame, config: TrainingConfig, label: str = "label") ->
     return rows.join(selection.sitting_folds(rows, label, "Test_id", config.folds, config.seed), "Test_id")
 
 
-def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: TrainingConfig, prepared: Prepared | None = None) -> CohortResult:
-    params = config.params[cohort]
-    prepared = prepared or select_features(spark, feats, cohort, config)
-    selected, sel_table = prepared.selected, prepared.selection
-    data = cut_lineage(with_folds(project(prepared.matrix, prepared.names, selected), config))
+@dataclass
+class CrossValidation:
+    """The fit of each fold, every row's score by the model that did not see it, and the rows fitted on."""
 
+    fits: list[models.StoppedFit]
+    oof: DataFrame
+    fitted_rows: dict
+
+
+def cross_validate(data: DataFrame, params: models.BoostParams, config: TrainingConfig) -> CrossValidation:
+    """Fit a model for each ``fold`` of ``data`` on the other folds and score that fold with it."""
     fitted_rows = {}
 
     def fit_fold(k: int) -> models.StoppedFit:
@@ -166,21 +174,25 @@ def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: Tra
     # several driver threads keeps the cluster busy between the small per-tree jobs.
     with ThreadPoolExecutor(max_workers=max(1, config.parallelism)) as pool:
         fits = list(pool.map(fit_fold, range(config.folds)))
-    fold_models = {}
-    histories = {}
     oof_parts = []
     for k, fit in enumerate(fits):
-        fold_models[k + 1] = fit.model
-        histories[k + 1] = fit
         val = data.filter(F.col("fold") == k)
         scored = models.positive_probability(fit.model, val, "score").select(
             "__rid", "Test_id", *[c for c in DESCRIPTIVE if c in data.columns], (F.col("fold") + 1).alias("fold"), "label", "score"
         )
         oof_parts.append(scored)
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
-    oof = cut_lineage(oof)
+    return CrossValidation(fits, cut_lineage(reduce(DataFrame.unionByName, oof_parts)), fitted_rows)
+
+
+def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: TrainingConfig, prepared: Prepared | None = None) -> CohortResult:
+    params = config.params[cohort]
+    prepared = prepared or select_features(spark, feats, cohort, config)
+    selected, sel_table = prepared.selected, prepared.selection
+    data = cut_lineage(with_folds(project(prepared.matrix, prepared.names, selected), config))
+    validated = cross_validate(data, params, config)
+    oof = validated.oof
+    histories = {k: fit for k, fit in enumerate(validated.fits, 1)}
+    fold_models = {k: fit.model for k, fit in histories.items()}
 
     fold_metrics = metrics.combined_score(oof, "score", "label", groups=["fold"])
     fold_rows = fold_metrics.collect()
@@ -225,7 +237,7 @@ def train_cohort(spark: SparkSession, feats: DataFrame, cohort: str, config: Tra
         importances=top,
         histories=histories,
         selection=sel_table,
-        fitted_rows=fitted_rows,
+        fitted_rows=validated.fitted_rows,
     )
 
 
