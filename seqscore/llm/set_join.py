@@ -24,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqscore.llm.components import connected_components
@@ -200,7 +200,7 @@ def similar_sets(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Words()
         for batch in batches:
-            seen, keys = {}, []
+            seen, keys, frequent = {}, [], [np.empty(0, bool)]
             for text in batch["text"]:
                 shingles = shingle_set(text, known, width)
                 name = xxhash.xxh64_intdigest(shingles.tobytes())
@@ -210,18 +210,25 @@ def similar_sets(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str
                 late = last[np.minimum(np.searchsorted(last, shingles), len(last) - 1)] == shingles if len(last) else np.zeros(len(shingles), bool)
                 seen[name] = min(first, len(shingles))
                 keys.append(np.concatenate([shingles[~late][:first], shingles[late]])[:first])
-            yield pd.DataFrame({"key": _signed(np.concatenate([np.empty(0, np.uint64), *keys])), "set": np.repeat(np.array(list(seen), np.uint64).view(np.int64), list(map(len, keys)))})
+                frequent.append(np.arange(len(keys[-1])) >= len(late) - late.sum())
+            yield pd.DataFrame({"key": _signed(np.concatenate([np.empty(0, np.uint64), *keys])), "set": np.repeat(np.array(list(seen), np.uint64).view(np.int64), list(map(len, keys))), "frequent": np.concatenate(frequent)})
 
-    met = stored(texts.mapInPandas(meet, "key long, set long"), "meeting-sets")
+    met = stored(texts.mapInPandas(meet, "key long, set long, frequent boolean"), "meeting-sets")
     # Of keys under which the same sets meet, one is enough. Sums of hashes tell which sets they are;
     # where a sum overflows, the key counts as the only one of its kind.
     mark = lambda name: F.shiftrightunsigned(F.xxhash64(name), 16)
-    counted = met.groupBy("key").agg(F.count("*").alias("n"), F.try_sum(mark("set")).alias("sum"), F.min("set").alias("least"))
-    counted = counted.withColumn("alone", F.try_multiply("n", mark("least"))).where("sum is null or alone is null or sum <> alone")
-    counted = counted.withColumn("sum", F.coalesce("sum", F.xxhash64("key")))
-    chosen = stored(counted.groupBy("n", "sum", "least").agg(F.min("key").alias("key")).select("key", "n"), "meeting-keys")
+    totals = {"n": F.count("*"), "sum": F.try_sum(mark("set")), "least": F.min("set")}
+    several = F.expr("n > 1 and (sum is null or alone is null or sum <> alone)")
+    with_several = lambda rows: rows.withColumn("alone", F.try_multiply("n", mark("least"))).where(several).drop("alone")
+    # Most keys have one set and end here. A rare key's few rows are counted where they meet, so they are
+    # shuffled once; a frequent key may have any number of rows, so it is counted before the shuffle.
+    frequent, one_key = met.where("frequent"), Window.partitionBy("key")
+    counted = with_several(frequent.groupBy("key").agg(*(total.alias(name) for name, total in totals.items())))
+    rare = with_several(met.where("not frequent").select("key", "set", *(total.over(one_key).alias(name) for name, total in totals.items())))
+    met = stored(rare.unionByName(frequent.select("key", "set").join(counted, "key")), "repeated-keys").withColumn("sum", F.coalesce("sum", F.xxhash64("key")))
+    chosen = stored(met.groupBy("n", "sum", "least").agg(F.min("key").alias("key")).select("key"), "meeting-keys")
     sets = stored(rows.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap")), "different-sets")
-    members = stored(met.join(chosen, "key"), "meeting-members").join(sets.select("set", "size", "bitmap"), "set")
+    members = stored(met.select("key", "set", "n").join(chosen, "key"), "meeting-members").join(sets.select("set", "size", "bitmap"), "set")
     members = members.withColumn("tile", F.explode(_tiles(F.col("size"), F.col("set"), F.col("n") * 256, percent))).select(F.col("key").alias("group"), "tile", "set", "size", "bitmap")
     groups = connected_components(_linked(members, percent))
 
