@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -255,15 +257,21 @@ class SpanTagger:
 
 
 def personal_spans(texts: list[str | None], tagger: SpanTagger | None) -> list[tuple[list[Span], list[Span]]]:
-    """For each text the spans found by pattern, and those that the tagger adds beside them."""
+    """For each text the spans found by pattern, and those that the tagger adds beside them; no added span overlaps another."""
     texts = [t or "" for t in texts]
     base = [pattern_spans(t) for t in texts]
     more = tagger.find(texts) if tagger else [[] for _ in texts]
     added = []
     for text, known, spans in zip(texts, base, more):
         taken = sorted((start, end) for _, start, end in known)
-        free = lambda a, b: not any(start < b and a < end for start, end in taken)
-        added.append([(kind, a, b) for kind, a, b in spans if is_valid(kind, text[a:b]) and free(a, b)])
+        starts, ends = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
+        found, past = [], 0
+        # Parts of a very long stretch overlap, so a span may come twice, or once cut short.
+        for kind, a, b in sorted(spans, key=lambda s: (s[1], -s[2])):
+            if a >= max(past, ends[bisect_left(starts, b)]) and is_valid(kind, text[a:b]):
+                found.append((kind, a, b))
+                past = b
+        added.append(found)
     return list(zip(base, added))
 
 
@@ -278,13 +286,15 @@ def train_tagger(docs: DataFrame, text_col: str = "text", examples: int = 3000,
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                spans, past = pattern_spans(text), -1
+                spans, past = sorted(pattern_spans(text), key=lambda s: s[1]), -1
+                starts, longest = [a for _, a, _ in spans], max((b - a for _, a, b in spans), default=0)
+                between = lambda low, high: spans[bisect_left(starts, low) : bisect_left(starts, high)]
                 for m in SUSPECT.finditer(text):
                     if m.start() >= past:
                         start = max(0, m.start() - (m.start() * 7919 + len(text) * 31) % (window // 2))
-                        start = min([start, *(a for _, a, b in spans if a < start < b)])  # a cut span would teach a wrong start
+                        start = min([start, *(a for _, a, b in between(start - longest, start) if b > start)])  # a cut span would teach a wrong start
                         past = start + window
-                        inside = [f"{kind}:{a - start}:{b - start}" for kind, a, b in spans if start <= a < past]
+                        inside = [f"{kind}:{a - start}:{b - start}" for kind, a, b in sorted(between(start, past), key=lambda s: KINDS.index(s[0]))]
                         rows.append((text[start:past], ",".join(inside)))
             yield pd.DataFrame(rows, columns=["window", "spans"])
 
