@@ -168,3 +168,20 @@ def test_resumed_boosting_keeps_its_trees_and_learns_like_one_fit(spark):
     assert loss(added) < loss(start) and loss(added) == pytest.approx(loss(exact), rel=1e-3)
     found, single = ({r["round"]: r["val_auc"] for r in models.staged_auc(m, val).collect()} for m in (resumed, whole))
     assert all(abs(found[r] - single[r]) < 1e-9 for r in range(1, 5)) and all(abs(found[r] - single[r]) < 0.05 for r in found)
+
+
+def test_more_rounds_are_added_without_fitting_the_earlier_ones_again(spark, monkeypatch):
+    df, fitted, fit = _planted(spark, n=900, seed=8), [], models.fit_boosted_trees
+    monkeypatch.setattr(models, "fit_boosted_trees", lambda train, params, rounds, *rest: fitted.append(rounds) or fit(train, params, rounds, *rest))
+    params = replace(SMALL, step_size=0.05, max_rounds=40, patience=12)
+    found = models.fit_with_early_stopping(df.filter(F.col("Test_id") < "id0600"), df.filter(F.col("Test_id") >= "id0600"), params)
+    assert len(found.history) > params.first_rounds and sum(fitted) <= len(found.history)
+
+
+def test_trees_added_in_parts_are_those_added_at_once(spark):
+    df = _planted(spark, n=500, seed=9)
+    start = models.fit_boosted_trees(df, SMALL, 1)
+    with models.Boosting(start, df, SMALL) as parts, models.Boosting(start, df, SMALL) as whole:
+        parts.add(7)
+        a, b = parts.add(13), whole.add(20)
+    assert a.getNumTrees == 21 and a.toDebugString.split("\n")[1:] == b.toDebugString.split("\n")[1:]
