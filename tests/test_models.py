@@ -185,3 +185,24 @@ def test_trees_added_in_parts_are_those_added_at_once(spark):
         parts.add(7)
         a, b = parts.add(13), whole.add(20)
     assert a.getNumTrees == 21 and a.toDebugString.split("\n")[1:] == b.toDebugString.split("\n")[1:]
+
+
+def test_fits_side_by_side_are_those_made_alone_in_the_jobs_of_the_longest(spark, monkeypatch):
+    df = _planted(spark, n=900, seed=10)
+    early = F.col("Test_id") < "id0450"
+    sides, jobs, sums = [(df.filter(early), df.filter(~early)), (df.filter(~early), df.filter(early))], [], models.SideBySide._sums
+    alone = [models.fit_with_early_stopping(*side, SMALL) for side in sides]
+    monkeypatch.setattr(models.SideBySide, "_sums", lambda *args: jobs.append(1) or sums(*args))
+    together = models.fit_side_by_side(sides, SMALL)
+    assert len(jobs) <= SMALL.max_depth * SMALL.max_rounds
+    for a, b in zip(together, alone):
+        assert a.best_round == b.best_round and dict(a.history) == pytest.approx(dict(b.history))
+        assert a.model.toDebugString.split("\n")[1:] == b.model.toDebugString.split("\n")[1:]
+
+
+def test_validation_shuffles_packed_margins_not_rows_times_rounds(spark):
+    df = _planted(spark, n=2000, seed=11).repartition(2)
+    model = models.fit_boosted_trees(df, SMALL, 12)
+    margins = models.staged_margins(model, df)
+    labels = margins.groupBy("round").agg(F.sum(F.length("margins") / 8).alias("n")).collect()
+    assert len(labels) == 12 and margins.count() < 12 * 100 < sum(r["n"] for r in labels)
