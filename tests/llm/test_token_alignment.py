@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -98,3 +99,13 @@ def test_pair_counts_are_exact(spark):
     assert {(r["first_id"], r["second_id"]): r["links"] for r in found} == counts
     assert all(1 <= r["documents"] <= min(r["links"], len(texts)) for r in found)
     assert max(r["documents"] for r in found) > 80
+
+
+def test_bitmaps_are_shuffled_once(spark, capsys):
+    bitmaps = spark.createDataFrame([(0, 7, 0, 1, 1, False, b"\0\0")], "block long, pair long, plane int, ones long, new long, dense boolean, bitmap binary")
+    counts = spark.createDataFrame([(7, 1, True)], "pair long, links long, best boolean").hint("merge")
+    found = token_alignment.return_counts(bitmaps, counts)
+    found.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(moved) == 4 and sum("bitmap" in columns for columns in moved) == 1
+    assert [tuple(r) for r in found.collect()] == [(0, 0, 1, 1)]
