@@ -96,6 +96,18 @@ MASKED = [
 ]
 
 
+def test_rates_count_whole_tokens(spark):
+    """Each token counts once, as text, whatever stands beside it; the count needs no function for each token."""
+    cells = ["1,1,1", "11,1,111", "1", ",1,", " 1,1.0,1", "é,1,é", ",", "", None, "2,1,2,2"]
+    df = spark.createDataFrame(list(enumerate(cells)), "i int, c string")
+    for codes in (["1"], ["1", "2"], ["2", "2"], ["é"], ["", "1"], ["1,1"]):
+        rate = Q.token_set_rate("c", codes)
+        want = [sum(t in codes for t in c.split(",")) / len(c.split(",")) if c else None for c in cells]
+        assert [r[0] for r in df.select(rate, "i").orderBy("i").collect()] == want, codes
+    plan = df.select(Q.token_set_rate("c", ["1", "2"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+
+
 def test_masked_statistics(spark):
     df = spark.createDataFrame([(i, c, v) for i, (c, v, *_) in enumerate(MASKED)], "i int, c string, v string")
     spec = P.Spec(
