@@ -60,3 +60,12 @@ def test_null_and_repeated_ids(spark):
     found = set_join.similar_sets(spark.createDataFrame([(i, t, 1, "x", "y") for i, t in zip(ids, texts)], DOCS)).collect()
     assert sorted(tuple(-1 if v is None else v for v in r) for r in found) == plain_components(ids, texts)
     assert set_join.similar_sets(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_texts_without_a_candidate_are_dropped_before_the_join(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id")
+    wanted = rows.where("doc_id is null or doc_id % 50 = 0").withColumnRenamed("doc_id", "of_id")
+    left = [r[0] for r in set_join.likely_in(rows, "doc_id", wanted, "of_id").collect()]
+    assert {None, *range(0, 20_000, 50)} <= set(left)
+    assert len(left) < 420
+    assert set_join.likely_in(rows, "doc_id", wanted.limit(0), "of_id").count() == 0
