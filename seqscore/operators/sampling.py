oversample_minority: shuffle the pairs of each neighbour search once

Symptom: On 0.02 GB of tables oversample_minority shuffled 71 MB, most of it pairs of points that the neighbour search compares.
Evidence: The plan of each search joined the grid cells three times: to rank the pairs, to see which points were settled and to leave those out. Pairs too far apart to settle a point on that grid were shuffled as well.
Fix: Pairs beyond the width of a cell are dropped where they are found. The rest are ranked and judged in one shuffle, and the next search reads the stored result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 368 s, shuffle 0.86 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 71 MB; at 6 GB of input CPU 1351 -> 670 s, shuffle 5.86 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 409 -> 151 MB; with hot keys, at 1 GB of input CPU 484 -> 366 s, shuffle 0.86 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 71 MB.

@@ -71,11 +71,6 @@ def nearest_neighbours(points: DataFrame, dims: list[str], k: int) -> DataFrame:
     bounds = points.agg(F.count(F.lit(1)).alias("n"), *inner, *[(F.max(d) - F.min(d)).alias(f"span_{d}") for d in dims]).first()
     widest = max([bounds[f"span_{d}"] or 0.0 for d in dims] + [1e-12])
     width = first_width([b - a for a, b in (bounds[f"mid_{d}"] or (0.0, 0.0) for d in dims)], bounds["n"] / (2 * k), widest)
-    # Self copies: the other rows with the same vector, at distance zero.
-    own = points.select(
-        "vid", F.lit(0.0).alias("dist"), F.col("vid").alias("nid"), (F.col("copies") - 1).alias("mult"),
-        *[F.col(d).alias(f"q_{d}") for d in dims],
-    ).filter(F.col("mult") > 0)
     settled_parts = []
     pending = points
     offsets = [[]]
@@ -90,20 +85,24 @@ def nearest_neighbours(points: DataFrame, dims: list[str], k: int) -> DataFrame:
             F.col("vid").alias("nid"), F.col("copies").alias("mult"), *[F.col(d).alias(f"q_{d}") for d in dims],
             F.array(*cell).alias("__cell"),
         )
-        cand = probes.join(located, "__cell").filter(F.col("vid") != F.col("nid"))
         dist = F.sqrt(sum(((F.col(d) - F.col(f"q_{d}")) ** 2 for d in dims), F.lit(0.0)))
-        cand = cand.select("vid", dist.alias("dist"), "nid", "mult", *[f"q_{d}" for d in dims])
-        mine = own.join(pending.select("vid"), "vid")
-        ranked = cand.unionByName(mine)
+        found = ["vid", "dist", "nid", "mult", *[f"q_{d}" for d in dims]]
+        near = probes.join(located, "__cell").filter(F.col("vid") != F.col("nid")).withColumn("dist", dist).select(found)
+        if not last:  # a farther one settles nothing on this grid
+            near = near.filter(F.col("dist") <= width)
+        # Self copies: the other rows with the same vector, at distance zero.
+        own = pending.select(
+            "vid", F.lit(0.0).alias("dist"), F.col("vid").alias("nid"), (F.col("copies") - 1).alias("mult"),
+            *[F.col(d).alias(f"q_{d}") for d in dims],
+        ).filter(F.col("mult") > 0)
         w = Window.partitionBy("vid").orderBy("dist", "nid").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = ranked.withColumn("__upto", F.sum("mult").over(w)).withColumn("__from", F.col("__upto") - F.col("mult"))
-        needed = ranked.filter(F.col("__from") < k)
-        # Settled when k neighbours lie within one cell width (or on the last, all-covering grid).
-        reach = needed.groupBy("vid").agg(F.max("__upto").alias("__got"), F.max("dist").alias("__far"))
-        ok = reach.filter((F.col("__got") >= k) & ((F.col("__far") <= F.lit(width)) | F.lit(last))).select("vid")
-        settled = cut_lineage(needed.join(ok, "vid"))
+        ranked = near.unionByName(own).withColumn("__upto", F.sum("mult").over(w))
+        needed = ranked.withColumn("__from", F.col("__upto") - F.col("mult")).filter(F.col("__from") < k)
+        # Settled when k neighbours are in reach; counted where they were ranked, without another shuffle.
+        got = needed.withColumn("__got", F.max("__upto").over(Window.partitionBy("vid")))
+        settled = cut_lineage(got.filter(F.col("__got") >= k).drop("__got"))
         settled_parts.append(settled)
-        pending = cut_lineage(pending.join(ok, "vid", "left_anti"))
+        pending = cut_lineage(pending.join(settled.filter("__from = 0").select("vid"), "vid", "left_anti"))
         if last or pending.isEmpty():
             break
         width *= 2.0

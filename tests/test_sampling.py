@@ -59,6 +59,31 @@ def test_exact_neighbours(spark):
         assert all(abs(a - b) < 1e-9 for a, b in zip(dists, want[v])), (v, dists, want[v])
 
 
+def test_each_search_pairs_points_once(spark, monkeypatch):
+    plans = []
+
+    def cut(df, keep=sampling.cut_lineage):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(sampling, "cut_lineage", cut)
+    rows = [(i, float(i * i), 0.0, 1) for i in range(40)]
+    sampling.nearest_neighbours(spark.createDataFrame(rows, "vid long, f1 double, f2 double, copies long"), ["f1", "f2"], 3)
+    # Every search stores the settled points, which look into their cells once, and then those that are left.
+    assert [plan.count("Generate explode(") for plan in plans] == [1, 0] * (len(plans) // 2)
+
+
+def test_null_and_repeated_ids_stay_and_count(spark):
+    rows = _rows() + [(None, 10.0, 1.0, 0.5, 1), (None, None, 2.0, 0.5, 0), ("p1", 20.0, 1.0, 0.5, 1), ("n1", 5.0, 1.0, 0.5, 0), ("n1", 5.0, 1.0, 0.5, 0), ("unlabelled", 1.0, 1.0, 0.5, None)]
+    df = spark.createDataFrame(rows, "Test_id string, f1 double, f2 double, f3 double, Label int")
+    res = sampling.oversample_minority(df, ["f1", "f2", "f3"]).collect()
+    kept = sorted((str(r["Test_id"]), str(r["Label"])) for r in res if not r["synthetic"])
+    assert kept == sorted((str(r[0]), str(r[4])) for r in rows)
+    positives, negatives = sum(r[4] == 1 for r in rows), sum(r[4] == 0 for r in rows)
+    assert len(res) - len(rows) == math.floor(0.15 * negatives) - positives > 0
+    assert sampling.oversample_minority(df.limit(0), ["f1", "f2", "f3"]).count() == 0
+
+
 def test_oversample_count_and_interpolation(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "Test_id string, f1 double, f2 double, f3 double, Label int")
