oversample_minority: search neighbours only for rows that are drawn

Symptom: oversample_minority searched the nearest neighbours of every positive row, also where it adds few synthetic rows.
Evidence: On 0.02 GB of tables 1,778 synthetic rows start from 8,847 positive ones, so most of the neighbours found were never used. The searches made up about half of the 32 MB shuffled.
Fix: The starting rows are drawn first, and only their vectors are searched for, still among all positive rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 368 s, shuffle 0.86 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 71 MB; at 6 GB of input CPU 1351 -> 670 s, shuffle 5.86 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 409 -> 151 MB; with hot keys, at 1 GB of input CPU 484 -> 366 s, shuffle 0.86 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 71 MB.

@@ -11,7 +11,8 @@ A synthetic row is ``x + u (q - x)``: ``x`` a minority row, ``q`` one of its
   ``k``-th neighbour lies within one cell width is settled, because every
   point outside those cells is farther away; the others repeat the search on a
   grid twice as coarse. The last grid spans all points, so every point ends
-  settled and the result is exact;
+  settled and the result is exact. Only vectors that a synthetic row starts
+  from are searched for;
 * synthetic rows are a distributed ``range``; each draws its base row, its
   neighbour slot and ``u`` from seeded hashes of its index, so the same input
   and seed give the same rows.
@@ -58,11 +59,11 @@ def first_width(spans: list[float], cells: float, widest: float) -> float:
     return width
 
 
-def nearest_neighbours(points: DataFrame, dims: list[str], k: int) -> DataFrame:
-    """Exact ``k`` nearest other points of every distinct point, counting repeats.
+def nearest_neighbours(points: DataFrame, dims: list[str], k: int, wanted: DataFrame | None = None) -> DataFrame:
+    """Exact ``k`` nearest other points of every distinct point, or of the ``wanted`` ones, counting repeats.
 
     ``points`` has ``vid`` (distinct vector id), the ``dims`` coordinates and
-    ``copies`` (rows sharing the vector). Returns ``vid``, ``slot`` in
+    ``copies`` (rows sharing the vector); ``wanted`` holds some of its rows. Returns ``vid``, ``slot`` in
     ``0..k-1`` and the neighbour coordinates ``q_{dim}``: the ``k`` nearest
     other rows, where the other copies of the same vector come first (distance
     0). Ties in distance are broken by neighbour id.
@@ -72,7 +73,7 @@ def nearest_neighbours(points: DataFrame, dims: list[str], k: int) -> DataFrame:
     widest = max([bounds[f"span_{d}"] or 0.0 for d in dims] + [1e-12])
     width = first_width([b - a for a, b in (bounds[f"mid_{d}"] or (0.0, 0.0) for d in dims)], bounds["n"] / (2 * k), widest)
     settled_parts = []
-    pending = points
+    pending = points if wanted is None else wanted
     offsets = [[]]
     for _ in dims:
         offsets = [o + [s] for o in offsets for s in (-1, 0, 1)]
@@ -141,7 +142,6 @@ def oversample_minority(
     pos = base.filter(F.col(label) == 1)
     vectors = pos.groupBy(*dims).agg(F.count(F.lit(1)).alias("copies"))
     vectors = cut_lineage(vectors.withColumn("vid", F.xxhash64(*dims)))
-    neighbours = nearest_neighbours(vectors, dims, k)
     ranked = bucketed_rank(pos.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key), *dims)), [], ["__h", key, *dims])
     rows = ranked.select(F.col("__rank").alias("__base"), F.xxhash64(*dims).alias("vid"), *dims)
     draws = spark.range(s).select(
@@ -150,7 +150,9 @@ def oversample_minority(
         F.floor(_unit(seed, F.col("id"), 2) * k).cast("int").alias("slot"),
         _unit(seed, F.col("id"), 3).alias("__u"),
     )
-    made = draws.join(rows, "__base").join(neighbours, ["vid", "slot"])
+    drawn = cut_lineage(draws.join(rows, "__base"))
+    neighbours = nearest_neighbours(vectors, dims, k, wanted=vectors.join(drawn.select("vid"), "vid", "left_semi"))
+    made = drawn.join(neighbours, ["vid", "slot"])
     synth = made.select(
         F.lit(None).cast("string").alias(key),
         F.lit(True).alias("synthetic"),

@@ -73,6 +73,22 @@ def test_each_search_pairs_points_once(spark, monkeypatch):
     assert [plan.count("Generate explode(") for plan in plans] == [1, 0] * (len(plans) // 2)
 
 
+def test_neighbours_are_searched_for_drawn_vectors_only(spark, monkeypatch):
+    searched = []
+
+    def search(points, dims, k, wanted, of=sampling.nearest_neighbours):
+        some, every = of(points, dims, k, wanted).collect(), of(points, dims, k).collect()
+        vids = {r["vid"] for r in wanted.collect()}
+        searched.append((len(vids), points.count()))
+        assert sorted(some) == sorted(r for r in every if r["vid"] in vids)
+        return of(points, dims, k, wanted)
+
+    monkeypatch.setattr(sampling, "nearest_neighbours", search)
+    df = spark.createDataFrame(_rows(), "Test_id string, f1 double, f2 double, f3 double, Label int")
+    added = sampling.oversample_minority(df, ["f1", "f2", "f3"]).where("synthetic").count()
+    assert [0 < some <= added < every for some, every in searched] == [True]
+
+
 def test_null_and_repeated_ids_stay_and_count(spark):
     rows = _rows() + [(None, 10.0, 1.0, 0.5, 1), (None, None, 2.0, 0.5, 0), ("p1", 20.0, 1.0, 0.5, 1), ("n1", 5.0, 1.0, 0.5, 0), ("n1", 5.0, 1.0, 0.5, 0), ("unlabelled", 1.0, 1.0, 0.5, None)]
     df = spark.createDataFrame(rows, "Test_id string, f1 double, f2 double, f3 double, Label int")
