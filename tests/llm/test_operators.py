@@ -75,8 +75,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_crowded_cells_link_like_all_pairs(spark, monkeypatch):
+def test_rows_of_repeated_and_null_ids_all_stay(spark):
+    rows = [(5, "a b c d"), (5, "a b c d"), (None, "a b c d"), (7, "e f g h"), (7, None), (3, ""), (None, "i j k l")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    group = {"a b c d": 5, "e f g h": 7, None: 3, "": 3, "i j k l": None}
+    want = [(i, f"{plain_fingerprint(text):016x}", group[text]) for i, text in rows]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
+def test_points_travel_to_few_districts():
+    grid = simhash._grid(3)
+    cells = [mask for masks in grid.values() for mask in masks]
+    assert (len(grid), len(cells), len(set(cells))) == (6, 20, 20)
+    assert all(district & mask == district for district, masks in grid.items() for mask in masks)
+    assert simhash._grid(3, by_cell=True) == {mask: [mask] for mask in sorted(cells)} and len(simhash._grid(0)) == 1
+
+
+@pytest.mark.parametrize("many", [100, 1000])
+def test_crowded_districts_link_like_all_pairs(spark, monkeypatch, many):
     monkeypatch.setattr(simhash, "BLOCK", 16)
+    monkeypatch.setattr(simhash, "MANY", many)
     rnd = random.Random(3)
     codes = {sum(1 << b for b in rnd.sample(range(40), 2)) for _ in range(150)} | {rnd.getrandbits(63) for _ in range(100)}
     edges = simhash.links(spark.createDataFrame([(c,) for c in codes], "fingerprint long"))
