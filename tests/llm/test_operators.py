@@ -91,6 +91,17 @@ def test_points_travel_to_few_districts():
     assert simhash._grid(3, by_cell=True) == {mask: [mask] for mask in sorted(cells)} and len(simhash._grid(0)) == 1
 
 
+def test_only_cells_with_links_are_searched_one_by_one(monkeypatch):
+    searched = []
+    monkeypatch.setattr(simhash, "_forest", lambda bits, most, of=simhash._forest: searched.append(len(bits)) or of(bits, most))
+    mask = 0xFFFF << 48
+    by_cell = {1: [0, 0xFF, 0xFF00], 2: [0, 0xFF, 0xFF01, 0xFF00], 3: [0, 1], 4: [0xF], 5: [1 << i | 0xFF << 20 for i in range(15)] + [0xFF << 40]}
+    bits = np.array([(4**c - 1) << 48 | low for c, lows in by_cell.items() for low in lows], np.uint64)
+    a, b = simhash._cell_links(bits, np.zeros(len(bits), int), mask, 3)
+    assert sorted(searched) == [4, 16]
+    assert len(a) == 1 + 1 + 14 and (np.bitwise_count((a ^ b) & np.uint64(mask)) == 0).all()
+
+
 @pytest.mark.parametrize("many", [100, 1000])
 def test_crowded_districts_link_like_all_pairs(spark, monkeypatch, many):
     monkeypatch.setattr(simhash, "BLOCK", 16)
